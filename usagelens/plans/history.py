@@ -207,3 +207,219 @@ def churn_trend_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def smoke_profile(spark: SparkSession, data_dir: str, d=REPORT_DATE) -> DataFrame:
     """Post-run checks of one activity day."""
     return reports.smoke_profile(activity_for_date(spark, data_dir, d), d)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) stating what the
+# jobs above return; the tests compare each job with its statement.
+
+DAILY_USAGE_SQL = """
+SELECT company_id, date,
+       CAST(COALESCE(SUM(active_users), 0) AS BIGINT) AS active_users,
+       CAST(COALESCE(SUM(events), 0) AS BIGINT) AS events
+FROM usage_staged GROUP BY company_id, date
+"""
+
+_ROWS_SQL = f"""
+WITH daily AS ({DAILY_USAGE_SQL}),
+shaped AS (
+  SELECT d.company_id, d.date AS activity_date, COALESCE(c.name, 'UNKNOWN') AS company_name,
+         c.country, c.industry_tag, c.last_contact_at, d.active_users, d.events
+  FROM daily d LEFT JOIN company_dim c ON c.company_id = d.company_id),
+win AS (
+  SELECT *,
+    CAST(SUM(active_users) OVER (PARTITION BY company_id ORDER BY activity_date
+         ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS BIGINT) AS r7,
+    CAST(SUM(events) OVER (PARTITION BY company_id ORDER BY activity_date
+         ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS BIGINT) AS r30,
+    AVG(active_users) OVER (PARTITION BY company_id ORDER BY activity_date
+         ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS a30,
+    STDDEV_SAMP(active_users) OVER (PARTITION BY company_id ORDER BY activity_date
+         ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS s30,
+    LAG(active_users) OVER (PARTITION BY company_id ORDER BY activity_date) AS prev,
+    (activity_date + 1) - CAST(timezone('UTC', last_contact_at) AS DATE) AS contact_age
+  FROM shaped),
+hist AS (
+  SELECT company_id, activity_date, company_name, country, industry_tag, last_contact_at,
+    active_users, events, r7 AS rolling_7d_active_users, r30 AS rolling_30d_events,
+    CASE WHEN a30 = 0 THEN NULL ELSE s30 / a30 END AS activity_consistency_30d,
+    CASE WHEN prev IS NULL OR prev = 0 THEN NULL ELSE (active_users - prev) / CAST(prev AS DOUBLE) END
+      AS active_users_mom_pct,
+    CASE WHEN active_users = 0 THEN NULL ELSE events / CAST(active_users AS DOUBLE) END AS usage_density,
+    COALESCE((r7 <= 3 AND contact_age > 30), FALSE) OR COALESCE(active_users * 10 < prev * 3, FALSE)
+      AS is_churn_risk,
+    'merged' AS source,
+    prev, contact_age
+  FROM win)
+"""
+
+_HISTORY_COLS = """company_id, activity_date, company_name, country, industry_tag, last_contact_at,
+  active_users, events, rolling_7d_active_users, rolling_30d_events, activity_consistency_30d,
+  active_users_mom_pct, usage_density, is_churn_risk, source"""
+
+ACTIVITY_HISTORY_SQL = f"{_ROWS_SQL} SELECT {_HISTORY_COLS} FROM hist"
+
+ACTIVITY_THROUGH_REPORT_DATE_SQL = f"{ACTIVITY_HISTORY_SQL} WHERE activity_date <= DATE '{REPORT_DATE}'"
+
+ACTIVITY_ON_REPORT_DATE_SQL = f"{ACTIVITY_HISTORY_SQL} WHERE activity_date = DATE '{REPORT_DATE}'"
+
+SHAPED_ROWS_ON_REPORT_DATE_SQL = f"""
+SELECT d.company_id, d.date AS activity_date, COALESCE(c.name, 'UNKNOWN') AS company_name,
+       c.country, c.industry_tag, c.last_contact_at, d.active_users, d.events, 'merged' AS source
+FROM ({DAILY_USAGE_SQL}) d LEFT JOIN company_dim c ON c.company_id = d.company_id
+WHERE d.date = DATE '{REPORT_DATE}'
+"""
+
+ENRICHED_USAGE_SQL = f"""
+SELECT d.company_id, d.date, d.active_users, d.events, c.name, c.country, c.industry_tag,
+       c.last_contact_at, c.company_id IS NOT NULL AS known
+FROM ({DAILY_USAGE_SQL}) d LEFT JOIN company_dim c ON c.company_id = d.company_id
+"""
+
+ROW_COUNT_ON_REPORT_DATE_SQL = f"""
+SELECT DATE '{REPORT_DATE}' AS activity_date,
+       CAST(COUNT(DISTINCT company_id) AS BIGINT) AS row_count
+FROM usage_staged WHERE date = DATE '{REPORT_DATE}'
+"""
+
+
+def _segment_sql(by: str) -> str:
+    return f"""{_ROWS_SQL}
+SELECT activity_date, {by}, CAST(COUNT(*) AS BIGINT) AS companies,
+       CAST(SUM(active_users) AS BIGINT) AS active_users, CAST(SUM(events) AS BIGINT) AS events,
+       CAST(COUNT(*) FILTER (WHERE is_churn_risk) AS BIGINT) AS churn_risk_companies
+FROM hist GROUP BY activity_date, {by}
+"""
+
+
+SEGMENT_BY_COUNTRY_SQL = _segment_sql("country")
+SEGMENT_BY_INDUSTRY_SQL = _segment_sql("industry_tag")
+
+CHURN_REASONS_SQL = f"""{_ROWS_SQL}
+SELECT company_id, activity_date, company_name, country, industry_tag, active_users,
+  rolling_7d_active_users, active_users_mom_pct, CAST(contact_age AS INTEGER) AS contact_age_days,
+  COALESCE(rolling_7d_active_users <= 3 AND contact_age > 30, FALSE) AS idle,
+  COALESCE(active_users * 10 < prev * 3, FALSE) AS dropped
+FROM hist WHERE is_churn_risk
+"""
+
+CHURN_FLAGS_SQL = f"""{_ROWS_SQL}
+SELECT company_id, activity_date, rolling_7d_active_users, last_contact_at, active_users, is_churn_risk
+FROM hist
+"""
+
+_W = "PARTITION BY company_id ORDER BY date"
+
+
+def _metric_sql(expr: str, name: str) -> str:
+    return f"""
+SELECT company_id, date AS activity_date, active_users, events, {expr} AS {name}
+FROM ({DAILY_USAGE_SQL}) d
+"""
+
+
+ROLLING_7_ROW_USERS_SQL = _metric_sql(
+    f"CAST(SUM(active_users) OVER ({_W} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS BIGINT)",
+    "rolling_7d_active_users",
+)
+ROLLING_30_ROW_EVENTS_SQL = _metric_sql(
+    f"CAST(SUM(events) OVER ({_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS BIGINT)", "rolling_30d_events"
+)
+AVG_30_ROW_USERS_SQL = _metric_sql(
+    f"AVG(active_users) OVER ({_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)", "avg_30d_active_users"
+)
+STDDEV_30_ROW_USERS_SQL = _metric_sql(
+    f"STDDEV_SAMP(active_users) OVER ({_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)", "stddev_30d_active_users"
+)
+PREV_ROW_USERS_SQL = _metric_sql(f"LAG(active_users) OVER ({_W})", "prev_active_users")
+CONSISTENCY_30_ROW_SQL = _metric_sql(
+    f"""CASE WHEN AVG(active_users) OVER ({_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) = 0 THEN NULL
+    ELSE STDDEV_SAMP(active_users) OVER ({_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+       / AVG(active_users) OVER ({_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) END""",
+    "activity_consistency_30d",
+)
+CHANGE_VS_PREV_SQL = _metric_sql(
+    f"""CASE WHEN LAG(active_users) OVER ({_W}) = 0 THEN NULL
+    ELSE (active_users - LAG(active_users) OVER ({_W})) / CAST(LAG(active_users) OVER ({_W}) AS DOUBLE) END""",
+    "active_users_mom_pct",
+)
+USAGE_DENSITY_SQL = _metric_sql(
+    "CASE WHEN active_users = 0 THEN NULL ELSE events / CAST(active_users AS DOUBLE) END", "usage_density"
+)
+
+_CAL = "PARTITION BY company_id ORDER BY date RANGE BETWEEN INTERVAL {n} DAY PRECEDING AND CURRENT ROW"
+
+CALENDAR_WINDOWS_SQL = f"""
+SELECT company_id, date AS activity_date,
+  CAST(SUM(active_users) OVER ({_CAL.format(n=6)}) AS BIGINT) AS users_7_days,
+  CAST(SUM(events) OVER ({_CAL.format(n=29)}) AS BIGINT) AS events_30_days,
+  CAST(COUNT(*) OVER ({_CAL.format(n=29)}) AS INTEGER) AS active_days_30
+FROM ({DAILY_USAGE_SQL}) d
+"""
+
+MONTHLY_USERS_LOWER_BOUND_SQL = f"""
+SELECT company_id, date AS activity_date,
+  CAST(MAX(active_users) OVER ({_CAL.format(n=29)}) AS BIGINT) AS est_monthly_active_users
+FROM ({DAILY_USAGE_SQL}) d
+"""
+
+ENGAGEMENT_SCORE_SQL = f"""{_ROWS_SQL}
+SELECT company_id, activity_date, 0.7 * active_users + 0.3 * events AS engagement_score FROM hist
+"""
+
+DATA_QUALITY_SQL = """
+WITH g AS (
+  SELECT company_id, date, SUM(active_users) AS au, SUM(events) AS ev,
+         COUNT(active_users) AS n_au, COUNT(events) AS n_ev
+  FROM usage_staged GROUP BY company_id, date),
+r AS (
+  SELECT g.*, c.company_id IS NOT NULL AS known,
+         ROW_NUMBER() OVER (PARTITION BY g.company_id ORDER BY g.date) AS n_rows
+  FROM g LEFT JOIN company_dim c ON c.company_id = g.company_id)
+SELECT company_id, date AS activity_date,
+  CASE WHEN n_au = 0 OR n_ev = 0 THEN 'null_measure'
+       WHEN au < 0 OR ev < 0 THEN 'negative_measure'
+       WHEN NOT known THEN 'unknown_company'
+       WHEN ev > 0 AND au = 0 THEN 'inconsistent'
+       WHEN n_rows < 7 THEN 'partial_history'
+       ELSE 'ok' END AS data_quality_flag
+FROM r
+"""
+
+TOP_COMPANIES_SQL = f"""{_ROWS_SQL}
+SELECT activity_date, CAST(rk AS INTEGER) AS rank, company_id, company_name, active_users, events FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY activity_date ORDER BY active_users DESC, company_id) AS rk
+  FROM hist) WHERE rk <= 10
+"""
+
+PREVIEW_ON_REPORT_DATE_SQL = f"""{_ROWS_SQL}
+SELECT {_HISTORY_COLS} FROM hist WHERE activity_date = DATE '{REPORT_DATE}'
+ORDER BY company_id LIMIT 20
+"""
+
+CHURN_TREND_SQL = f"""{_ROWS_SQL}
+SELECT week, country, industry_tag, CAST(COUNT(*) AS BIGINT) AS companies,
+       CAST(SUM(flag) AS BIGINT) AS flagged, SUM(flag) / CAST(COUNT(*) AS DOUBLE) AS flagged_share
+FROM (
+  SELECT CAST(date_trunc('week', activity_date) AS DATE) AS week, country, industry_tag, company_id,
+         MAX(CAST(is_churn_risk AS INTEGER)) AS flag
+  FROM hist GROUP BY 1, 2, 3, 4)
+GROUP BY week, country, industry_tag
+"""
+
+
+def _smoke_sql() -> str:
+    cols = [c.strip() for c in _HISTORY_COLS.replace("\n", " ").split(",")]
+    parts = [f"SELECT 'nulls:{c}' AS \"check\", COUNT(*) FILTER (WHERE {c} IS NULL) AS value FROM day" for c in cols]
+    parts.append("SELECT 'row_count', COUNT(*) FROM day")
+    parts.append("SELECT 'unknown_company', COUNT(*) FILTER (WHERE company_name = 'UNKNOWN') FROM day")
+    parts.append(
+        "SELECT 'rolling_below_day', COUNT(*) FILTER (WHERE rolling_7d_active_users < active_users "
+        "OR rolling_30d_events < events) FROM day"
+    )
+    union = "\nUNION ALL ".join(parts)
+    return f"""{_ROWS_SQL}, day AS (SELECT * FROM hist WHERE activity_date = DATE '{REPORT_DATE}')
+SELECT DATE '{REPORT_DATE}' AS activity_date, "check", CAST(value AS BIGINT) AS value FROM ({union})
+"""
+
+
+SMOKE_PROFILE_SQL = _smoke_sql()
