@@ -53,6 +53,9 @@ COMPANY_DIM = StructType(
     ]
 )
 
+# The dimension as stored: one full snapshot per merge, the latest being current.
+COMPANY_DIM_SNAPSHOTS = StructType(COMPANY_DIM.fields + [StructField("snapshot", LongType(), False)])
+
 # Usage record as normalized from the API and landed as NDJSON.
 USAGE_RECORD = StructType(
     [

@@ -1,4 +1,4 @@
-"""Session settings the jobs rely on, and the shared scratch area for written state."""
+"""Session settings the jobs rely on, and the shared folder for written state."""
 
 from __future__ import annotations
 
@@ -17,18 +17,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that write tables or cut lineage put their state below it, never on a
-    machine-local temporary folder.
+    machine-local temporary folder. Where the setting is unset, the session's
+    warehouse folder (shared by every executor of a cluster deployment) stands in and
+    becomes the checkpoint folder of the context.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_usagelens_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
