@@ -14,8 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.functions.expressions import as_date
+from usagelens.plans import history as history_sql
+from usagelens.plans.defaults import CRM_DATE, REPORT_DATE, RUN_TIME
+from usagelens.session import ensure_utc
+from usagelens.sources.tables import read_table
 from usagelens.operators import activity as act
-from usagelens.operators.merge import assert_unique_keys, upsert_activity, upsert_companies
+from usagelens.operators.merge import DuplicateSourceKeyError, upsert_activity, upsert_companies
 from usagelens.schemas import ACTIVITY_COLUMNS, ACTIVITY_STORED, COMPANY_DIM
 from usagelens.sources.store import TableStore
 
@@ -24,6 +28,13 @@ DIM = "dim_companies"
 STAGED_USAGE = "stg_product_usage"
 STAGED_CRM = "stg_crm_companies"
 KEY = ["company_id", "activity_date"]
+# Columns of the activity table an upsert writes (metrics are kept, not returned).
+UPSERTED_COLUMNS = KEY + ["company_name", "country", "industry_tag", "last_contact_at", "active_users", "events",
+                          "source", "created_at", "updated_at"]
+# Default range of the day-by-day run: the first three weeks of the span.
+RANGE_START, RANGE_END = dt.date(2025, 1, 1), dt.date(2025, 1, 21)
+# Audit time of the rows a seeded store starts with, before the run under test.
+EARLIER_RUN = dt.datetime(2025, 6, 30, 6, 0, 0, tzinfo=dt.timezone.utc)
 
 
 # -- dimension ------------------------------------------------------------------------
@@ -44,9 +55,10 @@ def current_dimension(store: TableStore) -> DataFrame:
 
 
 def write_dimension(store: TableStore, dim: DataFrame) -> None:
-    """Write a dimension as the new current snapshot."""
+    """Write a dimension as the new current snapshot (a partition no reader of the
+    current one touches, so no checkpoint is needed)."""
     snap = _latest_snapshot(store)
-    store.overwrite_partitions(DIM, dim.withColumn("snapshot", F.lit((snap or 0) + 1).cast("bigint")))
+    store.overwrite_partitions(DIM, dim.withColumn("snapshot", F.lit((snap or 0) + 1).cast("bigint")), reads_target=False)
 
 
 def merge_crm_file(store: TableStore, crm: DataFrame, crm_date, now) -> DataFrame:
@@ -56,9 +68,12 @@ def merge_crm_file(store: TableStore, crm: DataFrame, crm_date, now) -> DataFram
     date without a file leaves the dimension as it is. Returns the dimension after.
     """
     source = crm.where(F.col("file_date") == F.lit(as_date(crm_date)))
-    if not source.limit(1).collect():
+    shape = source.groupBy("company_id").count().agg(F.count(F.lit(1)).alias("keys"), F.max("count").alias("most"))
+    keys, most = shape.collect()[0]
+    if not keys:
         return current_dimension(store)
-    assert_unique_keys(source, ["company_id"], f"CRM file of {as_date(crm_date)}")
+    if most > 1:
+        raise DuplicateSourceKeyError(f"CRM file of {as_date(crm_date)} repeats a company id")
     write_dimension(store, upsert_companies(current_dimension(store), source, now))
     return current_dimension(store)
 
@@ -127,8 +142,6 @@ def run_days(store: TableStore, crm: DataFrame, usage: DataFrame, start, end, no
     """Run the daily job for each day from ``start`` to ``end`` in date order, each run
     reading the state the previous one left. A day whose CRM file repeats a key fails
     and is skipped whole; later days go on. Returns the failed days."""
-    from usagelens.operators.merge import DuplicateSourceKeyError
-
     failed = []
     d, last = as_date(start), as_date(end)
     while d <= last:
@@ -231,3 +244,208 @@ def replay_day(store: TableStore, crm: DataFrame, corrected: DataFrame, d, now)
     later = refresh_later_metrics(store, day, now, affected)
     last = later.agg(F.max("activity_date")).collect()[0][0] or day
     return store.read(ACTIVITY).where(F.col("activity_date").between(F.lit(day), F.lit(last))).select(*ACTIVITY_COLUMNS)
+
+
+# -- jobs over a data folder ----------------------------------------------------------
+#
+# Each job below stands up a fresh table store below the shared checkpoint folder,
+# seeds it from the folder's tables and runs one operation, so it can be rerun freely.
+
+
+def _inputs(spark, data_dir: str):
+    ensure_utc(spark)
+    return (
+        read_table(spark, data_dir, "crm_files"),
+        read_table(spark, data_dir, "company_dim"),
+        read_table(spark, data_dir, "usage_staged"),
+    )
+
+
+def seeded_store(spark, data_dir: str, now, history_before=None, history: bool = True) -> TableStore:
+    """A fresh store holding the dimension and, with ``history``, the activity table as
+    the full build over staged usage leaves it (only dates before ``history_before``
+    when given), its audit times set to ``now``."""
+    _, dim, usage = _inputs(spark, data_dir)
+    store = TableStore.fresh(spark, "daily")
+    write_dimension(store, dim)
+    if history:
+        end = as_date(history_before) - dt.timedelta(days=1) if history_before is not None else None
+        built = act.build_activity(usage, dim, end=end)
+        ts = F.lit(now).cast("timestamp")
+        store.overwrite_partitions(ACTIVITY, built.withColumns({"created_at": ts, "updated_at": ts}), reads_target=False)
+    return store
+
+
+def create_analytics_tables(spark, data_dir: str, reset: bool = False) -> DataFrame:
+    """Create the staging, dimension, activity, aggregate and bookmark tables of a new
+    store (emptying the core four with ``reset``); one row per table."""
+    ensure_utc(spark)
+    store = TableStore.fresh(spark, "tables")
+    return store.create_tables(reset=reset)
+
+
+def upsert_company_dim(spark, data_dir: str, crm_date=CRM_DATE, now=RUN_TIME) -> DataFrame:
+    """The whole dimension after merging the CRM file of ``crm_date`` into it."""
+    crm, _, _ = _inputs(spark, data_dir)
+    store = seeded_store(spark, data_dir, now, history=False)
+    return merge_crm_file(store, crm, crm_date, now)
+
+
+def daily_company_activity_run(
+    spark, data_dir: str, load_date=REPORT_DATE, crm_date=None, as_of=None, now=RUN_TIME
+) -> DataFrame:
+    """One daily run on top of the history of the days before ``load_date``."""
+    crm, _, usage = _inputs(spark, data_dir)
+    store = seeded_store(spark, data_dir, EARLIER_RUN, history_before=load_date)
+    return run_daily(store, crm, usage, load_date, now, crm_date=crm_date, as_of=as_of).select(*ACTIVITY_STORED)
+
+
+def daily_runs_over_range(spark, data_dir: str, start=RANGE_START, end=RANGE_END, now=RUN_TIME) -> DataFrame:
+    """The activity table after running the daily job for each day of ``[start, end]``
+    in order, from the folder's dimension and an empty activity table."""
+    crm, _, usage = _inputs(spark, data_dir)
+    store = seeded_store(spark, data_dir, now, history=False)
+    run_days(store, crm, usage, start, end, now)
+    return store.read(ACTIVITY).select(*ACTIVITY_COLUMNS)
+
+
+def upsert_activity_day(spark, data_dir: str, load_date=REPORT_DATE, now=RUN_TIME) -> DataFrame:
+    """The stored rows of ``load_date`` after upserting its shaped rows into the built
+    activity table."""
+    _, dim, usage = _inputs(spark, data_dir)
+    store = seeded_store(spark, data_dir, EARLIER_RUN)
+    return upsert_day(store, usage, dim, load_date, now).select(*UPSERTED_COLUMNS)
+
+
+def refresh_day_metrics(spark, data_dir: str, d=REPORT_DATE, as_of=None, now=RUN_TIME) -> DataFrame:
+    """Rows of ``d`` with their six metrics recomputed over the stored history."""
+    store = seeded_store(spark, data_dir, EARLIER_RUN)
+    return refresh_day(store, d, now, as_of).select(*ACTIVITY_COLUMNS)
+
+
+def rollback_activity_day(spark, data_dir: str, d=REPORT_DATE) -> DataFrame:
+    """The built activity table, read back from storage after deleting day ``d``."""
+    store = seeded_store(spark, data_dir, EARLIER_RUN)
+    return rollback_day(store, d).select(*ACTIVITY_COLUMNS)
+
+
+def purge_staging_day(spark, data_dir: str, d=REPORT_DATE, which: str = "both") -> DataFrame:
+    """Staged copies of usage and CRM rows with one day purged; rows removed and left."""
+    crm, _, usage = _inputs(spark, data_dir)
+    store = TableStore.fresh(spark, "staging")
+    store.overwrite_partitions(STAGED_USAGE, usage, reads_target=False)
+    store.overwrite_partitions(
+        STAGED_CRM, crm.withColumn("ingested_at", F.lit(EARLIER_RUN).cast("timestamp")), reads_target=False
+    )
+    return purge_staging(store, d, which)
+
+
+def refresh_later_metrics_after_correction(spark, data_dir: str, d=REPORT_DATE, now=RUN_TIME) -> DataFrame:
+    """The later rows whose frames include day ``d``, with metrics recomputed and written."""
+    store = seeded_store(spark, data_dir, EARLIER_RUN)
+    return refresh_later_metrics(store, d, now).select(*ACTIVITY_COLUMNS)
+
+
+def replay_corrected_day(spark, data_dir: str, d=REPORT_DATE, corrected: DataFrame | None = None, now=RUN_TIME) -> DataFrame:
+    """Replay day ``d`` with corrected staged rows (by default its current staged rows)."""
+    crm, _, usage = _inputs(spark, data_dir)
+    store = seeded_store(spark, data_dir, EARLIER_RUN)
+    store.overwrite_partitions(STAGED_USAGE, usage, reads_target=False)
+    fixed = corrected if corrected is not None else usage.where(F.col("date") == F.lit(as_date(d)))
+    return replay_day(store, crm, fixed, d, now)
+
+
+# Reference SQL (DuckDB dialect) for the jobs above with their default parameters.
+
+def _merged_dim_sql(crm_date) -> str:
+    return f"""
+SELECT COALESCE(s.company_id, d.company_id) AS company_id,
+       CASE WHEN s.company_id IS NULL THEN d.name ELSE s.name END AS name,
+       CASE WHEN s.company_id IS NULL THEN d.country ELSE s.country END AS country,
+       CASE WHEN s.company_id IS NULL THEN d.industry_tag ELSE s.industry_tag END AS industry_tag,
+       CASE WHEN s.company_id IS NULL THEN d.last_contact_at ELSE s.last_contact_at END AS last_contact_at,
+       COALESCE(d.created_at, TIMESTAMPTZ '{RUN_TIME.isoformat()}') AS created_at,
+       CASE WHEN s.company_id IS NULL THEN d.updated_at ELSE TIMESTAMPTZ '{RUN_TIME.isoformat()}' END AS updated_at
+FROM company_dim d FULL OUTER JOIN (SELECT * FROM crm_files WHERE file_date = DATE '{crm_date}') s
+  ON s.company_id = d.company_id
+"""
+
+
+def _rows_with_dim(dim_sql: str) -> str:
+    body = history_sql.ROWS_SQL.strip()
+    assert body.startswith("WITH ")
+    return f"WITH merged_dim AS ({dim_sql}), " + body[len("WITH "):].replace(
+        "LEFT JOIN company_dim c", "LEFT JOIN merged_dim c"
+    )
+
+
+UPSERT_COMPANY_DIM_SQL = _merged_dim_sql(CRM_DATE)
+
+DAILY_RUN_SQL = f"""{_rows_with_dim(_merged_dim_sql(REPORT_DATE + dt.timedelta(days=1)))}
+SELECT {history_sql.HISTORY_COLS}, TIMESTAMPTZ '{RUN_TIME.isoformat()}' AS created_at,
+       TIMESTAMPTZ '{RUN_TIME.isoformat()}' AS updated_at
+FROM hist WHERE activity_date = DATE '{REPORT_DATE}'
+"""
+
+UPSERT_ACTIVITY_DAY_SQL = f"""{history_sql.ROWS_SQL}
+SELECT company_id, activity_date, company_name, country, industry_tag, last_contact_at, active_users, events,
+       source, TIMESTAMPTZ '{EARLIER_RUN.isoformat()}' AS created_at, TIMESTAMPTZ '{RUN_TIME.isoformat()}' AS updated_at
+FROM hist WHERE activity_date = DATE '{REPORT_DATE}'
+"""
+
+REFRESH_DAY_SQL = f"{history_sql.ROWS_SQL} SELECT {history_sql.HISTORY_COLS} FROM hist WHERE activity_date = DATE '{REPORT_DATE}'"
+
+ROLLBACK_DAY_SQL = f"{history_sql.ROWS_SQL} SELECT {history_sql.HISTORY_COLS} FROM hist WHERE activity_date <> DATE '{REPORT_DATE}'"
+
+PURGE_STAGING_SQL = f"""
+SELECT 'stg_product_usage' AS table_name,
+       CAST(COUNT(*) FILTER (WHERE date = DATE '{REPORT_DATE}') AS BIGINT) AS rows_removed,
+       CAST(COUNT(*) FILTER (WHERE date <> DATE '{REPORT_DATE}') AS BIGINT) AS rows_left
+FROM usage_staged
+UNION ALL
+SELECT 'stg_crm_companies',
+       CAST(COUNT(*) FILTER (WHERE file_date = DATE '{REPORT_DATE}') AS BIGINT),
+       CAST(COUNT(*) FILTER (WHERE file_date <> DATE '{REPORT_DATE}') AS BIGINT)
+FROM crm_files
+"""
+
+REFRESH_LATER_SQL = f"""{history_sql.ROWS_SQL},
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY company_id ORDER BY activity_date) AS k
+  FROM hist WHERE activity_date > DATE '{REPORT_DATE}'
+    AND company_id IN (SELECT company_id FROM hist WHERE activity_date = DATE '{REPORT_DATE}'))
+SELECT {history_sql.HISTORY_COLS} FROM ranked WHERE k < 30
+"""
+
+
+def _range_runs_sql(start, end) -> str:
+    """Day-by-day runs stated without a loop: the dimension a run on day L sees holds,
+    per company, the row of the latest CRM file merged by then (files of days whose
+    merge failed are never merged), else the starting dimension."""
+    s, e = as_date(start), as_date(end)
+    dims = f"""
+days AS (SELECT CAST(range AS DATE) AS d FROM range(DATE '{s}', DATE '{e}' + INTERVAL 1 DAY, INTERVAL 1 DAY)),
+bad_files AS (SELECT DISTINCT file_date FROM (SELECT file_date, company_id FROM crm_files GROUP BY ALL HAVING COUNT(*) > 1)),
+ok_days AS (SELECT d FROM days WHERE d + 1 NOT IN (SELECT file_date FROM bad_files)),
+merged AS (
+  SELECT o.d, c.*, ROW_NUMBER() OVER (PARTITION BY o.d, c.company_id ORDER BY c.file_date DESC) AS rn
+  FROM ok_days o JOIN crm_files c ON c.file_date BETWEEN DATE '{s}' + 1 AND o.d + 1
+  WHERE c.file_date NOT IN (SELECT file_date FROM bad_files)),
+day_dim AS (
+  SELECT COALESCE(b.d, m.d) AS d, COALESCE(m.company_id, b.company_id) AS company_id,
+         CASE WHEN m.company_id IS NULL THEN b.name ELSE m.name END AS name,
+         CASE WHEN m.company_id IS NULL THEN b.country ELSE m.country END AS country,
+         CASE WHEN m.company_id IS NULL THEN b.industry_tag ELSE m.industry_tag END AS industry_tag,
+         CASE WHEN m.company_id IS NULL THEN b.last_contact_at ELSE m.last_contact_at END AS last_contact_at
+  FROM (SELECT o.d, k.* FROM ok_days o CROSS JOIN company_dim k) b
+  FULL OUTER JOIN (SELECT * FROM merged WHERE rn = 1) m ON m.d = b.d AND m.company_id = b.company_id),
+"""
+    body = history_sql.ROWS_SQL.strip()[len("WITH "):]
+    body = body.replace(
+        "FROM daily d LEFT JOIN company_dim c ON c.company_id = d.company_id",
+        "FROM daily d JOIN ok_days o ON o.d = d.date LEFT JOIN day_dim c ON c.d = d.date AND c.company_id = d.company_id",
+    )
+    return f"WITH {dims}{body} SELECT {history_sql.HISTORY_COLS} FROM hist"
+
+
+DAILY_RUNS_SQL = _range_runs_sql(RANGE_START, RANGE_END)

@@ -219,7 +219,7 @@ SELECT company_id, date,
 FROM usage_staged GROUP BY company_id, date
 """
 
-_ROWS_SQL = f"""
+ROWS_SQL = f"""
 WITH daily AS ({DAILY_USAGE_SQL}),
 shaped AS (
   SELECT d.company_id, d.date AS activity_date, COALESCE(c.name, 'UNKNOWN') AS company_name,
@@ -252,11 +252,11 @@ hist AS (
   FROM win)
 """
 
-_HISTORY_COLS = """company_id, activity_date, company_name, country, industry_tag, last_contact_at,
+HISTORY_COLS = """company_id, activity_date, company_name, country, industry_tag, last_contact_at,
   active_users, events, rolling_7d_active_users, rolling_30d_events, activity_consistency_30d,
   active_users_mom_pct, usage_density, is_churn_risk, source"""
 
-ACTIVITY_HISTORY_SQL = f"{_ROWS_SQL} SELECT {_HISTORY_COLS} FROM hist"
+ACTIVITY_HISTORY_SQL = f"{ROWS_SQL} SELECT {HISTORY_COLS} FROM hist"
 
 ACTIVITY_THROUGH_REPORT_DATE_SQL = f"{ACTIVITY_HISTORY_SQL} WHERE activity_date <= DATE '{REPORT_DATE}'"
 
@@ -283,7 +283,7 @@ FROM usage_staged WHERE date = DATE '{REPORT_DATE}'
 
 
 def _segment_sql(by: str) -> str:
-    return f"""{_ROWS_SQL}
+    return f"""{ROWS_SQL}
 SELECT activity_date, {by}, CAST(COUNT(*) AS BIGINT) AS companies,
        CAST(SUM(active_users) AS BIGINT) AS active_users, CAST(SUM(events) AS BIGINT) AS events,
        CAST(COUNT(*) FILTER (WHERE is_churn_risk) AS BIGINT) AS churn_risk_companies
@@ -294,7 +294,7 @@ FROM hist GROUP BY activity_date, {by}
 SEGMENT_BY_COUNTRY_SQL = _segment_sql("country")
 SEGMENT_BY_INDUSTRY_SQL = _segment_sql("industry_tag")
 
-CHURN_REASONS_SQL = f"""{_ROWS_SQL}
+CHURN_REASONS_SQL = f"""{ROWS_SQL}
 SELECT company_id, activity_date, company_name, country, industry_tag, active_users,
   rolling_7d_active_users, active_users_mom_pct, CAST(contact_age AS INTEGER) AS contact_age_days,
   COALESCE(rolling_7d_active_users <= 3 AND contact_age > 30, FALSE) AS idle,
@@ -302,7 +302,7 @@ SELECT company_id, activity_date, company_name, country, industry_tag, active_us
 FROM hist WHERE is_churn_risk
 """
 
-CHURN_FLAGS_SQL = f"""{_ROWS_SQL}
+CHURN_FLAGS_SQL = f"""{ROWS_SQL}
 SELECT company_id, activity_date, rolling_7d_active_users, last_contact_at, active_users, is_churn_risk
 FROM hist
 """
@@ -362,7 +362,7 @@ SELECT company_id, date AS activity_date,
 FROM ({DAILY_USAGE_SQL}) d
 """
 
-ENGAGEMENT_SCORE_SQL = f"""{_ROWS_SQL}
+ENGAGEMENT_SCORE_SQL = f"""{ROWS_SQL}
 SELECT company_id, activity_date, 0.7 * active_users + 0.3 * events AS engagement_score FROM hist
 """
 
@@ -385,18 +385,18 @@ SELECT company_id, date AS activity_date,
 FROM r
 """
 
-TOP_COMPANIES_SQL = f"""{_ROWS_SQL}
+TOP_COMPANIES_SQL = f"""{ROWS_SQL}
 SELECT activity_date, CAST(rk AS INTEGER) AS rank, company_id, company_name, active_users, events FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY activity_date ORDER BY active_users DESC, company_id) AS rk
   FROM hist) WHERE rk <= 10
 """
 
-PREVIEW_ON_REPORT_DATE_SQL = f"""{_ROWS_SQL}
-SELECT {_HISTORY_COLS} FROM hist WHERE activity_date = DATE '{REPORT_DATE}'
+PREVIEW_ON_REPORT_DATE_SQL = f"""{ROWS_SQL}
+SELECT {HISTORY_COLS} FROM hist WHERE activity_date = DATE '{REPORT_DATE}'
 ORDER BY company_id LIMIT 20
 """
 
-CHURN_TREND_SQL = f"""{_ROWS_SQL}
+CHURN_TREND_SQL = f"""{ROWS_SQL}
 SELECT week, country, industry_tag, CAST(COUNT(*) AS BIGINT) AS companies,
        CAST(SUM(flag) AS BIGINT) AS flagged, SUM(flag) / CAST(COUNT(*) AS DOUBLE) AS flagged_share
 FROM (
@@ -408,7 +408,7 @@ GROUP BY week, country, industry_tag
 
 
 def _smoke_sql() -> str:
-    cols = [c.strip() for c in _HISTORY_COLS.replace("\n", " ").split(",")]
+    cols = [c.strip() for c in HISTORY_COLS.replace("\n", " ").split(",")]
     parts = [f"SELECT 'nulls:{c}' AS \"check\", COUNT(*) FILTER (WHERE {c} IS NULL) AS value FROM day" for c in cols]
     parts.append("SELECT 'row_count', COUNT(*) FROM day")
     parts.append("SELECT 'unknown_company', COUNT(*) FILTER (WHERE company_name = 'UNKNOWN') FROM day")
@@ -417,7 +417,7 @@ def _smoke_sql() -> str:
         "OR rolling_30d_events < events) FROM day"
     )
     union = "\nUNION ALL ".join(parts)
-    return f"""{_ROWS_SQL}, day AS (SELECT * FROM hist WHERE activity_date = DATE '{REPORT_DATE}')
+    return f"""{ROWS_SQL}, day AS (SELECT * FROM hist WHERE activity_date = DATE '{REPORT_DATE}')
 SELECT DATE '{REPORT_DATE}' AS activity_date, "check", CAST(value AS BIGINT) AS value FROM ({union})
 """
 

@@ -122,7 +122,7 @@ def stage_usage_rows(
     records = read_usage_ndjson(spark, data_dir).where(F.col("company_id").isNotNull() & F.col("date").isNotNull())
     rows = landed.staged_rows(records, now)
     if mode == "replace":
-        store.overwrite_partitions(STAGED_USAGE, rows)
+        store.overwrite_partitions(STAGED_USAGE, rows, reads_target=False)
     else:
         store.append(STAGED_USAGE, rows)
     dates = records.select("date").distinct()
@@ -176,7 +176,7 @@ def load_crm_files_to_staging(
     tagged = crm.withColumns({"ingested_at": F.lit(now).cast("timestamp"), "_breach": breach})
     tagged.where(F.size("_breach") > 0).write.mode("append").parquet(f"{store.root}/_quarantine/crm_rows")
     good = tagged.where(F.size("_breach") == 0).drop("_breach")
-    store.overwrite_partitions(STAGED_CRM, good)
+    store.overwrite_partitions(STAGED_CRM, good, reads_target=False)
     dates = good.select("file_date").distinct()
     return store.read(STAGED_CRM).join(dates, "file_date", "left_semi").select(
         "company_id", "name", "country", "industry_tag", "last_contact_at", "file_date", "src_file_name", "ingested_at"

@@ -114,10 +114,16 @@ class TableStore:
         self.spark.catalog.recoverPartitions(f"{self.database}.{table}")
         self.spark.catalog.refreshByPath(self.path(table))
 
-    def overwrite_partitions(self, table: str, df: DataFrame) -> None:
-        """Replace exactly the partitions present in ``df`` with its rows."""
+    def overwrite_partitions(self, table: str, df: DataFrame, reads_target: bool = True) -> None:
+        """Replace exactly the partitions present in ``df`` with its rows.
+
+        When ``df`` may read the partitions it replaces (``reads_target``), its rows are
+        first checkpointed, so the write never reads files it is deleting.
+        """
         spec = TABLES[table]
-        frozen = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields]).checkpoint(eager=True)
+        frozen = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
+        if reads_target:
+            frozen = frozen.checkpoint(eager=True)
         (
             frozen.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
