@@ -41,6 +41,9 @@ USAGE_STAGED = StructType(
     ]
 )
 
+# Staged usage as an incremental consumer keeps it: the rows of each micro-batch.
+USAGE_SEEN = StructType(USAGE_STAGED.fields + [StructField("batch_id", LongType(), False)])
+
 COMPANY_DIM = StructType(
     [
         StructField("company_id", StringType(), False),

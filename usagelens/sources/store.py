@@ -16,6 +16,7 @@ each step is written so that repeating it gives the same result.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -42,6 +43,10 @@ TABLES: dict[str, TableSpec] = {
     "company_activity_daily": TableSpec(schemas.ACTIVITY_TABLE, "activity_date", True),
     "daily_company_events": TableSpec(schemas.EVENT_TOTALS, "date", False),
     "etl_watermark": TableSpec(schemas.WATERMARK_LOG, "job_name", False),
+    # Day totals kept by the event-totals stream (day = UTC date of the event time).
+    "stream_day_totals": TableSpec(schemas.EVENT_TOTALS, "date", False),
+    # Staged rows seen by the activity stream, one partition per micro-batch.
+    "stream_seen_usage": TableSpec(schemas.USAGE_SEEN, "batch_id", False),
 }
 
 
@@ -67,7 +72,8 @@ class TableStore:
     def fresh(cls, spark: SparkSession, name: str = "run") -> "TableStore":
         """A new, empty store below the shared checkpoint folder, unique to this call."""
         tag = uuid.uuid4().hex[:12]
-        store = cls(spark, f"{checkpoint_root(spark)}/usagelens-{name}-{tag}", f"usagelens_{name}_{tag}")
+        safe = re.sub(r"[^0-9A-Za-z_]", "_", name)
+        store = cls(spark, f"{checkpoint_root(spark)}/usagelens-{safe}-{tag}", f"usagelens_{safe}_{tag}")
         store.create_tables()
         return store
 
