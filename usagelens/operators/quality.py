@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from usagelens.functions.expressions import as_date, date_range, utc_date
 from usagelens.schemas import CRM_LENGTH_LIMITS, USAGE_LENGTH_LIMITS
@@ -172,3 +173,54 @@ def classify_merge(target_keys: DataFrame, source: DataFrame, key: str = "compan
         .otherwise("untouched")
     )
     return both.select(key, action.alias("action"), F.coalesce(F.col("source_rows"), F.lit(0)).cast("bigint").alias("source_rows"))
+
+
+def align_to_schema(
+    records: DataFrame,
+    fields: Column,
+    target: StructType,
+    aliases: dict[str, list[str]] | None = None,
+    fixed: dict[str, Column] | None = None,
+    keep: list[str] | None = None,
+    known: list[str] | None = None,
+) -> DataFrame:
+    """Map drifting records onto ``target``; ``fields`` is each record's fields as a
+    ``map<string,string>``.
+
+    Each target column takes the first present field among its name and aliases,
+    matched case-insensitively, cast with ``try_cast``; ``fixed`` supplies columns that
+    do not come from the record, ``keep`` columns of ``records`` are passed through and
+    ``known`` names fields that are expected though no column takes them. A record
+    whose map is NULL (text that is not a JSON object) counts as having no fields.
+    ``mismatches`` lists per row ``missing:<col>`` (no field), ``uncastable:<col>`` (a
+    value the cast refuses) and ``unexpected:<field>`` (a field no column takes).
+    """
+    aliases = aliases or {}
+    fixed = fixed or {}
+    keep = keep or []
+    present = F.coalesce(fields, F.create_map().cast("map<string,string>"))
+    staged = records.withColumn("_fields", F.transform_keys(present, lambda k, v: F.lower(k)))
+    staged = staged.withColumn("_keys", F.map_keys("_fields"))
+    taken: list[str] = [n.lower() for n in (known or [])]
+    raw_cols, cols, findings = {}, [], []
+    for f in target.fields:
+        if f.name in fixed:
+            continue
+        names = [n.lower() for n in [f.name, *aliases.get(f.name, [])]]
+        taken += names
+        raw_cols[f"_raw_{f.name}"] = F.coalesce(*[F.element_at("_fields", F.lit(n)) for n in names])
+        wanted = F.array(*[F.lit(n) for n in names])
+        raw_cols[f"_has_{f.name}"] = F.coalesce(F.arrays_overlap("_keys", wanted), F.lit(False))
+    staged = staged.withColumns(raw_cols)
+    for f in target.fields:
+        if f.name in fixed:
+            cols.append(fixed[f.name].cast(f.dataType).alias(f.name))
+            continue
+        raw = F.col(f"_raw_{f.name}")
+        value = raw.try_cast(f.dataType)
+        cols.append(value.alias(f.name))
+        findings.append(F.when(~F.col(f"_has_{f.name}"), F.lit(f"missing:{f.name}")))
+        findings.append(F.when(raw.isNotNull() & value.isNull(), F.lit(f"uncastable:{f.name}")))
+    extra = F.transform(F.filter("_keys", lambda k: ~k.isin(taken)), lambda k: F.concat(F.lit("unexpected:"), k))
+    mismatches = F.array_sort(F.concat(F.array_compact(F.array(*findings)), extra))
+    return staged.select(*keep, *cols, mismatches.alias("mismatches"))

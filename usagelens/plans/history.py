@@ -1,7 +1,7 @@
 """Activity history jobs: the flagship build and the reports read from it.
 
 Each job reads staged usage (and the company dimension where it needs attributes)
-from a data folder and returns a DataFrame; nothing is written.
+from a data folder and returns a DataFrame; only the two delivery jobs at the end write.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from usagelens.functions.expressions import as_date
 from usagelens.operators import activity as act
 from usagelens.operators import reports
 from usagelens.plans.defaults import REPORT_DATE
-from usagelens.session import ensure_utc
+from usagelens.session import ensure_utc, scratch_dir
+from usagelens.sources.sinks import export_jdbc, write_clustered
 from usagelens.sources.tables import read_table
 
 
@@ -423,3 +424,19 @@ SELECT DATE '{REPORT_DATE}' AS activity_date, "check", CAST(value AS BIGINT) AS
 
 
 SMOKE_PROFILE_SQL = _smoke_sql()
+
+
+def write_clustered_activity(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The full activity build written with one folder per date and rows sorted by
+    company inside each file, read back from ``target``."""
+    target = target or scratch_dir(spark, "activity_clustered")
+    write_clustered(build_company_activity_history(spark, data_dir), target, "activity_date", "company_id")
+    return spark.read.parquet(target).select(*act.ACTIVITY_COLUMNS)
+
+
+def export_activity_jdbc(spark: SparkSession, data_dir: str, url: str, table: str = "company_activity_daily",
+                         properties: dict | None = None) -> DataFrame:
+    """Deliver the full activity build to a database table over JDBC and return what
+    the table holds afterwards, read back over the same connection."""
+    export_jdbc(build_company_activity_history(spark, data_dir), url, table, properties=properties)
+    return spark.read.jdbc(url, table, properties=properties or {})

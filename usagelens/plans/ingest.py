@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from usagelens.functions.expressions import as_date
 from usagelens.plans.defaults import RUN_TIME
-from usagelens.schemas import CRM_LENGTH_LIMITS
+from usagelens.operators import quality
+from usagelens.schemas import CRM_LENGTH_LIMITS, USAGE_STAGED
 from usagelens.session import ensure_utc, scratch_dir
 from usagelens.sources import api_pages, landed
 from usagelens.sources.store import TableStore
@@ -208,6 +209,32 @@ def reconcile_feed_with_landed_files(spark: SparkSession, data_dir: str) -> Data
     return both.select("src_file_name", "date", "good_lines", "staged_rows", ok.alias("ok"))
 
 
+# Other names a drifting usage feed has used for the staged columns.
+USAGE_ALIASES = {
+    "company_id": ["companyId", "company", "account_id"],
+    "date": ["usage_date", "day"],
+    "active_users": ["activeUsers", "users", "dau"],
+    "events": ["event_count", "eventCount"],
+}
+
+
+def align_schema_drift(spark: SparkSession, data_dir: str, now=RUN_TIME) -> DataFrame:
+    """Each ``.ndjson`` record mapped by name (or a known alias) onto the staged usage
+    columns, cast, with its findings: missing columns, uncastable values and
+    unexpected fields. Lines that are not JSON objects give all columns NULL and a
+    ``missing`` finding for each."""
+    lines = landed.ndjson_only(_lines(spark, data_dir))
+    fields = F.from_json("line", "map<string,string>")
+    fixed = {
+        "src_ingested_at": F.lit(now),
+        "src_file_name": landed.base_name(F.col("file_name")),
+        "raw_json": F.col("line"),
+    }
+    return quality.align_to_schema(
+        lines, fields, USAGE_STAGED, USAGE_ALIASES, fixed, keep=["file_name", "line_no"], known=["raw_ts", "src_file"]
+    )
+
+
 # Reference SQL (DuckDB dialect).
 
 RECONCILE_LANDED_SQL = """
