@@ -145,3 +145,23 @@ def test_validation_reasons(spark, odd_dir):
     assert checked.where("status <> 'quarantined' AND size(reasons) > 0").count() == 0
     blank = checked.join(lines.where(F.trim("line") == ""), ["file_name", "line_no"], "left_semi")
     assert {tuple(r["reasons"]) for r in blank.collect()} <= {("unparseable",)}
+
+
+def test_crm_csv_round_trip(spark, odd_dir):
+    from usagelens.sources.crm import read_crm_csv
+    from usagelens.sources.tables import read_table
+
+    crm = read_table(spark, odd_dir, "crm_files").where("file_date = DATE'2025-01-15'")
+    target = tempfile.mkdtemp(prefix="crm-csv-")
+    (
+        crm.write.mode("overwrite")
+        .option("header", "true")
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(target)
+    )
+    now = dt.datetime(2025, 1, 16, tzinfo=dt.timezone.utc)
+    back = read_crm_csv(spark, target, now)
+    assert_same(back.drop("ingested_at"), crm.toPandas())
+    assert back.where(F.col("ingested_at") != F.lit(now)).count() == 0
