@@ -165,3 +165,32 @@ def test_crm_csv_round_trip(spark, odd_dir):
     back = read_crm_csv(spark, target, now)
     assert_same(back.drop("ingested_at"), crm.toPandas())
     assert back.where(F.col("ingested_at") != F.lit(now)).count() == 0
+
+
+def _truthy(v):
+    return bool(v) if not isinstance(v, str) else v != ""
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_followed_pages_match_a_client_loop(spark, request, which):
+    import pandas as pd
+
+    data_dir = request.getfixturevalue(which)
+    pages = pd.read_parquet(f"{data_dir}/api_pages.parquet")
+    latest = pages.sort_values(["fetched_at", "fetch_id"]).groupby(["feed", "page_date", "page_no"]).tail(1)
+    by_key = {(r.feed, r.page_date, r.page_no): r for r in latest.itertuples()}
+    want = set()
+    for feed, day in {(f, d) for f, d, _ in by_key}:
+        p = 1
+        while (feed, day, p) in by_key:
+            r = by_key[(feed, day, p)]
+            want.add(int(r.fetch_id))
+            try:
+                nxt = json.loads(r.body).get("next_page")
+            except (ValueError, AttributeError):
+                nxt = None
+            if not _truthy(nxt):
+                break
+            p += 1
+    got = {r[0] for r in api_pages.followed_pages(g._t(spark, data_dir, "api_pages")).select("fetch_id").collect()}
+    assert got == want

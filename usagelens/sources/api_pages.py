@@ -7,7 +7,7 @@ expression, and pages are processed in parallel across the fetch log's partition
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.functions.expressions import as_date, is_truthy, loose_count
@@ -99,31 +99,41 @@ def followed_pages(pages: DataFrame, start=None, end=None) -> DataFrame:
     """The pages a client following ``next_page`` from page 1 would read, per feed and date.
 
     Of a page fetched twice the later fetch counts. Page ``p`` is read when pages
-    ``1..p-1`` all exist and each points on; a missing page ends the chain. Pages of a
-    date form one small window partition, never the whole log.
+    ``1..p-1`` all exist and each points on; a missing page ends the chain. Stated
+    without ordering a date's pages in one task: the last page read is the smaller of
+    the first page that does not point on and the page before the first gap (the
+    first page whose predecessor is missing), found by aggregation and a self-join on
+    the page number.
     """
     if start is not None:
         pages = pages.where(F.col("page_date") >= F.lit(as_date(start)))
     if end is not None:
         pages = pages.where(F.col("page_date") <= F.lit(as_date(end)))
-    latest = pages.groupBy("feed", "page_date", "page_no").agg(
-        F.max_by(F.struct("fetch_id", "per_page", "fetched_at", "body"), F.struct("fetched_at", "fetch_id")).alias("p")
-    ).select("feed", "page_date", "page_no", "p.*")
-    chain = Window.partitionBy("feed", "page_date").orderBy("page_no")
-    flagged = latest.withColumn(
-        "_points_on", is_truthy(_field(F.try_parse_json("body"), "next_page"))
-    ).withColumns(
-        {
-            "_pos": F.row_number().over(chain),
-            "_breaks_before": F.coalesce(
-                F.sum(F.when(F.col("_points_on"), 0).otherwise(1)).over(chain.rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
-        }
+    key = ["feed", "page_date"]
+    latest = (
+        pages.where(F.col("page_no") >= 1)
+        .groupBy(*key, "page_no")
+        .agg(F.max_by(F.struct("fetch_id", "per_page", "fetched_at", "body"), F.struct("fetched_at", "fetch_id")).alias("p"))
+        .select(*key, "page_no", "p.*")
     )
-    return flagged.where((F.col("page_no") == F.col("_pos")) & (F.col("_breaks_before") == 0)).drop(
-        "_points_on", "_pos", "_breaks_before"
+    meta = latest.select(*key, "page_no", is_truthy(_field(F.try_parse_json("body"), "next_page")).alias("points_on"))
+    stops = meta.where(~F.col("points_on")).groupBy(*key).agg(F.min("page_no").alias("stop"))
+    after = meta.select(*key, (F.col("page_no") + 1).alias("page_no"), F.lit(True).alias("has_prev"))
+    gaps = (
+        meta.join(after, [*key, "page_no"], "left")
+        .where((F.col("page_no") > 1) & F.col("has_prev").isNull())
+        .groupBy(*key)
+        .agg((F.min("page_no") - 1).alias("before_gap"))
     )
+    big = F.lit(2**31 - 1)
+    bounds = (
+        meta.where(F.col("page_no") == 1)
+        .select(*key)
+        .join(stops, key, "left")
+        .join(gaps, key, "left")
+        .select(*key, F.least(F.coalesce("stop", big), F.coalesce("before_gap", big)).alias("_last"))
+    )
+    return latest.join(bounds, key).where(F.col("page_no") <= F.col("_last")).drop("_last")
 
 
 def ingest_records(pages: DataFrame, start=None, end=None) -> tuple[DataFrame, DataFrame]:
