@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 from usagelens.operators.merge import upsert_totals
 from usagelens.operators.totals import EVENT_KEY
@@ -119,23 +119,17 @@ def read_day_totals(store: TableStore) -> DataFrame:
     return store.read(DAY_TOTALS).select("company_id", F.col("date").alias("day"), "events")
 
 
-class LateRowCounter(StreamingQueryListener):
-    """Sums, per query id, the rows stateful operators dropped as later than the
-    watermark (from every progress report, not only the recent ones a query keeps)."""
-
-    def __init__(self):
-        self.dropped: dict[str, int] = {}
-
-    def onQueryStarted(self, event) -> None:
-        pass
-
-    def onQueryProgress(self, event) -> None:
-        p = event.progress
-        n = sum(int(op.numRowsDroppedByWatermark or 0) for op in (p.stateOperators or []))
-        self.dropped[str(p.id)] = self.dropped.get(str(p.id), 0) + n
-
-    def onQueryIdle(self, event) -> None:
-        pass
-
-    def onQueryTerminated(self, event) -> None:
-        pass
+def record_late_drops(store: TableStore, query: StreamingQuery) -> int:
+    """Append, per finished batch the query still reports, the rows its stateful
+    operators dropped as later than the watermark to the store's
+    ``_audit/late_drops`` folder; returns their sum. Late events are left for a backfill.
+    """
+    rows = [
+        (str(p.id), int(p.batchId), sum(int(op.numRowsDroppedByWatermark or 0) for op in (p.stateOperators or [])))
+        for p in query.recentProgress
+    ]
+    if rows:
+        store.spark.createDataFrame(rows, "query_id string, batch_id bigint, rows_dropped bigint").write.mode(
+            "append"
+        ).parquet(f"{store.root}/_audit/late_drops")
+    return sum(r[2] for r in rows)
