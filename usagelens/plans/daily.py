@@ -132,9 +132,11 @@ def run_daily(store: TableStore, crm: DataFrame, usage: DataFrame, load_date, no
     d = as_date(load_date)
     dim = merge_crm_file(store, crm, crm_date or d + dt.timedelta(days=1), now) if merge_crm else current_dimension(store)
     rows = act.activity_rows_for(usage, dim, d, d)
-    merged = upsert_activity(_day(store, d), rows, now)
+    # The day's upserted rows are used three times below; checkpointing them once also
+    # means the metric step reads only earlier partitions, never the one it replaces.
+    merged = upsert_activity(_day(store, d), rows, now).checkpoint(eager=True)
     ref = F.lit(as_date(as_of)) if as_of is not None else None
-    store.overwrite_partitions(ACTIVITY, day_metrics(store, merged, d, ref, now))
+    store.overwrite_partitions(ACTIVITY, day_metrics(store, merged, d, ref, now), reads_target=False)
     return _day(store, d)
 
 
