@@ -194,3 +194,28 @@ def test_followed_pages_match_a_client_loop(spark, request, which):
             p += 1
     got = {r[0] for r in api_pages.followed_pages(g._t(spark, data_dir, "api_pages")).select("fetch_id").collect()}
     assert got == want
+
+
+def _loose_values(n: int, seed: int = 7):
+    """Made-up JSON count values of every kind the feed sends, within the bigint range."""
+    import random
+
+    rnd = random.Random(seed)
+    makers = [
+        lambda: rnd.randint(-10**12, 10**12),
+        lambda: round(rnd.uniform(-1e6, 1e6), rnd.randint(0, 4)),
+        lambda: rnd.choice([True, False, None, 0, 0.0, "", "0"]),
+        lambda: f"{rnd.choice(['', ' ', '+', '-'])}{rnd.randint(0, 99999)}{rnd.choice(['', ' '])}",
+        lambda: f"{rnd.randint(0, 999)}.{rnd.randint(0, 99)}",
+        lambda: rnd.choice(["abc", "12a", "1e3", "--1", "NaN", " ", "0x1F"]),
+    ]
+    return [rnd.choice(makers)() for _ in range(n)]
+
+
+def test_loose_counts_match_python_on_generated_values(spark):
+    values = _loose_values(400)
+    body = json.dumps({"items": [{"company_id": "c", "active_users": v, "events": 0} for v in values], "next_page": None})
+    items = api_pages.normalize_items(api_pages.explode_pages(_pages(spark, [(1, body)])))
+    got = {r["item_index"]: r["active_users"] for r in items.collect()}
+    for i, v in enumerate(values):
+        assert got[i] == python_count(v), (v, got[i])
