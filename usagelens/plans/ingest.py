@@ -73,7 +73,7 @@ def ingest_usage_api_pages(
     Returns the landed records.
     """
     landing = landing or scratch_dir(spark, "landing")
-    good, bad = api_pages.ingest_records(_t(spark, data_dir, "api_pages"), start, end)
+    good, bad = api_pages.ingest_records(_t(spark, data_dir, "api_pages"), start, end, freeze=True)
     bad.write.mode("append").parquet(f"{landing.rstrip('/')}/_quarantine")
     landed.write_landing(good, landing)
     return good
@@ -143,11 +143,11 @@ def load_usage_files_to_staging(
     Returns the rows this load added.
     """
     store = store or TableStore.fresh(spark, "staging")
-    good, bad = landed.loadable_records(_lines(spark, data_dir))
+    good, bad = landed.loadable_records(_lines(spark, data_dir), freeze=True)
     if strict:
         _fail_on_any(bad, "refused line")
     bad.write.mode("append").parquet(f"{store.root}/_quarantine/usage_lines")
-    rows = landed.staged_rows(good, now).checkpoint(eager=True)
+    rows = landed.staged_rows(good, now)
     store.append(STAGED_USAGE, rows)
     rows.groupBy("src_file_name", "date").agg(F.count(F.lit(1)).alias("rows_loaded")).write.mode("append").parquet(
         f"{store.root}/_audit/usage_files"

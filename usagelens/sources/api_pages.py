@@ -68,6 +68,7 @@ def normalize_items(items: DataFrame) -> DataFrame:
         counts["events"].alias("events"),
         F.try_variant_get(v, "$.ts", "string").alias("raw_ts"),
         (counts["active_users"].isNotNull() & counts["events"].isNotNull()).alias("valid"),
+        "item",
     )
 
 
@@ -136,15 +137,19 @@ def followed_pages(pages: DataFrame, start=None, end=None) -> DataFrame:
     return latest.join(bounds, key).where(F.col("page_no") <= F.col("_last")).drop("_last")
 
 
-def ingest_records(pages: DataFrame, start=None, end=None) -> tuple[DataFrame, DataFrame]:
+def ingest_records(pages: DataFrame, start=None, end=None, freeze: bool = False) -> tuple[DataFrame, DataFrame]:
     """Normalized usage records of the followed pages, and the quarantined items.
 
     Items with a count that cannot be read as an integer go to quarantine with the
-    reason ``unreadable_count`` and the raw item text; repeated items stay.
+    reason ``unreadable_count`` and the raw item text; repeated items stay. With
+    ``freeze`` the parsed items are checkpointed once, so writing both outputs parses
+    the pages once.
     """
     items = normalize_items(explode_pages(followed_pages(pages, start, end)))
+    if freeze:
+        items = items.checkpoint(eager=True)
     good = items.where("valid").select("feed", "company_id", "date", "active_users", "events", "raw_ts")
     bad = items.where(~F.col("valid")).select(
-        "fetch_id", "feed", "date", "item_index", F.lit("unreadable_count").alias("reason")
+        "fetch_id", "feed", "date", "item_index", "item", F.lit("unreadable_count").alias("reason")
     )
     return good, bad
