@@ -161,7 +161,8 @@ def apply_mix(docs: DataFrame, **options: object) -> DataFrame:
         F.array_repeat(F.lit(-1).cast("long"), F.col("repeats")),
         F.when(F.col("part") > 0, F.array("part")).otherwise(F.array().cast("array<bigint>")),
     )
-    leading = F.expr(r"regexp_extract(text, concat('^(?:[\\x20\\x09-\\x0D]*[^\\x20\\x09-\\x0D]+){', words, '}'), 0)")
+    # possessive, so that Java matches thousands of repetitions in a loop, not by recursion
+    leading = F.expr(r"regexp_extract(text, concat('^(?:[\\x20\\x09-\\x0D]*+[^\\x20\\x09-\\x0D]++){', words, '}+'), 0)")
     rows = docs.join(taken.where("repeats > 0 or part > 0"), "doc_id").withColumn("words", F.explode(copies))
     out = rows.withColumn("text", F.when(F.col("words") < 0, F.col("text")).otherwise(leading))
     if "n_chars" in docs.columns:

@@ -1,13 +1,14 @@
 """Quality of documents by the perplexity of a Kneser-Ney language model.
 
-The model is an interpolated modified Kneser-Ney bigram model. It is trained on trusted text
-and counts the whole of it. Words with at least a given share of the trusted text have a
-class of their own, so the number of classes is bounded by the inverse of that share; rarer
-words fall into classes by their shape, which share their probability evenly among words.
-
-Bigram counts are summed in Spark and joined with the statistics of their contexts. To score
-documents, each task sends the distinct bigrams of its documents to the shard that holds
-their counts; every shard returns its part of each document's log-probability.
+The model is an interpolated modified Kneser-Ney bigram model, trained on trusted text. Words
+with at least a given share of all text have a class of their own, so the number of classes is
+bounded by the inverse of that share; rarer words fall into classes by their shape, which
+share their probability evenly among words.
+
+Each document's distinct bigrams are written once. Those of trusted documents are summed and
+joined with the statistics of their contexts. To score documents, each task sends bigrams to
+the shard that holds their counts; every shard returns its part of each document's
+log-probability.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ from pyspark.sql import functions as F
 from usagelens.llm.tables import saved, table
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-SHAPES = ("word", "capitals", "number", "other")
-EDGE = "edge"
+#: Classes of rare words, then the class of a text's edges; frequent words follow.
+SHAPES = ("word", "capitals", "number", "other", "edge")
+EDGE = SHAPES.index("edge")
 MAX_KEPT = 200_000
 
 
@@ -42,60 +44,97 @@ def shape(word: str) -> str:
 class Vocabulary(dict):
     """Word to class number; unknown words are classed by shape and remembered for a while."""
 
-    def __init__(self, words: list[str], shapes: dict[str, int]):
-        super().__init__(zip(words, range(len(shapes), len(shapes) + len(words)), strict=True))
-        self.shapes, self.n_words = shapes, len(words)
+    def __init__(self, words: list[str]):
+        super().__init__()
         self.words = words
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.update(zip(self.words, range(len(SHAPES), len(SHAPES) + len(self.words)), strict=True))
 
     def __missing__(self, word: str) -> int:
-        if len(self) > self.n_words + MAX_KEPT:
-            self.clear()
-            self.update(zip(self.words, range(len(self.shapes), len(self.shapes) + self.n_words), strict=True))
-        found = self[word] = self.shapes[shape(word)]
+        if len(self) > len(self.words) + MAX_KEPT:
+            self.forget()
+        found = self[word] = SHAPES.index(shape(word))
         return found
 
     def classes(self, text: str | None) -> np.ndarray:
         """Class numbers of a text, with an edge before and after."""
-        edge = self.shapes[EDGE]
-        return np.array([edge, *map(self.__getitem__, WORDS.findall(text or "")), edge], np.int64)
-
+        return np.array([EDGE, *map(self.__getitem__, WORDS.findall(text or "")), EDGE], np.int64)
 
-class Model(NamedTuple):
-    """What scoring needs besides the bigram table; all arrays are indexed by class."""
 
-    words: list[str]
-    shapes: dict[str, int]
-    unigram: np.ndarray  # log-probability of a class without context
-    backoff: np.ndarray  # log-weight of a context for bigrams it was never seen with
-    spread: np.ndarray  # log of the distinct words that share a class
+def frequent_words(texts: DataFrame, least_share: float) -> tuple[list[str], int]:
+    """The words that make up at least ``least_share`` of all texts, and the number of words.
 
+    A task counts a stretch of text at a time and reports only words with a tenth of the share
+    there, so a word's count may fall short by that tenth, and what is sent stays small.
+    """
 
-def _word_counts(texts: DataFrame) -> DataFrame:
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter[str] = Counter()
+
+        def report() -> pd.DataFrame:
+            n = sum(seen.values())
+            found = [("", n), *((w, k) for w, k in seen.items() if k >= 0.1 * least_share * n)]
+            seen.clear()
+            return pd.DataFrame(found, columns=["word", "n"])
+
         for batch in batches:
             for text in batch["text"]:
                 seen.update(WORDS.findall(text or ""))
                 if len(seen) > MAX_KEPT:
-                    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
-                    seen.clear()
-        yield pd.DataFrame({"word": list(seen), "n": list(seen.values())}).astype({"word": object})
+                    yield report()
+        yield report()
+
+    counts = saved(
+        texts.select("text").mapInPandas(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")),
+        "word-counts",
+    )
+    total = (counts.where("word = ''").first() or {"n": 0})["n"]
+    least = max(2.0, least_share * total)
+    return sorted(r["word"] for r in counts.where((F.col("word") != "") & (F.col("n") >= least)).collect()), total
 
-    return texts.select("text").mapInPandas(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+PACKED = "doc_id long, lang string, n_words long, n_rare long, pairs binary, counts binary"
 
-def _bigram_counts(texts: DataFrame, words: list[str], shapes: dict[str, int]) -> DataFrame:
-    """Counts of (context, next) class pairs, packed as context * 2^16 + next."""
 
+def packed_bigrams(docs: DataFrame, words: list[str]) -> DataFrame:
+    """Each document's distinct bigrams and their counts, as packed arrays.
+
+    A bigram is the class of the first word times 2^16 plus that of the second.
+    """
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary = Vocabulary(words)
+        for batch in batches:
+            rows = []
+            for doc_id, lang, text in zip(batch["doc_id"], batch["lang"], batch["text"], strict=True):
+                ids = vocabulary.classes(text)
+                pairs, n = np.unique((ids[:-1] << 16) + ids[1:], return_counts=True)
+                rare = int((ids < EDGE).sum())
+                rows.append((doc_id, lang, len(ids) - 2, rare, pairs.astype(np.uint32).tobytes(), n.astype(np.int32).tobytes()))
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in PACKED.split(", ")])
+
+    return docs.where("doc_id is not null").select("doc_id", "lang", "text").mapInPandas(packed, PACKED)
+
+
+def _bigram_counts(packed: DataFrame) -> DataFrame:
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = Vocabulary(words, shapes)
         for batch in batches:
-            ids = [vocabulary.classes(text) for text in batch["text"]]
-            pairs = np.concatenate([(i[:-1] << 16) + i[1:] for i in ids] or [np.zeros(0, np.int64)])
-            keys, n = np.unique(pairs, return_counts=True)
-            yield pd.DataFrame({"pair": keys, "n": n})
+            pairs = np.frombuffer(b"".join(batch["pairs"]), np.uint32)
+            keys, at = np.unique(pairs, return_inverse=True)
+            n = np.bincount(at, np.frombuffer(b"".join(batch["counts"]), np.int32), len(keys))
+            yield pd.DataFrame({"pair": keys.astype(np.int64), "n": n.astype(np.int64)})
+
+    return packed.select("pairs", "counts").mapInPandas(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+
+
+class Model(NamedTuple):
+    """What scoring needs besides the bigram table, by class."""
 
-    return texts.select("text").mapInPandas(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    unigram: np.ndarray  # log-probability of a class without context
+    backoff: np.ndarray  # log-weight of a context for bigrams it was never seen with
 
 
 def _discounts(n: Column | str) -> list[Column]:
@@ -118,27 +157,14 @@ def _discount(n: str, d: tuple[float, float, float]) -> Column:
     return F.when(F.col(n) == 1, d[0]).when(F.col(n) == 2, d[1]).otherwise(d[2])
 
 
-def train(texts: DataFrame, least_share: float = 1e-4) -> tuple[Model, DataFrame]:
-    """Fit the model to trusted ``texts`` (text).
+def train(packed: DataFrame, size: int) -> tuple[Model, DataFrame]:
+    """Fit the model to the packed bigrams of trusted documents over ``size`` classes.
 
-    Words that make up at least ``least_share`` of the text get their own class. Returns the
-    model's bounded part and the table of seen bigrams (pair, logp). An empty table gives a
-    model that finds all words equally likely.
+    Returns the model's bounded part and the table of seen bigrams (pair, logp). An empty
+    table gives a model that finds all classes equally likely.
     """
-    counts = saved(_word_counts(texts), "word-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.where(F.col("n") >= F.lit(max(2.0, least_share * total)))
-    words = sorted(r["word"] for r in frequent.select("word").collect())
-    shapes = {name: k for k, name in enumerate([*SHAPES, EDGE])}
-
-    size = len(shapes) + len(words)
-    spread = np.zeros(size)
-    # every rare word is as likely as another, whatever its shape: a shape that trusted text
-    # hardly has must not look likely for its few known words
-    spread[: len(SHAPES)] = math.log(max(2, counts.count() - len(words)))
-
     pairs = saved(
-        _bigram_counts(texts, words, shapes).select(
+        _bigram_counts(packed).select(
             "pair", "n", F.shiftright("pair", 16).alias("context"), F.col("pair").bitwiseAND(0xFFFF).alias("next")
         ),
         "bigram-counts",
@@ -171,55 +197,36 @@ def train(texts: DataFrame, least_share: float = 1e-4) -> tuple[Model, DataFrame
             F.log((F.col("n") - _discount("n", d2) + F.col("held_back") * F.col("p1")) / F.col("all")).alias("logp"),
         )
     )
-    return Model(words, shapes, np.log(unigram), backoff, spread), seen
+    return Model(np.log(unigram), backoff), seen
 
 
-REQUEST = "shard int, part int, docs binary, sizes binary, pairs binary, counts binary, words binary, extra binary"
+REQUEST = "shard int, part int, docs binary, sizes binary, pairs binary, counts binary"
 
 
-def _requests(docs: DataFrame, model: Model, shards: int, parts: int) -> DataFrame:
-    """For each batch of documents and shard, the distinct bigrams of each document.
+def _requests(packed: DataFrame, shards: int, parts: int) -> DataFrame:
+    """For each batch of documents and shard, the shard's bigrams of each document.
 
-    Columns hold packed arrays: document ids, bigrams per document, bigrams, their counts,
-    words per document, and what classes of several words add to the log-probability. The
-    last two are sent to shard 0 only. ``part`` spreads the batches over tasks.
+    Columns hold packed arrays: document ids, bigrams per document, bigrams and their counts.
+    ``part`` spreads the batches over tasks.
     """
 
     def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = Vocabulary(model.words, model.shapes)
         for batch in batches:
             if not len(batch):
                 continue
-            keys, counts, sizes, n_words, extra = [], [], [], [], []
-            for text in batch["text"]:
-                ids = vocabulary.classes(text)
-                pair, n = np.unique((ids[:-1] << 16) + ids[1:], return_counts=True)
-                keys.append(pair)
-                counts.append(n)
-                sizes.append(len(pair))
-                n_words.append(len(ids) - 2)
-                extra.append(-model.spread[ids[1:-1]].sum())
-            pairs, n = np.concatenate(keys), np.concatenate(counts)
-            row = np.repeat(np.arange(len(batch)), sizes)
-            shard = _shard(pairs, shards)
             ids = batch["doc_id"].to_numpy(np.int64)
-            zero = np.zeros(len(batch))
+            pairs = np.frombuffer(b"".join(batch["pairs"]), np.uint32)
+            n = np.frombuffer(b"".join(batch["counts"]), np.int32)
+            row = np.repeat(np.arange(len(batch)), batch["pairs"].map(len).to_numpy() // 4)
+            shard = _shard(pairs.astype(np.int64), shards)
             rows = []
             for k in range(shards):
                 own = shard == k
-                rows.append((
-                    k,
-                    int(ids[0] % parts),
-                    ids.tobytes(),
-                    np.bincount(row[own], minlength=len(batch)).astype(np.int32).tobytes(),
-                    pairs[own].astype(np.uint32).tobytes(),
-                    n[own].astype(np.int32).tobytes(),
-                    (zero if k else np.array(n_words)).astype(np.int64).tobytes(),
-                    (zero if k else np.array(extra)).astype(np.float64).tobytes(),
-                ))
+                sizes = np.bincount(row[own], minlength=len(batch)).astype(np.int32)
+                rows.append((k, int(ids[0] % parts), ids.tobytes(), sizes.tobytes(), pairs[own].tobytes(), n[own].tobytes()))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in REQUEST.split(", ")])
 
-    return docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(asked, REQUEST)
+    return packed.select("doc_id", "pairs", "counts").mapInPandas(asked, REQUEST)
 
 
 def _shard(pairs: np.ndarray, shards: int) -> np.ndarray:
@@ -227,14 +234,14 @@ def _shard(pairs: np.ndarray, shards: int) -> np.ndarray:
     return ((pairs * 0x9E3779B1) >> 16 & 0x7FFFFFFF) % shards
 
 
-def score(docs: DataFrame, model: Model, seen: DataFrame, task_docs: int = 5_000) -> DataFrame:
-    """doc_id, n_words and logp of each document (doc_id, text); repeated ids are merged.
+def score(packed: DataFrame, model: Model, seen: DataFrame, task_docs: int = 5_000) -> DataFrame:
+    """doc_id and logp, the log-probability of each document's classes; repeated ids are merged.
 
     Tasks are pairs of a shard of the bigram table and a part of the documents. Both numbers
     grow with the square root of the input, so neither copies of the table nor messages
     between tasks dominate.
     """
-    tasks = max(1, docs.count() / task_docs)
+    tasks = max(1, packed.count() / task_docs)
     shards = math.ceil(math.sqrt(tasks))
     parts = math.ceil(tasks / shards)
 
@@ -251,12 +258,8 @@ def score(docs: DataFrame, model: Model, seen: DataFrame, task_docs: int = 5_000
                 value = np.where(known[at] == pairs, logp[at], value)
             value = value * np.frombuffer(r.counts, np.int32)
             total = np.bincount(np.repeat(np.arange(len(ids)), sizes), value, len(ids))
-            out.append(pd.DataFrame({
-                "doc_id": ids,
-                "n_words": np.frombuffer(r.words, np.int64),
-                "logp": total + np.frombuffer(r.extra, np.float64),
-            }))
-        return pd.concat(out) if out else pd.DataFrame({"doc_id": [], "n_words": [], "logp": []})
+            out.append(pd.DataFrame({"doc_id": ids, "logp": total}))
+        return pd.concat(out) if out else pd.DataFrame({"doc_id": [], "logp": []})
 
     def shard_of(pairs: pd.Series) -> pd.Series:
         return pd.Series(_shard(pairs.to_numpy(np.int64), shards).astype(np.int32))
@@ -267,9 +270,9 @@ def score(docs: DataFrame, model: Model, seen: DataFrame, task_docs: int = 5_000
     })
     return (
         known.groupBy("shard", "part")
-        .cogroup(_requests(docs, model, shards, parts).groupBy("shard", "part"))
-        .applyInPandas(answered, "doc_id long, n_words long, logp double")
-        .groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("logp").alias("logp"))
+        .cogroup(_requests(packed, shards, parts).groupBy("shard", "part"))
+        .applyInPandas(answered, "doc_id long, logp double")
+        .groupBy("doc_id").agg(F.sum("logp").alias("logp"))
     )
 
 
@@ -285,18 +288,26 @@ def judge(
     ``trusted`` holds the doc_ids of trusted documents. The model learns from nine tenths of
     them. The others, which it has not seen, give each language's threshold on the scale of
     log-perplexity: the median plus ``tolerance`` times the distance from the median to the
-    90th percentile. Before that, a document's mean log-probability is drawn towards its
+    90th percentile, which is taken to be 0.5 at least. Before that, a document's mean log-probability is drawn towards its
     language's mean with the weight of ``steadying_words``, since a few words say little;
     null and empty texts are drawn all the way and so are kept. Languages without held-out
     trusted text, null among them, use the threshold of all languages.
     Returns doc_id, lang, n_words, perplexity, threshold and kept, one row per doc_id.
     """
-    texts = docs.select("doc_id", "text")
-    marked = trusted.where("doc_id is not null").select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(10)).alias("fold")).distinct()
-    model, seen = train(texts.join(marked.where("fold > 0"), "doc_id", "left_semi"), least_share)
-    langs = docs.groupBy("doc_id").agg(F.first("lang").alias("lang"))
+    fold = F.pmod(F.xxhash64("doc_id"), F.lit(10)).alias("fold")
+    marked = trusted.where("doc_id is not null").select("doc_id", fold).distinct()
+    words, total = frequent_words(docs, least_share)
+    packed = saved(packed_bigrams(docs, words), "bigrams")
+    learnt = packed.join(marked.where("fold > 0"), "doc_id", "left_semi")
+    model, seen = train(learnt, len(SHAPES) + len(words))
+    sizes = packed.groupBy("doc_id").agg(
+        F.first("lang").alias("lang"), F.sum("n_words").alias("n_words"), F.sum("n_rare").alias("n_rare")
+    )
+    # a rare word is taken to make up one word of the whole text, whatever its shape
+    logp = F.col("logp") - F.col("n_rare") * math.log(max(2, total))
     scored = saved(
-        score(texts, model, seen).join(langs, "doc_id").join(marked.where("fold = 0"), "doc_id", "left"),
+        score(packed, model, seen).join(sizes, "doc_id").withColumn("logp", logp)
+        .join(marked.where("fold = 0"), "doc_id", "left"),
         "perplexity",
     )
     steady = F.lit(steadying_words)
@@ -306,7 +317,7 @@ def judge(
     )
     held_out = drawn.where("fold = 0")
     middle, high = (F.log(F.percentile_approx("perplexity", q, 10_000)) for q in (0.5, 0.9))
-    limit = F.exp(middle + tolerance * (high - middle))
+    limit = F.exp(middle + tolerance * F.greatest(high - middle, F.lit(0.5)))
     by_lang = held_out.groupBy("lang").agg(limit.alias("own"))
     overall = held_out.agg(limit.alias("overall"))
     return (
