@@ -96,13 +96,14 @@ def frequent_words(texts: DataFrame, least_share: float) -> tuple[list[str], int
     return sorted(r["word"] for r in counts.where((F.col("word") != "") & (F.col("n") >= least)).collect()), total
 
 
-PACKED = "doc_id long, lang string, n_words long, n_rare long, pairs binary, counts binary"
+PACKED = "doc_id long, lang string, n_words long, n_rare long, firsts binary, seconds binary, counts binary"
 
 
 def packed_bigrams(docs: DataFrame, words: list[str]) -> DataFrame:
     """Each document's distinct bigrams and their counts, as packed arrays.
 
-    A bigram is the class of the first word times 2^16 plus that of the second.
+    Bigrams are ordered, and the classes of their first and second words are stored apart:
+    the first ones come in runs, which compress well.
     """
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,21 +114,27 @@ def packed_bigrams(docs: DataFrame, words: list[str]) -> DataFrame:
                 ids = vocabulary.classes(text)
                 pairs, n = np.unique((ids[:-1] << 16) + ids[1:], return_counts=True)
                 rare = int((ids < EDGE).sum())
-                rows.append((doc_id, lang, len(ids) - 2, rare, pairs.astype(np.uint32).tobytes(), n.astype(np.int32).tobytes()))
+                parts = (pairs >> 16).astype(np.uint16), pairs.astype(np.uint16), n.astype(np.int32)
+                rows.append((doc_id, lang, len(ids) - 2, rare, *(part.tobytes() for part in parts)))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in PACKED.split(", ")])
 
     return docs.where("doc_id is not null").select("doc_id", "lang", "text").mapInPandas(packed, PACKED)
 
 
+def _joined(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All bigrams of a batch, as first class times 2^16 plus second class, and their counts."""
+    firsts, seconds = (np.frombuffer(b"".join(batch[c]), np.uint16).astype(np.int64) for c in ("firsts", "seconds"))
+    return (firsts << 16) + seconds, np.frombuffer(b"".join(batch["counts"]), np.int32)
+
+
 def _bigram_counts(packed: DataFrame) -> DataFrame:
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            pairs = np.frombuffer(b"".join(batch["pairs"]), np.uint32)
+            pairs, counts = _joined(batch)
             keys, at = np.unique(pairs, return_inverse=True)
-            n = np.bincount(at, np.frombuffer(b"".join(batch["counts"]), np.int32), len(keys))
-            yield pd.DataFrame({"pair": keys.astype(np.int64), "n": n.astype(np.int64)})
+            yield pd.DataFrame({"pair": keys, "n": np.bincount(at, counts, len(keys)).astype(np.int64)})
 
-    return packed.select("pairs", "counts").mapInPandas(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return packed.select("firsts", "seconds", "counts").mapInPandas(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 class Model(NamedTuple):
@@ -200,7 +207,7 @@ def train(packed: DataFrame, size: int) -> tuple[Model, DataFrame]:
     return Model(np.log(unigram), backoff), seen
 
 
-REQUEST = "shard int, part int, docs binary, sizes binary, pairs binary, counts binary"
+REQUEST = "shard int, part int, docs binary, sizes binary, firsts binary, seconds binary, counts binary"
 
 
 def _requests(packed: DataFrame, shards: int, parts: int) -> DataFrame:
@@ -215,18 +222,19 @@ def _requests(packed: DataFrame, shards: int, parts: int) -> DataFrame:
             if not len(batch):
                 continue
             ids = batch["doc_id"].to_numpy(np.int64)
-            pairs = np.frombuffer(b"".join(batch["pairs"]), np.uint32)
-            n = np.frombuffer(b"".join(batch["counts"]), np.int32)
-            row = np.repeat(np.arange(len(batch)), batch["pairs"].map(len).to_numpy() // 4)
-            shard = _shard(pairs.astype(np.int64), shards)
+            pairs, n = _joined(batch)
+            columns = (pairs >> 16).astype(np.uint16), pairs.astype(np.uint16), n
+            row = np.repeat(np.arange(len(batch)), batch["counts"].map(len).to_numpy() // n.itemsize)
+            shard = _shard(pairs, shards)
             rows = []
             for k in range(shards):
                 own = shard == k
                 sizes = np.bincount(row[own], minlength=len(batch)).astype(np.int32)
-                rows.append((k, int(ids[0] % parts), ids.tobytes(), sizes.tobytes(), pairs[own].tobytes(), n[own].tobytes()))
+                arrays = ids, sizes, *(column[own] for column in columns)
+                rows.append((k, int(ids[0] % parts), *(array.tobytes() for array in arrays)))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in REQUEST.split(", ")])
 
-    return packed.select("doc_id", "pairs", "counts").mapInPandas(asked, REQUEST)
+    return packed.select("doc_id", "firsts", "seconds", "counts").mapInPandas(asked, REQUEST)
 
 
 def _shard(pairs: np.ndarray, shards: int) -> np.ndarray:
@@ -249,15 +257,14 @@ def score(packed: DataFrame, model: Model, seen: DataFrame, task_docs: int = 5_0
         table_part = table_part.sort_values("pair")
         known, logp = table_part["pair"].to_numpy(np.int64), table_part["logp"].to_numpy(float)
         out = []
-        for r in requests.itertuples():
+        for k, r in enumerate(requests.itertuples()):
             ids, sizes = np.frombuffer(r.docs, np.int64), np.frombuffer(r.sizes, np.int32)
-            pairs = np.frombuffer(r.pairs, np.uint32).astype(np.int64)
+            pairs, counts = _joined(requests.iloc[k : k + 1])
             value = model.backoff[pairs >> 16] + model.unigram[pairs & 0xFFFF]
             if len(known):
                 at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
                 value = np.where(known[at] == pairs, logp[at], value)
-            value = value * np.frombuffer(r.counts, np.int32)
-            total = np.bincount(np.repeat(np.arange(len(ids)), sizes), value, len(ids))
+            total = np.bincount(np.repeat(np.arange(len(ids)), sizes), value * counts, len(ids))
             out.append(pd.DataFrame({"doc_id": ids, "logp": total}))
         return pd.concat(out) if out else pd.DataFrame({"doc_id": [], "logp": []})
 
