@@ -25,8 +25,8 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    first = simhash.near_duplicates(docs).select("component_id").distinct()
-    kept = docs.join(first, F.col("doc_id") == F.col("component_id"), "left_semi")
+    first = simhash.near_duplicates(docs).select(F.col("component_id").alias("doc_id")).distinct()
+    kept = docs.join(first, "doc_id", "left_semi")
     return kept.dropDuplicates(["doc_id"]).select(*docs.columns)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from usagelens.llm.tables import saved, table
+from usagelens.llm.tables import replace_text, saved, table, with_row
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -163,9 +163,9 @@ def apply_mix(docs: DataFrame, **options: object) -> DataFrame:
     )
     # possessive, so that Java matches thousands of repetitions in a loop, not by recursion
     leading = F.expr(r"regexp_extract(text, concat('^(?:[\\x20\\x09-\\x0D]*+[^\\x20\\x09-\\x0D]++){', words, '}+'), 0)")
-    rows = docs.join(taken.where("repeats > 0 or part > 0"), "doc_id").withColumn("words", F.explode(copies))
-    out = rows.withColumn("text", F.when(F.col("words") < 0, F.col("text")).otherwise(leading))
-    if "n_chars" in docs.columns:
-        size = F.when(F.col("words") < 0, F.col("n_chars")).otherwise(F.length("text"))
-        out = out.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    rows = (
+        with_row(docs).join(taken.where("repeats > 0 or part > 0"), "doc_id")
+        .withColumn("words", F.explode(copies))
+    )
+    whole = F.col("words") < 0
+    return replace_text(rows, docs, F.when(whole, F.col("text")).otherwise(leading), whole)

@@ -305,7 +305,8 @@ def judge(
     marked = trusted.where("doc_id is not null").select("doc_id", fold).distinct()
     words, total = frequent_words(docs, least_share)
     packed = saved(packed_bigrams(docs, words), "bigrams")
-    learnt = packed.join(marked.where("fold > 0"), "doc_id", "left_semi")
+    # joined by shuffle at every size: trusted ids grow with the corpus
+    learnt = packed.join(marked.where("fold > 0").hint("merge"), "doc_id", "left_semi")
     model, seen = train(learnt, len(SHAPES) + len(words))
     sizes = packed.groupBy("doc_id").agg(
         F.first("lang").alias("lang"), F.sum("n_words").alias("n_words"), F.sum("n_rare").alias("n_rare")

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.llm.tables import table
+from usagelens.llm.tables import replace_text, table, with_row
 from usagelens.session import scratch_dir
 
 
@@ -140,12 +140,9 @@ def redact(docs: DataFrame, ledger_path: str, rules: tuple[Rule, ...] = RULES) -
              'at', greatest(s.at, f.end)),
            s -> concat(s.out, substring(text, s.at + 1)))"""
     )
-    joined = with_blob(docs).join(findings, "blob", "left")
-    out = joined.withColumn("text", F.when(F.col("findings").isNull(), F.col("text")).otherwise(cleaned))
-    if "n_chars" in docs.columns:
-        changed = F.when(F.col("findings").isNull(), F.col("n_chars")).otherwise(F.length("text"))
-        out = out.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    rows = with_blob(with_row(docs)).join(findings, "blob", "left")
+    unchanged = F.col("findings").isNull()
+    return replace_text(rows, docs, F.when(unchanged, F.col("text")).otherwise(cleaned), unchanged)
 
 
 def spans_text(findings: Column) -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from usagelens.session import scratch_dir
 
@@ -21,3 +22,19 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = scratch_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and all columns together as ``row``: whatever extra columns are called,
+    they don't clash with what an operator adds."""
+    return docs.select("doc_id", "text", F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+
+
+def replace_text(rows: DataFrame, docs: DataFrame, text: Column, unchanged: Column) -> DataFrame:
+    """The columns of ``docs`` from ``row``, with a new text and, where present, ``n_chars``."""
+    new = rows.withColumns({"new_text": text, "unchanged": unchanged})
+    n_chars = F.when(F.col("unchanged"), F.col("row")["n_chars"]).otherwise(F.length("new_text"))
+    changed = {"text": F.col("new_text"), "n_chars": n_chars}
+    return new.select(
+        *(changed.get(c, F.col("row")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns)
+    )
