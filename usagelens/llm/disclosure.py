@@ -103,30 +103,39 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"[^{SPACE}]+"), F.lit(0))
 
 
-def entity_terms(found: DataFrame, least_contexts: int = 3) -> DataFrame:
-    """entity, term, contexts and places: words that stand next to an entity repeatedly.
+def entity_terms(found: DataFrame, least_contexts: int = 3, least_share: float = 0.5) -> DataFrame:
+    """entity, term, contexts, beside and places: words that could disclose an entity.
 
     ``found`` has one row per entity mention, with its surrounding words ``near``. Equal
-    surroundings count once, so that copies of a passage are one observation.
+    surroundings count once, so that copies of a passage are one observation. ``beside``
+    counts a word's surroundings next to any entity; common words stand next to many, and
+    those that miss ``least_share`` already here need not be looked up in the corpus.
     """
     mentions = found.select("entity", "near").distinct()
     places = mentions.groupBy("entity").agg(F.count("*").alias("places")).where(F.col("places") >= least_contexts)
     words = mentions.select("entity", F.explode(F.array_distinct("near")).alias("term"))
-    return (
+    pairs = (
         words.where(F.rlike("term", F.lit(r"^\p{L}[\p{L}'-]{2,}$")))
         .groupBy("entity", "term").agg(F.count("*").alias("contexts"))
-        .where(F.col("contexts") >= least_contexts).join(places, "entity")
     )
+    beside = pairs.groupBy("term").agg(F.sum("contexts").alias("beside"))
+    return (
+        pairs.where(F.col("contexts") >= least_contexts).join(places, "entity").join(beside, "term")
+        .where((F.col("contexts") - 1) / F.col("beside") >= least_share)
+    )
+
+
+def share_of_uses() -> Column:
+    """Which part of a term's uses stand next to the entity, less one for chance."""
+    return (F.col("contexts") - 1) / F.greatest("uses", "beside")
 
 
 def disclosed_bits(total: int) -> Column:
     """Pointwise mutual information of a term and an entity, in bits.
 
-    ``contexts`` of the term's ``uses`` are next to the entity, which has ``places`` among
-    ``total`` documents. One context is taken off for chance.
+    The entity has ``places`` among ``total`` documents.
     """
-    given_term = (F.col("contexts") - 1) / F.greatest("uses", "contexts")
-    return F.log2(given_term * F.greatest(F.lit(total), F.col("places")) / F.col("places"))
+    return F.log2(share_of_uses() * F.greatest(F.lit(total), F.col("places")) / F.col("places"))
 
 
 def personal_data(
@@ -150,7 +159,7 @@ def personal_data(
         ),
         "personal-data",
     )
-    near = saved(entity_terms(based.select(F.inline("mentions")), least_contexts), "entity-terms")
+    near = saved(entity_terms(based.select(F.inline("mentions")), least_contexts, least_share), "entity-terms")
     held = saved(
         texts.select("doc_id", "version", F.explode(F.array_distinct(F.split("text", f"[{SPACE}]+"))).alias("term"))
         .join(near.select("term").distinct(), "term", "left_semi"),
@@ -158,8 +167,7 @@ def personal_data(
     )
     uses = held.groupBy("term").agg(F.count("*").alias("uses"))
     telling = near.join(uses, "term").where(
-        ((F.col("contexts") - 1) / F.greatest("uses", "contexts") >= least_share)
-        & (disclosed_bits(docs.count()) >= least_bits)
+        (share_of_uses() >= least_share) & (disclosed_bits(docs.count()) >= least_bits)
     )
     patterns = held.join(telling.select("term").distinct(), "term", "left_semi").groupBy("doc_id", "version").agg(
         F.concat(
