@@ -175,6 +175,11 @@ def classify_merge(target_keys: DataFrame, source: DataFrame, key: str = "compan
     return both.select(key, action.alias("action"), F.coalesce(F.col("source_rows"), F.lit(0)).cast("bigint").alias("source_rows"))
 
 
+def _field(name: str) -> Column:
+    """The first value that a record has under a lower-case name, or NULL."""
+    return F.get(F.filter("_fields", lambda e: (e["key"] == name) & e["value"].isNotNull()), F.lit(0))["value"]
+
+
 def align_to_schema(
     records: DataFrame,
     fields: Column,
@@ -193,14 +198,17 @@ def align_to_schema(
     ``known`` names fields that are expected though no column takes them. A record
     whose map is NULL (text that is not a JSON object) counts as having no fields.
     ``mismatches`` lists per row ``missing:<col>`` (no field), ``uncastable:<col>`` (a
-    value the cast refuses) and ``unexpected:<field>`` (a field no column takes).
+    value the cast refuses), ``unexpected:<field>`` (a field no column takes) and
+    ``repeated:<field>`` (names that differ only in case; the first with a value counts).
     """
     aliases = aliases or {}
     fixed = fixed or {}
     keep = keep or []
     present = F.coalesce(fields, F.create_map().cast("map<string,string>"))
-    staged = records.withColumn("_fields", F.transform_keys(present, lambda k, v: F.lower(k)))
-    staged = staged.withColumn("_keys", F.map_keys("_fields"))
+    # a list, not a map: a record may hold names that differ only in case
+    entries = F.transform(F.map_entries(present), lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
+    staged = records.withColumn("_fields", entries).withColumn("_names", F.col("_fields.key"))
+    staged = staged.withColumn("_keys", F.array_distinct("_names"))
     taken: list[str] = [n.lower() for n in (known or [])]
     raw_cols, cols, findings = {}, [], []
     for f in target.fields:
@@ -208,7 +216,7 @@ def align_to_schema(
             continue
         names = [n.lower() for n in [f.name, *aliases.get(f.name, [])]]
         taken += names
-        raw_cols[f"_raw_{f.name}"] = F.coalesce(*[F.element_at("_fields", F.lit(n)) for n in names])
+        raw_cols[f"_raw_{f.name}"] = F.coalesce(*[_field(n) for n in names])
         wanted = F.array(*[F.lit(n) for n in names])
         raw_cols[f"_has_{f.name}"] = F.coalesce(F.arrays_overlap("_keys", wanted), F.lit(False))
     staged = staged.withColumns(raw_cols)
@@ -222,5 +230,7 @@ def align_to_schema(
         findings.append(F.when(~F.col(f"_has_{f.name}"), F.lit(f"missing:{f.name}")))
         findings.append(F.when(raw.isNotNull() & value.isNull(), F.lit(f"uncastable:{f.name}")))
     extra = F.transform(F.filter("_keys", lambda k: ~k.isin(taken)), lambda k: F.concat(F.lit("unexpected:"), k))
-    mismatches = F.array_sort(F.concat(F.array_compact(F.array(*findings)), extra))
+    repeated = F.filter("_keys", lambda k: F.size(F.filter("_names", lambda n: n == k)) > 1)
+    repeated = F.transform(repeated, lambda k: F.concat(F.lit("repeated:"), k))
+    mismatches = F.array_sort(F.concat(F.array_compact(F.array(*findings)), extra, repeated))
     return staged.select(*keep, *cols, mismatches.alias("mismatches"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.functions.expressions import as_date
@@ -30,6 +30,8 @@ def top_companies(activity: DataFrame, n: int = 10, by: str = "active_users") ->
     """
     if by not in ("active_users", "events", "engagement_score"):
         raise ValueError(f"cannot rank by {by!r}")
+    if by == "engagement_score":
+        activity = activity.withColumn(by, engagement())
     w = Window.partitionBy("activity_date").orderBy(F.col(by).desc_nulls_last(), F.col("company_id"))
     return (
         activity.withColumn("rank", F.row_number().over(w))
@@ -82,6 +84,11 @@ def smoke_profile(activity: DataFrame, d) -> DataFrame:
     return wide.select(stacked).select(F.lit(as_date(d)).alias("activity_date"), "kv.check", "kv.value")
 
 
+def engagement(w_users: float = 0.7, w_events: float = 0.3) -> Column:
+    """The weighted sum of a company-day's users and events."""
+    return F.lit(float(w_users)) * F.col("active_users") + F.lit(float(w_events)) * F.col("events")
+
+
 def engagement_score(activity: DataFrame, w_users: float = 0.7, w_events: float = 0.3) -> DataFrame:
     """A weighted engagement score per company-day.
 
@@ -91,9 +98,7 @@ def engagement_score(activity: DataFrame, w_users: float = 0.7, w_events: float
     return activity.select(
         "company_id",
         "activity_date",
-        (F.lit(float(w_users)) * F.col("active_users") + F.lit(float(w_events)) * F.col("events")).alias(
-            "engagement_score"
-        ),
+        engagement(w_users, w_events).alias("engagement_score"),
     )
 
 

@@ -57,8 +57,10 @@ def current_dimension(store: TableStore) -> DataFrame:
 def write_dimension(store: TableStore, dim: DataFrame) -> None:
     """Write a dimension as the new current snapshot (a partition no reader of the
     current one touches, so no checkpoint is needed)."""
-    snap = _latest_snapshot(store)
-    store.overwrite_partitions(DIM, dim.withColumn("snapshot", F.lit((snap or 0) + 1).cast("bigint")), reads_target=False)
+    snap = _latest_snapshot(store) or 0
+    store.overwrite_partitions(DIM, dim.withColumn("snapshot", F.lit(snap + 1).cast("bigint")), reads_target=False)
+    if snap > 1:  # the one before stays, for readers that still use it
+        store.drop_partitions(DIM, [snap - 1])
 
 
 def merge_crm_file(store: TableStore, crm: DataFrame, crm_date, now) -> DataFrame:
@@ -307,7 +309,8 @@ def daily_runs_over_range(spark, data_dir: str, start=RANGE_START, end=RANGE_END
     in order, from the folder's dimension and an empty activity table."""
     crm, _, usage = _inputs(spark, data_dir)
     store = seeded_store(spark, data_dir, now, history=False)
-    run_days(store, crm, usage, start, end, now)
+    failed = run_days(store, crm, usage, start, end, now)
+    spark.createDataFrame([(d,) for d in failed], "date date").write.parquet(f"{store.root}/_audit/failed_days")
     return store.read(ACTIVITY).select(*ACTIVITY_COLUMNS)
 
 

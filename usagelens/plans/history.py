@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from usagelens.functions.expressions import as_date
 from usagelens.operators import activity as act
 from usagelens.operators import reports
-from usagelens.plans.defaults import REPORT_DATE
+from usagelens.plans.defaults import REPORT_DATE, RUN_TIME
+from usagelens.schemas import AUDIT, OPTIONAL_METRICS
 from usagelens.session import ensure_utc, scratch_dir
 from usagelens.sources.sinks import export_jdbc, write_clustered
 from usagelens.sources.tables import read_table
@@ -39,12 +40,13 @@ def build_company_activity_history(spark: SparkSession, data_dir: str, start=Non
 
 def activity_history_through(spark: SparkSession, data_dir: str, d=REPORT_DATE) -> DataFrame:
     """Every activity row up to and including ``d``: the history window metrics read."""
-    return build_company_activity_history(spark, data_dir).where(F.col("activity_date") <= F.lit(as_date(d)))
+    return build_company_activity_history(spark, data_dir, end=d)
 
 
 def activity_for_date(spark: SparkSession, data_dir: str, d=REPORT_DATE) -> DataFrame:
     """Every column of the activity rows of one day."""
-    return build_company_activity_history(spark, data_dir).where(F.col("activity_date") == F.lit(as_date(d)))
+    history = act.activity_rows_for(_usage(spark, data_dir), _dim(spark, data_dir), end=d)
+    return act.metrics_for_day(history, d).select(*act.ACTIVITY_COLUMNS)
 
 
 def shape_activity_rows(spark: SparkSession, data_dir: str, load_date=REPORT_DATE) -> DataFrame:
@@ -190,6 +192,30 @@ def data_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.data_quality_flags(_usage(spark, data_dir), _dim(spark, data_dir))
 
 
+def publish_activity_table(
+    spark: SparkSession, data_dir: str, now=RUN_TIME, w_users: float = 0.7, w_events: float = 0.3, target: str | None = None
+) -> DataFrame:
+    """The activity table with every column its design declares, written by date.
+
+    Adds the engagement score, the lower bound on monthly users and the data quality label
+    to the activity history; returns the table read back from ``target``.
+    """
+    usage, dim = _usage(spark, data_dir), _dim(spark, data_dir)
+    key = ["company_id", "activity_date"]
+    flags = reports.data_quality_flags(usage, dim).select(*key, "data_quality_flag")
+    built = act.build_activity(usage, dim).join(flags, key)
+    monthly = reports.est_monthly_active_users(built, "activity_date").select(*key, "est_monthly_active_users")
+    rows = built.withColumn("engagement_score", reports.engagement(w_users, w_events)).join(monthly, key)
+    stamp = F.lit(now).cast("timestamp")
+    columns = [*act.ACTIVITY_COLUMNS, *OPTIONAL_METRICS, *AUDIT]
+    target = target or scratch_dir(spark, "activity-table")
+    (
+        rows.withColumns({c: stamp for c in AUDIT}).select(*columns).hint("rebalance", "activity_date")
+        .write.mode("overwrite").partitionBy("activity_date").parquet(target)
+    )
+    return spark.read.parquet(target).select(*columns)
+
+
 def top_companies_by_day(spark: SparkSession, data_dir: str, n: int = 10, by: str = "active_users") -> DataFrame:
     """The top ``n`` companies of each day by a measure, ties broken by company id."""
     return reports.top_companies(build_company_activity_history(spark, data_dir), n, by)

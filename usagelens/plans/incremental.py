@@ -190,6 +190,8 @@ def seeded_store(spark: SparkSession, data_dir: str, job: str = EVENTS_JOB, with
     if with_log:
         store.overwrite_partitions(LOG, log, reads_target=False)
     through = last_bookmark(store, job) if with_log else None
+    if with_log and through is None:  # the job never ran, so it stored nothing
+        return store
     ts = F.lit(EARLIER_RUN).cast("timestamp")
     seed = on_time_totals(usage, through).withColumns({"created_at": ts, "updated_at": ts})
     store.overwrite_partitions(AGG, seed, reads_target=False)
@@ -247,10 +249,17 @@ def backfill_event_totals(
     """The range's totals after a backfill over the on-time totals takes in late rows."""
     usage, _ = _inputs(spark, data_dir)
     store = seeded_store(spark, data_dir, with_log=False)
-    backfill(store, usage, start, end, now)
+    rewritten = backfill(store, usage, start, end, now)
+    _audit_dates(store, "rewritten_dates", rewritten)
     return in_window(store.read(AGG), "date", start, end).select(*AGG_COLUMNS)
 
 
+def _audit_dates(store: TableStore, name: str, dates: list[dt.date]) -> None:
+    """List dates that a run handled specially in the store's ``_audit`` folder."""
+    rows = store.spark.createDataFrame([(d,) for d in dates], "date date")
+    rows.write.mode("append").parquet(f"{store.root}/_audit/{name}")
+
+
 def advance_watermark(spark: SparkSession, data_dir: str, job: str = EVENTS_JOB, end=None, now=RUN_TIME) -> DataFrame:
     """The whole bookmark log after appending ``(job, end, now)`` (default end: yesterday)."""
     _, log = _inputs(spark, data_dir)
@@ -275,9 +284,11 @@ def rollback_totals_range(
 
 
 def reconcile_event_totals(spark: SparkSession, data_dir: str, d=REPORT_DATE) -> DataFrame:
-    """Raw staged sums of day ``d`` beside the totals on-time runs stored."""
+    """Raw staged sums of day ``d`` beside the totals that the bookmark job has stored."""
     usage, _ = _inputs(spark, data_dir)
-    return reconcile(usage, on_time_totals(usage), d)
+    store = seeded_store(spark, data_dir)
+    run_incremental(store, usage, EVENTS_JOB, TODAY, RUN_TIME)
+    return reconcile(usage, store.read(AGG), d)
 
 
 def reconciliation_alerts(spark: SparkSession, data_dir: str, d=REPORT_DATE, threshold: float = 0.10) -> DataFrame:
@@ -295,8 +306,22 @@ def materialize_narrow_usage(spark: SparkSession, data_dir: str, start=None, end
     narrow = in_window(usage, "date", start, end).select(
         "company_id", "date", F.coalesce(F.col("events").cast("bigint"), F.lit(0).cast("bigint")).alias("events")
     )
-    narrow.write.mode("overwrite").partitionBy("date").parquet(target)
-    return spark.read.parquet(target).select("company_id", "date", "events")
+    narrow.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(target)
+    return spark.read.schema(narrow.schema).parquet(target).select("company_id", "date", "events")
+
+
+def refresh_totals_from_narrow_copy(
+    spark: SparkSession, data_dir: str, start=None, end=None, now=RUN_TIME
+) -> DataFrame:
+    """The window's stored totals after merging those of a freshly built narrow copy.
+
+    The copy is much smaller than staging, so totals can be recomputed often. The bookmark
+    log is left as it is.
+    """
+    store = seeded_store(spark, data_dir)
+    copy = materialize_narrow_usage(spark, data_dir, start, end, f"{store.root}/narrow_usage")
+    upsert_window_totals(store, totals.event_totals_null_safe(copy), now)
+    return in_window(store.read(AGG), "date", start, end).select(*AGG_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect) for the jobs above with their default parameters.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from usagelens.functions.expressions import as_date
 from usagelens.plans.defaults import RUN_TIME
 from usagelens.operators import quality
+from usagelens.operators.activity import in_window
 from usagelens.schemas import CRM_LENGTH_LIMITS, USAGE_STAGED
 from usagelens.session import ensure_utc, scratch_dir
 from usagelens.sources import api_pages, landed
@@ -74,8 +75,11 @@ def ingest_usage_api_pages(
     """
     landing = landing or scratch_dir(spark, "landing")
     good, bad = api_pages.ingest_records(_t(spark, data_dir, "api_pages"), start, end, freeze=True)
-    bad.write.mode("append").parquet(f"{landing.rstrip('/')}/_quarantine")
-    landed.write_landing(good, landing)
+    pages = in_window(_t(spark, data_dir, "api_pages"), "page_date", start, end)
+    dates = [r[0] for r in pages.select("page_date").distinct().collect()]
+    # a rerun replaces what it quarantined before
+    bad.write.mode("overwrite").parquet(f"{landing.rstrip('/')}/_quarantine/from={start or 'first'}_to={end or 'last'}")
+    landed.write_landing(good, landing, dates)
     return good
 
 
@@ -94,12 +98,16 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _t(spark, data_dir, "landed_lines")
 
 
-def read_usage_ndjson(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def read_usage_ndjson(
+    spark: SparkSession, data_dir: str, strict: bool = False, errors: str | None = None
+) -> DataFrame:
     """Usage records of the ``.ndjson`` lines that parse as JSON objects, tagged with the
-    file name and line number. In strict mode any unparseable line fails the read."""
+    file name and line number. Other lines are reported, with file and number, in the
+    Parquet folder ``errors``; in strict mode any of them fails the read."""
     good, bad = landed.read_usage_records(_lines(spark, data_dir))
     if strict:
         _fail_on_any(bad, "unparseable line")
+    bad.write.mode("overwrite").parquet(errors or scratch_dir(spark, "unparseable-lines"))
     return good
 
 
@@ -185,12 +193,13 @@ def load_crm_files_to_staging(
 
 
 def validate_usage_quarantine(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Check every ``.ndjson`` line; quarantined lines with their reasons are written to
-    ``quarantine``. Returns one row per line with its status and sorted reasons."""
+    """Check every ``.ndjson`` line; lines are written with their reasons to the folders
+    ``refused`` and ``accepted`` below ``quarantine``. Returns one row per line with its status and sorted reasons."""
     checked = landed.validate_lines(_lines(spark, data_dir))
     target = quarantine or scratch_dir(spark, "quarantine")
-    checked.where(F.col("status") == "quarantined").write.mode("append").parquet(target)
-    return checked
+    checked.where(F.col("status") == "quarantined").write.mode("overwrite").parquet(f"{target}/refused")
+    checked.where(F.col("status") != "quarantined").write.mode("overwrite").parquet(f"{target}/accepted")
+    return checked.drop("line")
 
 
 def reconcile_feed_with_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,23 @@ USAGE_STAGED = StructType(
 # Staged usage as an incremental consumer keeps it: the rows of each micro-batch.
 USAGE_SEEN = StructType(USAGE_STAGED.fields + [StructField("batch_id", LongType(), False)])
 
+# State of the event-totals stream, by micro-batch.
+EVENTS_ACCEPTED = StructType(
+    [
+        StructField("event_id", LongType()),
+        StructField("company_id", StringType()),
+        StructField("date", DateType()),
+        StructField("events", LongType()),
+        StructField("day", DateType()),
+        StructField("batch_id", LongType(), False),
+    ]
+)
+DAY_CLOSINGS = StructType(
+    [StructField("day", DateType()), StructField("closed_at", TimestampType()), StructField("batch_id", LongType(), False)]
+)
+LATE_DROPS = StructType(EVENTS_ACCEPTED.fields[:-1] + [StructField("arrived_at", TimestampType()), EVENTS_ACCEPTED.fields[-1]])
+STAGED_BATCHES = StructType([StructField("stream", StringType()), StructField("batch_id", LongType(), False)])
+
 COMPANY_DIM = StructType(
     [
         StructField("company_id", StringType(), False),

@@ -17,13 +17,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that write tables or cut lineage put their state below it, never on a
-    machine-local temporary folder. Where the setting is unset, the session's
-    warehouse folder (shared by every executor of a cluster deployment) stands in and
-    becomes the checkpoint folder of the context.
+    machine-local temporary folder. Only a local session may leave the setting out: its
+    warehouse folder then stands in. On a cluster that is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_usagelens_checkpoints"
     if not sc.getCheckpointDir():

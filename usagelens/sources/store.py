@@ -20,7 +20,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,6 +45,12 @@ TABLES: dict[str, TableSpec] = {
     "etl_watermark": TableSpec(schemas.WATERMARK_LOG, "job_name", False),
     # Day totals kept by the event-totals stream (day = UTC date of the event time).
     "stream_day_totals": TableSpec(schemas.EVENT_TOTALS, "date", False),
+    # What the event-totals stream accepted, which days it closed and what came too late.
+    "stream_accepted_events": TableSpec(schemas.EVENTS_ACCEPTED, "batch_id", False),
+    "stream_day_closings": TableSpec(schemas.DAY_CLOSINGS, "batch_id", False),
+    "stream_late_drops": TableSpec(schemas.LATE_DROPS, "batch_id", False),
+    # Batches of landed files that reached staging, by stream.
+    "stream_staged_batches": TableSpec(schemas.STAGED_BATCHES, "batch_id", False),
     # Staged rows seen by the activity stream, one partition per micro-batch.
     "stream_seen_usage": TableSpec(schemas.USAGE_SEEN, "batch_id", False),
 }
@@ -117,9 +123,28 @@ class TableStore:
     # -- writes ----------------------------------------------------------------------
 
     def _refresh(self, table: str) -> None:
-        self.spark.catalog.recoverPartitions(f"{self.database}.{table}")
         self.spark.catalog.refreshByPath(self.path(table))
 
+    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
+        """Write rows by partition and add the partitions written to the catalog.
+
+        Rows are rebalanced by partition value first: files follow the size of the data, not
+        the number of tasks, and a large partition is still split over several.
+        """
+        spec, touched = TABLES[table], Observation()
+        (
+            rows.hint("rebalance", spec.partition)
+            .observe(touched, F.collect_set(spec.partition).alias("values"))
+            .write.mode(mode)
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(spec.partition)
+            .parquet(self.path(table))
+        )
+        if values := touched.get["values"]:
+            parts = " ".join(f"PARTITION (`{spec.partition}` = {_sql_literal(v)})" for v in sorted(values))
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {parts}")
+        self._refresh(table)
+
     def overwrite_partitions(self, table: str, df: DataFrame, reads_target: bool = True) -> None:
         """Replace exactly the partitions present in ``df`` with its rows.
 
@@ -130,21 +155,12 @@ class TableStore:
         frozen = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
         if reads_target:
             frozen = frozen.checkpoint(eager=True)
-        (
-            frozen.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(spec.partition)
-            .parquet(self.path(table))
-        )
-        self._refresh(table)
+        self._write(table, frozen, "overwrite")
 
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows to the table's partitions."""
         spec = TABLES[table]
-        df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields]).write.mode("append").partitionBy(
-            spec.partition
-        ).parquet(self.path(table))
-        self._refresh(table)
+        self._write(table, df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields]), "append")
 
     def drop_partitions(self, table: str, values) -> None:
         """Remove the partitions with the given values, files and catalog entries."""

@@ -1,15 +1,14 @@
 """Structured Streaming over the event-level usage feed: redelivery removal and daily
 event totals kept current with late events accepted within a delay.
 
-Both queries hold state only for the delay: the watermark on the event time ``ts``
-trails the highest ``ts`` seen by ``delay``, and state older than that is evicted.
-Progress and state live in the query's checkpoint folder, so a restart resumes
-after the last committed batch and a replayed batch recomputes the same output.
+Redelivery removal holds Spark state for the delay only. The totals keep their state in
+tables, by batch. Progress lives in each query's checkpoint folder, so a restart resumes
+after the last committed batch and a replayed batch gives the same output.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +19,7 @@ from usagelens.sources.store import TableStore
 
 DEFAULT_DELAY = "7 days"
 DAY_TOTALS = "stream_day_totals"
+ACCEPTED, CLOSINGS, LATE_DROPS = "stream_accepted_events", "stream_day_closings", "stream_late_drops"
 
 
 def read_feed(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -46,17 +46,6 @@ def dedupe_events(feed: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     return feed.withWatermark("ts", delay).dropDuplicatesWithinWatermark(EVENT_KEY)
 
 
-def day_totals(deduped: DataFrame) -> DataFrame:
-    """Running totals per company and UTC day of ``ts`` (NULL counted as 0).
-
-    The daily tumbling window closes once the watermark passes its end; events of a
-    closed day are dropped as too late (Spark counts them in the query progress).
-    """
-    return deduped.groupBy("company_id", F.window("ts", "1 day").alias("w")).agg(
-        F.sum(F.coalesce(F.col("events"), F.lit(0))).cast("bigint").alias("events")
-    ).select("company_id", F.to_date(F.col("w.start")).alias("day"), "events")
-
-
 def start_dedupe(
     spark: SparkSession, source: str, target: str, checkpoint: str, delay: str = DEFAULT_DELAY, files_per_batch: int = 1
 ) -> StreamingQuery:
@@ -73,16 +62,64 @@ def start_dedupe(
     )
 
 
-def upsert_day_totals(store: TableStore, changed: DataFrame, now) -> None:
-    """Replace the totals of the changed (company, day) keys, inserting new keys; only
-    the days present in ``changed`` are rewritten. Replaying a batch rewrites the same
-    values, so it leaves the table as it was."""
-    rows = changed.withColumnRenamed("day", "date").checkpoint(eager=True)
+def closing_times(store: TableStore, days: DataFrame) -> DataFrame:
+    """``closed_at`` of those of the ``days`` (day) that have closed so far."""
+    closings = store.read(CLOSINGS).groupBy("day").agg(F.min("closed_at").alias("closed_at"))
+    return (
+        days.alias("d").join(closings.alias("c"), F.col("c.day") >= F.col("d.day"))
+        .groupBy("d.day").agg(F.min("closed_at").alias("closed_at"))
+    )
+
+
+def same_event(a: str, b: str) -> list[Column]:
+    """Join condition of two aliased tables: copies of one event of one day."""
+    return [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in [*EVENT_KEY, "day"]]
+
+
+def accept_events(store: TableStore, batch: DataFrame, batch_id: int, delay: str) -> DataFrame:
+    """Keep the batch's events that are on time and new; return them.
+
+    A day (UTC date of ``ts``) closes at the earliest arrival of an event whose ``ts`` is more
+    than ``delay`` past the day's end. Arrivals after that are late: they are kept apart and
+    left for a backfill. Only arrival times decide, so the result doesn't depend on
+    where batches end. Each table's rows are kept by batch and overwritten on a replay.
+    """
+    rows = batch.withColumn("day", F.to_date("ts")).checkpoint(eager=True)
+    # the last day that an event closes, by being more than the delay past its end
+    closes = F.date_sub(F.to_date(F.col("ts") - F.expr(f"INTERVAL {delay}") - F.expr("INTERVAL 1 MICROSECOND")), 1)
+    closing = rows.groupBy(closes.alias("day")).agg(F.min("arrived_at").alias("closed_at"))
+    store.overwrite_partitions(CLOSINGS, closing.withColumn("batch_id", F.lit(batch_id)), reads_target=False)
+
+    days = rows.select("day").distinct()
+    timed = rows.join(closing_times(store, days), "day", "left").withColumn(
+        "late", F.coalesce(F.col("arrived_at") > F.col("closed_at"), F.lit(False))
+    )
+    late = timed.where("late").withColumn("batch_id", F.lit(batch_id))
+    store.overwrite_partitions(LATE_DROPS, late, reads_target=False)
+
+    key = [*EVENT_KEY, "day"]
+    earlier = store.read(ACCEPTED).where(F.col("batch_id") < batch_id).join(days, "day", "left_semi")
+    same = same_event("n", "o")
+    new = timed.where(~F.col("late")).select(*key).distinct().alias("n").join(earlier.alias("o"), same, "left_anti")
+    store.overwrite_partitions(ACCEPTED, new.withColumn("batch_id", F.lit(batch_id)), reads_target=False)
+    return store.read(ACCEPTED).where(F.col("batch_id") == batch_id)
+
+
+def update_day_totals(store: TableStore, batch: DataFrame, batch_id: int, delay: str, now) -> None:
+    """Bring the totals of the companies and days that a batch changes up to date.
+
+    They are summed anew from the accepted events, so a replayed batch changes nothing.
+    """
+    changed = accept_events(store, batch, batch_id, delay).select("company_id", "day").distinct()
+    events = store.read(ACCEPTED).where(F.col("batch_id") <= batch_id).join(changed, ["company_id", "day"], "left_semi")
+    totals = events.groupBy("company_id", F.col("day").alias("date")).agg(
+        F.sum(F.coalesce("events", F.lit(0))).cast("bigint").alias("events")
+    )
+    rows = totals.checkpoint(eager=True)
     days = [r[0] for r in rows.select("date").distinct().collect()]
-    if not days:
-        return
-    stored = store.read(DAY_TOTALS).where(F.col("date").isin(days))
-    store.overwrite_partitions(DAY_TOTALS, upsert_totals(stored, rows, now))
+    if days:
+        stored = store.read(DAY_TOTALS).where(F.col("date").isin(days))
+        store.overwrite_partitions(DAY_TOTALS, upsert_totals(stored, rows, now))
 
 
 def start_event_totals(
@@ -94,21 +131,15 @@ def start_event_totals(
     files_per_batch: int = 1,
     now=None,
 ) -> StreamingQuery:
-    """Keep ``store``'s day totals current from the feed below ``source``.
-
-    Update mode emits, per batch, the totals of the keys that changed; each batch upserts
-    them into the totals table. Processes every file available now, then stops.
-    """
-    totals = day_totals(dedupe_events(read_feed(spark, source, files_per_batch), delay))
+    """Keep ``store``'s day totals current from the feed below ``source``, read in arrival
+    order. Processes every file available now, then stops."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        clock = now if now is not None else F.current_timestamp()
-        upsert_day_totals(store, batch, clock)
+        update_day_totals(store, batch, batch_id, delay, now if now is not None else F.current_timestamp())
 
     return (
-        totals.writeStream.foreachBatch(write)
+        read_feed(spark, source, files_per_batch).writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
@@ -119,17 +150,18 @@ def read_day_totals(store: TableStore) -> DataFrame:
     return store.read(DAY_TOTALS).select("company_id", F.col("date").alias("day"), "events")
 
 
-def record_late_drops(store: TableStore, query: StreamingQuery) -> int:
-    """Append, per finished batch the query still reports, the rows its stateful
-    operators dropped as later than the watermark to the store's
-    ``_audit/late_drops`` folder; returns their sum. Late events are left for a backfill.
+def late_drops(store: TableStore) -> DataFrame:
+    """Per day, the events dropped because their first copy came after the day had closed.
+
+    Late copies of events that were counted in time are no drops. ``dropped_events`` is what
+    a backfill adds to the day's totals.
     """
-    rows = [
-        (str(p.id), int(p.batchId), sum(int(op.numRowsDroppedByWatermark or 0) for op in (p.stateOperators or [])))
-        for p in query.recentProgress
-    ]
-    if rows:
-        store.spark.createDataFrame(rows, "query_id string, batch_id bigint, rows_dropped bigint").write.mode(
-            "append"
-        ).parquet(f"{store.root}/_audit/late_drops")
-    return sum(r[2] for r in rows)
+    first = store.read(LATE_DROPS).groupBy(*EVENT_KEY, "day").agg(F.min("arrived_at").alias("arrived_at"))
+    dropped = first.alias("l").join(store.read(ACCEPTED).alias("a"), same_event("l", "a"), "left_anti")
+    by_day = dropped.groupBy("day").agg(
+        F.count("*").alias("dropped"),
+        F.sum(F.coalesce("events", F.lit(0))).cast("bigint").alias("dropped_events"),
+        F.max("arrived_at").alias("last_arrival"),
+    )
+    closed = closing_times(store, by_day.select("day"))
+    return by_day.join(closed, "day").select("day", "closed_at", "dropped", "dropped_events", "last_arrival")

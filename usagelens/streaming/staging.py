@@ -5,9 +5,7 @@ so each file is staged once, a restart resumes after the last committed batch, a
 file seen once is not read again even if it later changes.
 
 Each micro-batch holds whole files. It parses and validates their lines as the batch
-loader does, quarantines refused lines, and replaces any rows of the same files in
-the staged partitions it touches before appending, so a batch replayed after a stop
-between its write and its commit stages its files once, not twice.
+loader does, quarantines refused lines, and appends the rest to staging.
 """
 
 from __future__ import annotations
@@ -16,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from usagelens.schemas import USAGE_SEEN
 from usagelens.session import ensure_utc
 from usagelens.sources import landed
 from usagelens.sources.store import TableStore
 
-STAGED_USAGE = "stg_product_usage"
+STAGED_USAGE, BATCHES = "stg_product_usage", "stream_staged_batches"
+PREPARED = USAGE_SEEN
 
 
 def read_landing_stream(spark: SparkSession, landing: str, files_per_batch: int = 50) -> DataFrame:
@@ -53,25 +53,33 @@ def number_lines(batch: DataFrame) -> DataFrame:
     )
 
 
-def stage_batch(store: TableStore, batch: DataFrame, batch_id: int, now=None) -> None:
-    """Stage one micro-batch of landed lines (idempotent per batch)."""
-    lines = number_lines(batch)
-    good, bad = landed.loadable_records(lines)
-    bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-        f"{store.root}/_quarantine/usage_lines/batch_id={batch_id}"
-    )
-    clock = now if now is not None else F.current_timestamp()
-    rows = landed.staged_rows(good, clock).checkpoint(eager=True)
-    files = rows.select("src_file_name").distinct()
-    dates = [r[0] for r in rows.select("date").distinct().collect()]
-    if not dates:
+def stage_batch(store: TableStore, batch: DataFrame, batch_id: int, now=None, stream: str = "usage") -> None:
+    """Stage one micro-batch of landed lines, once however often it is replayed.
+
+    The batch's rows are written to a folder of their own first, then appended to staging,
+    then the batch is marked as staged. A replay of a marked batch does nothing. If a run
+    stopped before the mark, the rows it had prepared are taken out of staging again.
+    Files of other batches are never touched, whatever their names.
+    """
+    done = (F.col("batch_id") == batch_id) & (F.col("stream") == stream)
+    if store.read(BATCHES).where(done).limit(1).count():
         return
-    kept = (
-        store.read(STAGED_USAGE)
-        .where(F.col("date").isin(dates))
-        .join(F.broadcast(files), "src_file_name", "left_anti")
-    )
-    store.overwrite_partitions(STAGED_USAGE, kept.unionByName(rows))
+    folder = f"{store.root}/_prepared/{stream}"
+    store.spark.createDataFrame([], PREPARED).write.mode("append").partitionBy("batch_id").parquet(folder)
+    good, bad = landed.loadable_records(number_lines(batch))
+    bad.write.mode("overwrite").parquet(f"{store.root}/_quarantine/usage_lines/stream={stream}/batch_id={batch_id}")
+    before = store.spark.read.schema(PREPARED).parquet(folder).where(F.col("batch_id") == batch_id).drop("batch_id")
+    before = before.checkpoint(eager=True)
+    if dates := [r[0] for r in before.select("date").distinct().collect()]:
+        staged = store.read(STAGED_USAGE).where(F.col("date").isin(dates)).select(*before.columns)
+        kept = staged.exceptAll(before).checkpoint(eager=True)
+        emptied = set(dates) - {r[0] for r in kept.select("date").distinct().collect()}
+        store.overwrite_partitions(STAGED_USAGE, kept, reads_target=False)
+        store.drop_partitions(STAGED_USAGE, sorted(emptied))
+    rows = landed.staged_rows(good, now if now is not None else F.current_timestamp()).checkpoint(eager=True)
+    rows.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    store.append(STAGED_USAGE, rows)
+    store.append(BATCHES, store.spark.createDataFrame([(stream, batch_id)], "stream string, batch_id long"))
 
 
 def start_staging(
