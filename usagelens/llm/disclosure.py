@@ -169,10 +169,14 @@ def personal_data(
     telling = near.join(uses, "term").where(
         (share_of_uses() >= least_share) & (disclosed_bits(docs.count()) >= least_bits)
     )
-    patterns = held.join(telling.select("term").distinct(), "term", "left_semi").groupBy("doc_id", "version").agg(
-        F.concat(
-            F.lit(f"(?<![^{SPACE}])(?:"), F.array_join(F.collect_set("term"), "|"), F.lit(f")(?![^{SPACE}])")
-        ).alias("pattern")
+    # saved, so that Spark knows their size before it decides whether to shuffle the texts
+    patterns = saved(
+        held.join(telling.select("term").distinct(), "term", "left_semi").groupBy("doc_id", "version").agg(
+            F.concat(
+                F.lit(f"(?<![^{SPACE}])(?:"), F.array_join(F.collect_set("term"), "|"), F.lit(f")(?![^{SPACE}])")
+            ).alias("pattern")
+        ),
+        "term-patterns",
     )
     same = F.expr("a.doc_id <=> b.doc_id and a.version = b.version")
     terms = (
