@@ -21,19 +21,6 @@ def as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
-def as_timestamp(value) -> dt.datetime:
-    """A timezone-aware UTC ``datetime`` from a datetime, date or ISO text."""
-    if isinstance(value, dt.datetime):
-        ts = value
-    elif isinstance(value, dt.date):
-        ts = dt.datetime(value.year, value.month, value.day)
-    else:
-        ts = dt.datetime.fromisoformat(str(value))
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=dt.timezone.utc)
-    return ts
-
-
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp (the session zone is pinned to UTC)."""
     return F.to_date(ts)

@@ -22,13 +22,6 @@ class DuplicateSourceKeyError(ValueError):
     """A merge source repeats a key, so the merge would be ambiguous."""
 
 
-def assert_unique_keys(source: DataFrame, keys: list[str], what: str) -> None:
-    """Fail when a merge source repeats a key (one small aggregation, at most one row back)."""
-    dup = source.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise DuplicateSourceKeyError(f"{what} repeats key {dup[0].asDict()}")
-
-
 def _pick(in_src: Column, src: str, tgt: str) -> Column:
     return F.when(in_src, F.col(src)).otherwise(F.col(tgt))
 

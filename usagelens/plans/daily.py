@@ -2,8 +2,8 @@
 
 ``run_daily`` merges one CRM file into the dimension, upserts one usage day into the
 activity table and computes that day's metrics. Only the day's partition of the
-activity table is rewritten; the metric windows read the narrow columns of earlier
-partitions, and only the latest 30 rows of the day's companies.
+activity table is rewritten; the metric windows read an extract of each company's latest
+30 rows and the partitions since, so a run reads as much after years as after months.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ from usagelens.sources.tables import read_table
 from usagelens.operators import activity as act
 from usagelens.operators.merge import DuplicateSourceKeyError, upsert_activity, upsert_companies
 from usagelens.schemas import ACTIVITY_COLUMNS, ACTIVITY_STORED, COMPANY_DIM
+from usagelens.sources.recent import ACTIVITY, earlier_rows, forget_recent
 from usagelens.sources.store import TableStore
 
-ACTIVITY = "company_activity_daily"
 DIM = "dim_companies"
 STAGED_USAGE = "stg_product_usage"
 STAGED_CRM = "stg_crm_companies"
@@ -90,10 +90,10 @@ def _day(store: TableStore, d) -> DataFrame:
 def day_metrics(store: TableStore, day_rows: DataFrame, d, as_of: Column | None, now) -> DataFrame:
     """The day's rows with the six metrics computed over the table's earlier rows.
 
-    Earlier partitions are read with only the key and the two measures.
+    Of earlier rows, only the latest ones are read, with the key and the two measures.
     """
     day = as_date(d)
-    earlier = store.read(ACTIVITY).where(F.col("activity_date") < F.lit(day)).select(*KEY, "active_users", "events")
+    earlier = earlier_rows(store, day)
     filler = [F.lit(None).cast(f.dataType).alias(f.name) for f in store.read(ACTIVITY).schema.fields
               if f.name not in ("company_id", "activity_date", "active_users", "events")]
     history = earlier.select(*KEY, "active_users", "events", *filler).unionByName(
@@ -108,6 +108,7 @@ def upsert_day(store: TableStore, usage: DataFrame, dim: DataFrame, load_date, n
     d = as_date(load_date)
     rows = act.activity_rows_for(usage, dim, d, d)
     merged = upsert_activity(_day(store, d), rows, now)
+    forget_recent(store, d)
     store.overwrite_partitions(ACTIVITY, merged)
     return _day(store, d)
 
@@ -138,6 +139,7 @@ def run_daily(store: TableStore, crm: DataFrame, usage: DataFrame, load_date, no
     # means the metric step reads only earlier partitions, never the one it replaces.
     merged = upsert_activity(_day(store, d), rows, now).checkpoint(eager=True)
     ref = F.lit(as_date(as_of)) if as_of is not None else None
+    forget_recent(store, d)
     store.overwrite_partitions(ACTIVITY, day_metrics(store, merged, d, ref, now), reads_target=False)
     return _day(store, d)
 
@@ -205,6 +207,7 @@ def refresh_later_metrics(store: TableStore, d, now, companies: DataFrame | None
 
 def rollback_day(store: TableStore, d) -> DataFrame:
     """Delete one day from the activity table (its files included); returns the table."""
+    forget_recent(store, d)
     store.drop_partitions(ACTIVITY, [as_date(d)])
     return store.read(ACTIVITY)
 
@@ -235,18 +238,27 @@ def replay_day(store: TableStore, crm: DataFrame, corrected: DataFrame, d, now)
     later rows whose frames include it.
 
     The dimension is left as it is, so the result equals a full rebuild over the same
-    history with the replaced day. Returns the rows from ``d`` to the last changed date.
+    history with the replaced day. Returns the rows from ``d`` to the last date on which a
+    value changed.
     """
     day = as_date(d)
     before = store.read(ACTIVITY).where(F.col("activity_date") == F.lit(day)).select("company_id")
     affected = before.unionByName(corrected.where(F.col("date") == F.lit(day)).select("company_id")).distinct()
     affected = affected.checkpoint(eager=True)
+
+    def from_day() -> DataFrame:
+        rows = store.read(ACTIVITY).where(F.col("activity_date") >= F.lit(day))
+        return rows.join(affected, "company_id", "left_semi").select(*ACTIVITY_COLUMNS)
+
+    old = from_day().checkpoint(eager=True)
     rollback_day(store, day)
     store.drop_partitions(STAGED_USAGE, [day])
     store.append(STAGED_USAGE, corrected.where(F.col("date") == F.lit(day)))
     run_daily(store, crm, store.read(STAGED_USAGE), day, now, merge_crm=False)
-    later = refresh_later_metrics(store, day, now, affected)
-    last = later.agg(F.max("activity_date")).collect()[0][0] or day
+    refresh_later_metrics(store, day, now, affected)
+    new = from_day()
+    changed = old.exceptAll(new).unionByName(new.exceptAll(old))
+    last = changed.agg(F.max("activity_date")).first()[0] or day
     return store.read(ACTIVITY).where(F.col("activity_date").between(F.lit(day), F.lit(last))).select(*ACTIVITY_COLUMNS)
 
 

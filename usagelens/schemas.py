@@ -76,17 +76,6 @@ COMPANY_DIM = StructType(
 # The dimension as stored: one full snapshot per merge, the latest being current.
 COMPANY_DIM_SNAPSHOTS = StructType(COMPANY_DIM.fields + [StructField("snapshot", LongType(), False)])
 
-# Usage record as normalized from the API and landed as NDJSON.
-USAGE_RECORD = StructType(
-    [
-        StructField("company_id", StringType()),
-        StructField("date", DateType()),
-        StructField("active_users", LongType()),
-        StructField("events", LongType()),
-        StructField("raw_ts", StringType()),
-    ]
-)
-
 ACTIVITY_KEY = ["company_id", "activity_date"]
 CRM_COPY = ["company_name", "country", "industry_tag", "last_contact_at"]
 MEASURES = ["active_users", "events"]
@@ -128,6 +117,22 @@ ACTIVITY_TABLE = StructType(
     ]
 )
 
+# Each company's latest rows up to the day ``through``.
+RECENT_ROWS = StructType(
+    [f for f in ACTIVITY_TABLE.fields if f.name in ACTIVITY_KEY + MEASURES] + [StructField("through", DateType(), False)]
+)
+
+# What each micro-batch of staged usage added to a company's day.
+BATCH_SUMS = StructType(
+    [
+        StructField("company_id", StringType(), False),
+        StructField("date", DateType(), False),
+        StructField("active_users", LongType()),
+        StructField("events", LongType()),
+        StructField("batch_id", LongType(), False),
+    ]
+)
+
 EVENT_TOTALS = StructType(
     [
         StructField("company_id", StringType(), False),

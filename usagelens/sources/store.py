@@ -51,8 +51,10 @@ TABLES: dict[str, TableSpec] = {
     "stream_late_drops": TableSpec(schemas.LATE_DROPS, "batch_id", False),
     # Batches of landed files that reached staging, by stream.
     "stream_staged_batches": TableSpec(schemas.STAGED_BATCHES, "batch_id", False),
-    # Staged rows seen by the activity stream, one partition per micro-batch.
-    "stream_seen_usage": TableSpec(schemas.USAGE_SEEN, "batch_id", False),
+    # Daily sums that the activity stream has taken in, by micro-batch.
+    "stream_usage_sums": TableSpec(schemas.BATCH_SUMS, "date", False),
+    # Extracts of each company's latest activity rows.
+    "recent_activity_rows": TableSpec(schemas.RECENT_ROWS, "through", False),
 }
 
 
@@ -120,6 +122,11 @@ class TableStore:
                 raise
             return self.spark.createDataFrame([], spec.schema)
 
+    def partition_dates(self, table: str) -> list[dt.date]:
+        """The partition values of a table partitioned by date, in order, from the catalog."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
+        return sorted(dt.date.fromisoformat(r[0].split("=", 1)[1]) for r in rows)
+
     # -- writes ----------------------------------------------------------------------
 
     def _refresh(self, table: str) -> None:

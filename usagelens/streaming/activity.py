@@ -1,10 +1,10 @@
 """Structured Streaming of staged usage into the activity table and its metrics.
 
-Each micro-batch of staged rows is first kept in a table partitioned by batch id
-(overwritten on replay, so a retried batch adds nothing twice). The batch's
-(company, date) keys are then rebuilt from every row kept so far, and the metrics of
-each touched company's rows whose 30-row frames include a touched date are
-recomputed. Only the date partitions holding rewritten rows are replaced.
+Each micro-batch is summed by company and day, and its sums replace those that an earlier
+try of the same batch left, so a retried batch adds nothing twice. The days it touched are
+rebuilt from the sums of all batches. Then the metrics are recomputed of each touched company's
+rows whose 30-row frames include a touched date. A batch reads the touched and later days and
+an extract of each company's latest rows before them, not the whole history.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from usagelens.operators import activity as act
 from usagelens.schemas import ACTIVITY_STORED
 from usagelens.session import ensure_utc
+from usagelens.sources.recent import ACTIVITY, COLUMNS, earlier_rows, forget_recent
 from usagelens.sources.store import TableStore
 
-SEEN = "stream_seen_usage"
-ACTIVITY = "company_activity_daily"
+SUMS = "stream_usage_sums"
 KEY = ["company_id", "activity_date"]
 STAGED_COLUMNS = "company_id string, date date, active_users bigint, events bigint, src_ingested_at timestamp, src_file_name string, raw_json string"
 
@@ -45,18 +45,31 @@ def dependent_rows(rows: DataFrame, touched: DataFrame) -> DataFrame:
 
 
 def apply_batch(store: TableStore, dim: DataFrame, batch: DataFrame, batch_id: int, now=None) -> None:
-    """Keep the batch's rows, then rebuild its keys and refresh the dependent metrics."""
-    store.overwrite_partitions(SEEN, batch.withColumn("batch_id", F.lit(batch_id)), reads_target=False)
-    seen = store.read(SEEN).where(F.col("batch_id") <= F.lit(batch_id)).drop("batch_id")
-    touched = batch.select("company_id", F.col("date").alias("activity_date")).distinct().checkpoint(eager=True)
-    companies = touched.select("company_id").distinct()
-    mine = seen.join(companies, "company_id", "left_semi")
-    rows = act.activity_rows_for(mine, dim)
-    fresh = act.with_metrics(rows)
+    """Take in the batch's sums, then rebuild its keys and refresh the dependent metrics."""
+    sums = act.daily_usage(batch).withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True)
+    days = sorted(r[0] for r in sums.select("date").distinct().collect())
+    if not days:
+        return
+    on_days = F.col("date").isin(days)
+    others = store.read(SUMS).where(on_days & (F.col("batch_id") != F.lit(batch_id)))
+    store.overwrite_partitions(SUMS, others.unionByName(sums))
+
+    touched = sums.select("company_id", F.col("date").alias("activity_date"))
+    keys = sums.select("company_id", "date")
+    rebuilt = act.daily_usage(store.read(SUMS).where(on_days).join(keys, ["company_id", "date"], "left_semi"))
+    table = store.read(ACTIVITY)
+    usage = (
+        earlier_rows(store, days[0])
+        .unionByName(table.where(F.col("activity_date") >= F.lit(days[0])).select(*COLUMNS))
+        .join(touched.select("company_id").distinct(), "company_id", "left_semi")
+        .join(touched, KEY, "left_anti")
+        .withColumnRenamed("activity_date", "date")
+        .unionByName(rebuilt)
+    )
+    fresh = act.with_metrics(act.shape_activity_rows(act.enrich_usage(usage, dim)))
     clock = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
     changed = dependent_rows(fresh, touched)
-    table = store.read(ACTIVITY)
-    stored = table.select(*KEY, F.col("created_at").alias("_created"))
+    stored = table.where(F.col("activity_date") >= F.lit(days[0])).select(*KEY, F.col("created_at").alias("_created"))
     out = (
         changed.join(stored, KEY, "left")
         .withColumns({"created_at": F.coalesce(F.col("_created"), clock), "updated_at": clock})
@@ -65,6 +78,7 @@ def apply_batch(store: TableStore, dim: DataFrame, batch: DataFrame, batch_id: i
     )
     dates = out.select("activity_date").distinct()
     kept = table.join(dates, "activity_date", "left_semi").join(out.select(*KEY), KEY, "left_anti")
+    forget_recent(store, days[0])
     store.overwrite_partitions(ACTIVITY, kept.unionByName(out))
 
 
