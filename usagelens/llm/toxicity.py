@@ -41,22 +41,26 @@ def document_features(text: str | None) -> np.ndarray:
     return np.array(sorted({f for word in words for f in word_features(word)}), np.int32)
 
 
-def without_copies(group: pd.DataFrame) -> pd.DataFrame:
-    """One text of each set of close copies, so that they count as one observation.
+def copy_mark(text: str | None) -> int:
+    """The smallest hash of a text's word pairs, which close copies nearly always share."""
+    words = LETTERS.findall((text or "").lower())
+    pairs = zip(words, words[1:], strict=False)
+    return min((zlib.crc32(" ".join(pair).encode()) for pair in pairs), default=-1)
 
-    Copies are told by their smallest word-pair hash, which texts with most pairs in common
-    nearly always share.
-    """
-    def mark(text: str | None) -> int:
-        words = LETTERS.findall((text or "").lower())
-        pairs = zip(words, words[1:], strict=False)
-        return min((zlib.crc32(" ".join(pair).encode()) for pair in pairs), default=-1)
 
-    return group[~group.assign(mark=group["text"].map(mark)).duplicated(["mark", "positive"])]
+def observed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts as what learning needs of them: packed features and the mark of their copies."""
+    for batch in batches:
+        yield pd.DataFrame({
+            "doc_id": batch["doc_id"],
+            "positive": batch["positive"],
+            "features": [document_features(text).tobytes() for text in batch["text"]],
+            "mark": [copy_mark(text) for text in batch["text"]],
+        })
 
 
 def fit(
-    texts: list[str | None],
+    packed: list[bytes],
     positive: np.ndarray,
     prior: float,
     steps: int = 300,
@@ -65,23 +69,21 @@ def fit(
 ) -> tuple[np.ndarray, np.ndarray, float]:
     """Non-negative PU learning of a linear model with the logistic loss.
 
-    Returns the features with a weight, their weights, and the bias. Only features that
+    ``packed`` holds each text's features. Returns the features with a weight, their weights, and the bias. Only features that
     positives have far more often than unlabelled texts can get a weight: the log-likelihood
     ratio against equal rates must exceed ``evidence``. It keeps the chance finds among many
     rare words from adding up in long texts.
     """
     p, u = positive, ~positive
     n_p, n_u = max(1, p.sum()), max(1, u.sum())
-    found = [document_features(text) for text in texts]
-    lengths = np.array([len(f) for f in found], np.int64)
-    row = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
-    feature = np.concatenate([*found, np.zeros(0, np.int32)])
+    feature = np.frombuffer(b"".join(packed), np.int32)
+    row = np.repeat(np.arange(len(packed), dtype=np.int32), [len(f) // feature.itemsize for f in packed])
     seen_p = np.bincount(feature[p[row]], minlength=1 << BITS)
     seen_u = np.bincount(feature[u[row]], minlength=1 << BITS)
     expected = np.maximum(seen_u, 1) * n_p / n_u
     ratio = seen_p * np.log(np.maximum(seen_p, 1) / expected) - (seen_p - expected)
     features = np.flatnonzero((seen_p > expected) & (ratio > evidence))
-    place = np.full(1 << BITS, -1)
+    place = np.full(1 << BITS, -1, np.int32)
     place[features] = np.arange(len(features))
     column = place[feature]
     row, column = row[column >= 0], column[column >= 0]
@@ -89,7 +91,7 @@ def fit(
     w, b = np.zeros(len(features)), float(np.log(prior / (1 - prior)))
     mean, square = np.zeros(len(features) + 1), np.zeros(len(features) + 1)
     for step in range(1, steps + 1):
-        margin = b + np.bincount(row, w[column], len(texts))
+        margin = b + np.bincount(row, w[column], len(packed))
         chance = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
         as_negative = np.logaddexp(0, margin)  # loss if the document is not toxic
         negative_risk = as_negative[u].sum() / n_u - prior * as_negative[p].sum() / n_p
@@ -135,11 +137,13 @@ def train(
     model = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(classifiers)).cast("int")
     every = F.sequence(F.lit(0), F.lit(classifiers - 1))
     models = F.when(F.col("positive") & F.lit(n_positive <= positives), every).otherwise(F.array(model))
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("model", F.explode(models))
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    rows = texts.mapInPandas(observed, "doc_id long, positive boolean, features binary, mark long").withColumn("model", F.explode(models))
 
     def fitted(group: pd.DataFrame) -> pd.DataFrame:
-        group = without_copies(group.sort_values("doc_id"))
-        features, weights, bias = fit(group["text"].tolist(), group["positive"].to_numpy(bool), prior)
+        # one text of each set of close copies, so that they count as one observation
+        group = group.sort_values("doc_id").drop_duplicates(["mark", "positive"])
+        features, weights, bias = fit(group["features"].tolist(), group["positive"].to_numpy(bool), prior)
         return pd.DataFrame({"feature": np.append(features, -1), "weight": np.append(weights, bias)})
 
     learnt = saved(rows.groupBy("model").applyInPandas(fitted, "feature long, weight double"), "toxicity-weights")
@@ -154,14 +158,14 @@ def score(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
     """doc_id and score (0 to 1) of every row; a text without words gets the bias alone."""
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, list[int]] = {}  # of each word, the features that have a weight
+        known: dict[str, tuple[int, ...]] = {}  # of each word, the features that have a weight
         for batch in batches:
             margins = []
             for text in batch["text"]:
                 speaking: set[int] = set()
                 for word in set(LETTERS.findall((text or "").lower())):
                     if (found := known.get(word)) is None:
-                        found = known[word] = [f for f in word_features(word) if weights[f]]
+                        found = known[word] = tuple(f for f in word_features(word) if weights[f])
                     if found:
                         speaking.update(found)
                 margins.append(bias + sum(float(weights[f]) for f in speaking))
