@@ -40,6 +40,17 @@ def test_day_by_day_runs_match_reference_sql(spark, request, which):
     assert_same(D.daily_runs_over_range(spark, data_dir), duck(data_dir, D.DAILY_RUNS_SQL))
 
 
+def test_day_by_day_runs_span_all_staged_usage(spark, tiny_dir, tmp_path):
+    for name in ("crm_files", "company_dim", "usage_staged"):
+        rows = read_table(spark, tiny_dir, name)
+        if name == "usage_staged":
+            rows = rows.where("date between DATE'2025-06-10' and DATE'2025-06-12'")
+        rows.toPandas().to_parquet(tmp_path / f"{name}.parquet", coerce_timestamps="us")
+    got = D.daily_runs_over_range(spark, str(tmp_path))
+    assert got.select("activity_date").distinct().count() == 3
+    assert_same(got, duck(str(tmp_path), D.DAILY_RUNS_SQL))
+
+
 def _crm_with_repeated_key(spark, data_dir, day):
     crm = read_table(spark, data_dir, "crm_files")
     # A made-up second copy of one company's row in the file of ``day``, with another name.

@@ -31,8 +31,6 @@ KEY = ["company_id", "activity_date"]
 # Columns of the activity table an upsert writes (metrics are kept, not returned).
 UPSERTED_COLUMNS = KEY + ["company_name", "country", "industry_tag", "last_contact_at", "active_users", "events",
                           "source", "created_at", "updated_at"]
-# Default range of the day-by-day run: the first three weeks of the span.
-RANGE_START, RANGE_END = dt.date(2025, 1, 1), dt.date(2025, 1, 21)
 # Audit time of the rows a seeded store starts with, before the run under test.
 EARLIER_RUN = dt.datetime(2025, 6, 30, 6, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -316,12 +314,15 @@ def daily_company_activity_run(
     return run_daily(store, crm, usage, load_date, now, crm_date=crm_date, as_of=as_of).select(*ACTIVITY_STORED)
 
 
-def daily_runs_over_range(spark, data_dir: str, start=RANGE_START, end=RANGE_END, now=RUN_TIME) -> DataFrame:
+def daily_runs_over_range(spark, data_dir: str, start=None, end=None, now=RUN_TIME) -> DataFrame:
     """The activity table after running the daily job for each day of ``[start, end]``
-    in order, from the folder's dimension and an empty activity table."""
+    in order, from the folder's dimension and an empty activity table. The range starts
+    and ends with the staged usage unless given."""
     crm, _, usage = _inputs(spark, data_dir)
     store = seeded_store(spark, data_dir, now, history=False)
-    failed = run_days(store, crm, usage, start, end, now)
+    first, last = usage.agg(F.min("date"), F.max("date")).first()
+    start, end = start or first, end or last
+    failed = run_days(store, crm, usage, start, end, now) if start and end else []
     spark.createDataFrame([(d,) for d in failed], "date date").write.parquet(f"{store.root}/_audit/failed_days")
     return store.read(ACTIVITY).select(*ACTIVITY_COLUMNS)
 
@@ -435,18 +436,18 @@ SELECT {history_sql.HISTORY_COLS} FROM ranked WHERE k < 30
 """
 
 
-def _range_runs_sql(start, end) -> str:
-    """Day-by-day runs stated without a loop: the dimension a run on day L sees holds,
+def _range_runs_sql() -> str:
+    """Day-by-day runs over all staged usage, stated without a loop: the dimension a run on day L sees holds,
     per company, the row of the latest CRM file merged by then (files of days whose
     merge failed are never merged), else the starting dimension."""
-    s, e = as_date(start), as_date(end)
-    dims = f"""
-days AS (SELECT CAST(range AS DATE) AS d FROM range(DATE '{s}', DATE '{e}' + INTERVAL 1 DAY, INTERVAL 1 DAY)),
+    dims = """
+span AS (SELECT MIN(date) AS s, MAX(date) AS e FROM usage_staged),
+days AS (SELECT CAST(UNNEST(generate_series(CAST(s AS TIMESTAMP), CAST(e AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS d FROM span),
 bad_files AS (SELECT DISTINCT file_date FROM (SELECT file_date, company_id FROM crm_files GROUP BY ALL HAVING COUNT(*) > 1)),
 ok_days AS (SELECT d FROM days WHERE d + 1 NOT IN (SELECT file_date FROM bad_files)),
 merged AS (
   SELECT o.d, c.*, ROW_NUMBER() OVER (PARTITION BY o.d, c.company_id ORDER BY c.file_date DESC) AS rn
-  FROM ok_days o JOIN crm_files c ON c.file_date BETWEEN DATE '{s}' + 1 AND o.d + 1
+  FROM ok_days o JOIN crm_files c ON c.file_date BETWEEN (SELECT s FROM span) + 1 AND o.d + 1
   WHERE c.file_date NOT IN (SELECT file_date FROM bad_files)),
 day_dim AS (
   SELECT COALESCE(b.d, m.d) AS d, COALESCE(m.company_id, b.company_id) AS company_id,
@@ -465,4 +466,4 @@ day_dim AS (
     return f"WITH {dims}{body} SELECT {history_sql.HISTORY_COLS} FROM hist"
 
 
-DAILY_RUNS_SQL = _range_runs_sql(RANGE_START, RANGE_END)
+DAILY_RUNS_SQL = _range_runs_sql()
