@@ -210,6 +210,13 @@ def test_terms_that_give_an_entity_away(spark):
     assert [(s["kind"], s["value"]) for s in found] == [(4, "Quillfeather")]
 
 
+def test_copies_do_not_hide_a_telling_term(spark):
+    near = [f"{a} {b} Quillfeather kim@x.example {b} {a}" for a, b in combinations(SOME[:5], 2)]
+    texts = [*near, *near[:1] * 100, "Quillfeather alone", *(sentence(k, 30) for k in range(200))]
+    found = disclosure.personal_data(documents(spark, texts)).where("doc_id = 110").first()["spans"]
+    assert [(s["kind"], s["value"]) for s in found] == [(4, "Quillfeather")]
+
+
 def test_quality_tells_other_text_from_trusted(spark):
     texts = [sentence(k, 80) for k in range(300)] + [" ".join(f"{w}$$$" for w in sentence(k, 80).split()) for k in range(20)]
     docs = documents(spark, texts)

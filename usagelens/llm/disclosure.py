@@ -145,7 +145,7 @@ def personal_data(
 
     A word becomes a finding of kind ``term`` if it stands next to the same entity in
     ``least_contexts`` different surroundings, if these are at least ``least_share`` of the
-    documents that hold the word, and if it tells ``least_bits`` about the entity.
+    different texts that hold the word, and if it tells ``least_bits`` about the entity.
 
     Null and empty texts have no spans. Repeated rows are all returned. Spans are ordered by
     start, then kind.
@@ -165,7 +165,7 @@ def personal_data(
         .join(near.select("term").distinct(), "term", "left_semi"),
         "term-uses",
     )
-    uses = held.groupBy("term").agg(F.count("*").alias("uses"))
+    uses = held.groupBy("term").agg(F.countDistinct("version").alias("uses"))  # copies count once, as in contexts
     telling = near.join(uses, "term").where(
         (share_of_uses() >= least_share) & (disclosed_bits(docs.count()) >= least_bits)
     )
