@@ -217,6 +217,14 @@ def test_copies_do_not_hide_a_telling_term(spark):
     assert [(s["kind"], s["value"]) for s in found] == [(4, "Quillfeather")]
 
 
+def test_telling_terms_beside_punctuation_and_further_away(spark):
+    near = [f"(Quillfeather), {a} {b} {a} {b} {a} wrote from kim@x.example, +1 555 010 2345. {b}" for a, b in combinations(SOME[:5], 2)]
+    texts = [*near, "By \"Quillfeather's\" friend", *(sentence(k, 30) for k in range(300))]
+    rows = {r["doc_id"]: r["spans"] for r in disclosure.personal_data(documents(spark, texts)).collect()}
+    assert [(s["kind"], s["start"], s["value"]) for s in rows[10]] == [(4, 4, "Quillfeather")]
+    assert not {s["value"] for s in rows[0] if s["kind"] == 4} & {"kim", "example", *SOME}
+
+
 def test_quality_tells_other_text_from_trusted(spark):
     texts = [sentence(k, 80) for k in range(300)] + [" ".join(f"{w}$$$" for w in sentence(k, 80).split()) for k in range(20)]
     docs = documents(spark, texts)

@@ -1,7 +1,7 @@
 """Find personal data, and the terms that give it away.
 
-Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. Around each
-of these entities the words that stand next to it are counted over the corpus. A word that
+Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. The words that
+share a sentence with each of these entities are counted over the corpus. A word that
 hardly ever occurs without one entity discloses it even where the entity itself was
 removed. How much it tells is measured in bits: the pointwise mutual information of word and
 entity, lowered for words with little evidence. Words above the threshold become findings
@@ -23,6 +23,11 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9]++(?:[\x20-][0-9]++)*+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
+LETTER = r"[\p{L}\p{M}]"
+#: Sentences end at a mark before white space or at a blank line, never inside a phone number.
+SENTENCE_END = (
+    rf"(?<=[.!?\u2026])[{SPACE}]++(?![().0-9-])|(?<=[\u3002\uFF01\uFF1F])|\r?\n[\x20\t]*+\r?\n[{SPACE}]*+"
+)
 KINDS = ("email", "ip", "card", "phone", "term")
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
@@ -89,91 +94,96 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def _near(text: Column, span: Column, reach: int) -> Column:
-    """The words next to a span, up to ``reach`` on either side, within 200 characters."""
-    first = F.greatest(F.lit(1), span["start"] - 199)
-    sides = (
-        F.reverse(_words(F.substring(text, first, span["start"] + 1 - first))),
-        _words(F.substring(text, span["end"] + 1, F.lit(200))),
+def _terms(text: Column) -> Column:
+    """The words of a text, cut where letters end; joined words count whole and in parts."""
+    joined = rf"(?<!{LETTER}){LETTER}++(?:['\u2019-]{LETTER}++)++"
+    return F.array_distinct(
+        F.concat(*(F.regexp_extract_all(text, F.lit(p), F.lit(0)) for p in (f"{LETTER}{{3,}}+", joined)))
     )
-    return F.concat(*(F.slice(side, 1, reach) for side in sides))
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(rf"[^{SPACE}]+"), F.lit(0))
+def sentences(texts: DataFrame) -> DataFrame:
+    """doc_id, version, place, entities and terms of each sentence of (doc_id, version, text).
+
+    ``place`` is the same for equal sentences. Terms are the words outside the entities.
+    """
+    cut = texts.select(
+        "doc_id", "version", F.explode_outer(F.array_distinct(F.split("text", SENTENCE_END))).alias("sentence")
+    )
+    found = cut.withColumn("entities", F.array_distinct(F.transform(base_spans(F.col("sentence")), lambda s: s["value"])))
+    outside = F.aggregate("entities", F.col("sentence"), lambda rest, entity: F.replace(rest, entity, F.lit(" ")))
+    return found.select("doc_id", "version", F.xxhash64("sentence").alias("place"), "entities", _terms(outside).alias("terms"))
 
 
 def entity_terms(found: DataFrame, least_contexts: int = 3, least_share: float = 0.5) -> DataFrame:
-    """entity, term, contexts, beside and places: words that could disclose an entity.
+    """entity, term, contexts and places: words that could disclose an entity.
 
-    ``found`` has one row per entity mention, with its surrounding words ``near``. Equal
-    surroundings count once, so that copies of a passage are one observation. ``beside``
-    counts a word's surroundings next to any entity; common words stand next to many, and
-    those that miss ``least_share`` already here need not be looked up in the corpus.
+    ``found`` has the sentences (place, entities, terms) that hold an entity. Equal sentences
+    count once, so that copies of a passage are one observation. Common words stand beside
+    many entities, and those that miss ``least_share`` already here need not be looked up in
+    the corpus.
     """
-    mentions = found.select("entity", "near").distinct()
+    different = found.dropDuplicates(["place"])
+    mentions = different.select("place", "terms", F.explode("entities").alias("entity"))
     places = mentions.groupBy("entity").agg(F.count("*").alias("places")).where(F.col("places") >= least_contexts)
-    words = mentions.select("entity", F.explode(F.array_distinct("near")).alias("term"))
     pairs = (
-        words.where(F.rlike("term", F.lit(r"^\p{L}[\p{L}'-]{2,}$")))
-        .groupBy("entity", "term").agg(F.count("*").alias("contexts"))
-    )
-    beside = pairs.groupBy("term").agg(F.sum("contexts").alias("beside"))
-    return (
-        pairs.where(F.col("contexts") >= least_contexts).join(places, "entity").join(beside, "term")
-        .where((F.col("contexts") - 1) / F.col("beside") >= least_share)
+        mentions.join(places, "entity").select("entity", "places", F.explode("terms").alias("term"))
+        .groupBy("entity", "places", "term").agg(F.count("*").alias("contexts"))
+        .where(F.col("contexts") >= least_contexts)
     )
+    beside = different.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("uses"))
+    return pairs.join(beside, "term").where(share_of_uses() >= least_share).drop("uses")
 
 
 def share_of_uses() -> Column:
-    """Which part of a term's uses stand next to the entity, less one for chance."""
-    return (F.col("contexts") - 1) / F.greatest("uses", "beside")
+    """Which part of the sentences with a term hold the entity, less one for chance."""
+    return (F.col("contexts") - 1) / F.col("uses")
 
 
 def disclosed_bits(total: int) -> Column:
     """Pointwise mutual information of a term and an entity, in bits.
 
-    The entity has ``places`` among ``total`` documents.
+    The entity is in ``places`` of ``total`` different sentences.
     """
     return F.log2(share_of_uses() * F.greatest(F.lit(total), F.col("places")) / F.col("places"))
 
 
 def personal_data(
-    docs: DataFrame, reach: int = 3, least_contexts: int = 3, least_share: float = 0.5, least_bits: float = 4.0
+    docs: DataFrame, least_contexts: int = 3, least_share: float = 0.5, least_bits: float = 4.0
 ) -> DataFrame:
     """doc_id and spans (start, kind, end, value) of each row (doc_id, text).
 
-    A word becomes a finding of kind ``term`` if it stands next to the same entity in
-    ``least_contexts`` different surroundings, if these are at least ``least_share`` of the
-    different texts that hold the word, and if it tells ``least_bits`` about the entity.
+    A word becomes a finding of kind ``term`` if it shares ``least_contexts`` different
+    sentences with the same entity, if these are at least ``least_share`` of the different
+    sentences that hold the word, and if it tells ``least_bits`` about the entity. Words
+    inside another finding are part of that one.
 
     Null and empty texts have no spans. Repeated rows are all returned. Spans are ordered by
     start, then kind.
     """
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("version"))
-    based = saved(
-        texts.withColumn("spans", base_spans(F.col("text"))).select(
-            "doc_id", "version", "spans",
-            F.transform("spans", lambda s: F.struct(s["value"].alias("entity"), _near(F.col("text"), s, reach).alias("near"))).alias("mentions"),
-        ),
-        "personal-data",
-    )
-    near = saved(entity_terms(based.select(F.inline("mentions")), least_contexts, least_share), "entity-terms")
+    based = saved(texts.select("doc_id", "version", base_spans(F.col("text")).alias("spans")), "personal-data")
+    cut = sentences(texts)
+    beside = saved(cut.where(F.size("entities") > 0).select("place", "entities", "terms"), "entity-sentences")
+    near = saved(entity_terms(beside, least_contexts, least_share), "entity-terms")
     held = saved(
-        texts.select("doc_id", "version", F.explode(F.array_distinct(F.split("text", f"[{SPACE}]+"))).alias("term"))
+        cut.select("doc_id", "version", "place", F.explode_outer("terms").alias("term"))
         .join(near.select("term").distinct(), "term", "left_semi"),
         "term-uses",
     )
-    uses = held.groupBy("term").agg(F.countDistinct("version").alias("uses"))  # copies count once, as in contexts
+    uses = held.select("term", "place").distinct().groupBy("term").agg(F.count("*").alias("uses"))
+    total = cut.agg(F.approx_count_distinct("place")).first()[0]
     telling = near.join(uses, "term").where(
-        (share_of_uses() >= least_share) & (disclosed_bits(docs.count()) >= least_bits)
+        (share_of_uses() >= least_share) & (disclosed_bits(total) >= least_bits)
     )
     # saved, so that Spark knows their size before it decides whether to shuffle the texts
     patterns = saved(
         held.join(telling.select("term").distinct(), "term", "left_semi").groupBy("doc_id", "version").agg(
             F.concat(
-                F.lit(f"(?<![^{SPACE}])(?:"), F.array_join(F.collect_set("term"), "|"), F.lit(f")(?![^{SPACE}])")
+                F.lit(f"(?<!{LETTER})(?:"),
+                F.array_join(F.sort_array(F.collect_set("term"), asc=False), "|"),  # longer ones first
+                F.lit(f")(?!{LETTER})"),
             ).alias("pattern")
         ),
         "term-patterns",
@@ -185,8 +195,12 @@ def personal_data(
         .dropDuplicates(["doc_id", "version"])
     )
     none = F.array().cast(f"array<{SPAN}>")
+    own = F.filter(
+        F.coalesce("terms", none),
+        lambda t: ~F.exists("spans", lambda s: (t["start"] < s["end"]) & (s["start"] < t["end"])),
+    )
     return based.alias("a").join(terms.alias("b"), same, "left").select(
-        "a.doc_id", F.array_sort(F.concat("spans", F.coalesce("terms", none))).alias("spans")
+        "a.doc_id", F.array_sort(F.concat("spans", own)).alias("spans")
     )
 
 
