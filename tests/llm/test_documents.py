@@ -203,6 +203,16 @@ def test_personal_data_matches_regular_expressions(spark):
     assert [s["value"] for s in rows[0] if s["kind"] >= 2] == ["4539 1488 0343 6467", "+1 (555) 010-2345"]
 
 
+def test_encrypted_private_keys_are_found_whole():
+    # made-up keys: the bodies are no real key material
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    key = f"{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\nMadeUp+Body/\n{end}"
+    text = f"{begin} cut off - {key} and {key}"
+    keys = [text[start:stop] for kind, start, stop in secret_scan.scanner()(text) if kind == "private_key"]
+    assert keys == [begin, key, key]
+    assert len(secret_scan.scanner()(f"{begin} -----x" * 20_000)) == 20_000
+
+
 def test_terms_that_give_an_entity_away(spark):
     near = [f"{a} {b} Quillfeather kim@x.example {b} {a}" for a, b in combinations(SOME[:5], 2)]
     texts = [*near, "Quillfeather alone", *(sentence(k, 30) for k in range(200))]

@@ -39,7 +39,12 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]+", least=16),
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{32,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*-----END [A-Z ]*PRIVATE KEY-----)?"),
+    # up to the END line whatever lies between, as encrypted keys have headers, but not past another BEGIN line
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+        r"(?:[^-]*+(?:-(?!----(?:BEGIN |END [A-Z ]*PRIVATE KEY-----))[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----)?",
+    ),
     Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     Rule("code_host", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
