@@ -124,3 +124,33 @@ def test_rollback_deletes_files(spark, tiny_dir):
 def test_history_build_is_unchanged_by_the_store(spark, tiny_dir):
     store = D.seeded_store(spark, tiny_dir, D.EARLIER_RUN)
     assert_same(store.read(D.ACTIVITY).select(*ACTIVITY_COLUMNS), H.build_company_activity_history(spark, tiny_dir).toPandas())
+
+
+def _tasks_of(spark, name, job) -> int:
+    """How many Spark tasks ``job`` starts."""
+    spark.sparkContext.setJobGroup(name, name)
+    job()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for j in tracker.getJobIdsForGroup(name) for s in tracker.getJobInfo(j).stageIds}
+    spark.sparkContext.setJobGroup("rest", "rest")
+    return sum(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
+def test_a_run_costs_the_same_after_a_longer_history(spark, tiny_dir):
+    crm = read_table(spark, tiny_dir, "crm_files")
+    usage = read_table(spark, tiny_dir, "usage_staged")
+    tasks = []
+    for day in (dt.date(2025, 2, 10), dt.date(2025, 6, 20)):
+        store = D.seeded_store(spark, tiny_dir, D.EARLIER_RUN, history_before=day)
+        D.run_daily(store, crm, usage, day, D.RUN_TIME)  # makes the extract of recent rows
+        day += dt.timedelta(days=1)
+        tasks.append(_tasks_of(spark, f"run of {day}", lambda: D.run_daily(store, crm, usage, day, D.RUN_TIME, merge_crm=False)))
+    assert 0 < tasks[1] <= tasks[0]
+
+
+def test_a_new_session_finds_the_partitions(spark, tiny_dir):
+    store = D.seeded_store(spark, tiny_dir, D.EARLIER_RUN)
+    again = D.TableStore(spark, store.root, f"{store.database}_again")
+    again.create_tables()
+    assert again.partition_dates(D.ACTIVITY) == store.partition_dates(D.ACTIVITY) != []
+    assert again.read(D.ACTIVITY).count() == store.read(D.ACTIVITY).count()

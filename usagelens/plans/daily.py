@@ -38,44 +38,51 @@ EARLIER_RUN = dt.datetime(2025, 6, 30, 6, 0, 0, tzinfo=dt.timezone.utc)
 # -- dimension ------------------------------------------------------------------------
 
 
-def _latest_snapshot(store: TableStore):
-    row = store.read(DIM).agg(F.max("snapshot").alias("s")).collect()[0]
-    return row["s"]
+def _latest_snapshot(store: TableStore) -> int | None:
+    return max(map(int, store.partition_values(DIM)), default=None)
+
+
+def _snapshot(store: TableStore, snapshot: int | None) -> DataFrame:
+    rows = store.read(DIM).where(F.col("snapshot") == F.lit(snapshot).cast("bigint"))
+    return rows.select(*[f.name for f in COMPANY_DIM.fields])
 
 
 def current_dimension(store: TableStore) -> DataFrame:
     """The current dimension: its latest snapshot (one partition is read)."""
-    snap = _latest_snapshot(store)
-    dim = store.read(DIM)
-    if snap is None:
-        return dim.select(*[f.name for f in COMPANY_DIM.fields]).limit(0)
-    return dim.where(F.col("snapshot") == F.lit(snap)).select(*[f.name for f in COMPANY_DIM.fields])
+    return _snapshot(store, _latest_snapshot(store))
 
 
-def write_dimension(store: TableStore, dim: DataFrame) -> None:
+def write_dimension(store: TableStore, dim: DataFrame) -> DataFrame:
     """Write a dimension as the new current snapshot (a partition no reader of the
-    current one touches, so no checkpoint is needed)."""
+    current one touches, so no checkpoint is needed) and return it as stored."""
     snap = _latest_snapshot(store) or 0
-    store.overwrite_partitions(DIM, dim.withColumn("snapshot", F.lit(snap + 1).cast("bigint")), reads_target=False)
+    store.replace_partition(DIM, snap + 1, dim)
     if snap > 1:  # the one before stays, for readers that still use it
         store.drop_partitions(DIM, [snap - 1])
+    return _snapshot(store, snap + 1)
+
+
+def crm_repeats(crm: DataFrame, start, end) -> dict[dt.date, int]:
+    """For each date of the range with a CRM file, how often its most repeated company occurs."""
+    per_company = act.in_window(crm, "file_date", start, end).groupBy("file_date", "company_id").count()
+    return {d: n for d, n in per_company.groupBy("file_date").agg(F.max("count")).collect()}
 
 
-def merge_crm_file(store: TableStore, crm: DataFrame, crm_date, now) -> DataFrame:
+def merge_crm_file(store: TableStore, crm: DataFrame, crm_date, now, repeats: dict[dt.date, int] | None = None) -> DataFrame:
     """Merge the CRM file of ``crm_date`` into the dimension (SCD type 1).
 
     A file that repeats a company id fails the merge before anything is written; a
-    date without a file leaves the dimension as it is. Returns the dimension after.
+    date without a file leaves the dimension as it is. ``repeats`` is what
+    :func:`crm_repeats` found, where a caller has it. Returns the dimension after.
     """
-    source = crm.where(F.col("file_date") == F.lit(as_date(crm_date)))
-    shape = source.groupBy("company_id").count().agg(F.count(F.lit(1)).alias("keys"), F.max("count").alias("most"))
-    keys, most = shape.collect()[0]
-    if not keys:
-        return current_dimension(store)
+    day = as_date(crm_date)
+    most = (crm_repeats(crm, day, day) if repeats is None else repeats).get(day, 0)
     if most > 1:
-        raise DuplicateSourceKeyError(f"CRM file of {as_date(crm_date)} repeats a company id")
-    write_dimension(store, upsert_companies(current_dimension(store), source, now))
-    return current_dimension(store)
+        raise DuplicateSourceKeyError(f"CRM file of {day} repeats a company id")
+    if not most:
+        return current_dimension(store)
+    source = crm.where(F.col("file_date") == F.lit(day))
+    return write_dimension(store, upsert_companies(current_dimension(store), source, now))
 
 
 # -- activity day ---------------------------------------------------------------------
@@ -91,13 +98,8 @@ def day_metrics(store: TableStore, day_rows: DataFrame, d, as_of: Column | None,
     Of earlier rows, only the latest ones are read, with the key and the two measures.
     """
     day = as_date(d)
-    earlier = earlier_rows(store, day)
-    filler = [F.lit(None).cast(f.dataType).alias(f.name) for f in store.read(ACTIVITY).schema.fields
-              if f.name not in ("company_id", "activity_date", "active_users", "events")]
-    history = earlier.select(*KEY, "active_users", "events", *filler).unionByName(
-        day_rows.select(*KEY, "active_users", "events", *[c for c in day_rows.columns if c not in KEY + ["active_users", "events"]])
-    )
-    fresh = act.metrics_for_day(history.drop(*act.METRIC_COLUMNS), day, as_of)
+    history = earlier_rows(store, day).unionByName(day_rows.drop(*act.METRIC_COLUMNS), allowMissingColumns=True)
+    fresh = act.with_metrics(history, as_of).where(F.col("activity_date") == F.lit(day))
     return fresh.withColumn("updated_at", F.lit(now).cast("timestamp")).select(*ACTIVITY_STORED)
 
 
@@ -120,7 +122,7 @@ def refresh_day(store: TableStore, d, now, as_of=None) -> DataFrame:
 
 
 def run_daily(store: TableStore, crm: DataFrame, usage: DataFrame, load_date, now, crm_date=None, as_of=None,
-              merge_crm: bool = True) -> DataFrame:
+              merge_crm: bool = True, repeats: dict[dt.date, int] | None = None) -> DataFrame:
     """The daily job for ``load_date``.
 
     1. merge the CRM file of ``crm_date`` (default the next day) into the dimension,
@@ -131,14 +133,16 @@ def run_daily(store: TableStore, crm: DataFrame, usage: DataFrame, load_date, no
     Returns the day's stored rows.
     """
     d = as_date(load_date)
-    dim = merge_crm_file(store, crm, crm_date or d + dt.timedelta(days=1), now) if merge_crm else current_dimension(store)
+    crm_day = crm_date or d + dt.timedelta(days=1)
+    dim = merge_crm_file(store, crm, crm_day, now, repeats) if merge_crm else current_dimension(store)
     rows = act.activity_rows_for(usage, dim, d, d)
-    # The day's upserted rows are used three times below; checkpointing them once also
-    # means the metric step reads only earlier partitions, never the one it replaces.
-    merged = upsert_activity(_day(store, d), rows, now).checkpoint(eager=True)
+    if d in store.partition_dates(ACTIVITY):  # checkpointed, so the write below never reads what it replaces
+        rows = upsert_activity(_day(store, d), rows, now).checkpoint(eager=True)
+    else:
+        rows = rows.withColumn("created_at", F.lit(now).cast("timestamp"))
     ref = F.lit(as_date(as_of)) if as_of is not None else None
     forget_recent(store, d)
-    store.overwrite_partitions(ACTIVITY, day_metrics(store, merged, d, ref, now), reads_target=False)
+    store.replace_partition(ACTIVITY, d, day_metrics(store, rows, d, ref, now))
     return _day(store, d)
 
 
@@ -148,9 +152,10 @@ def run_days(store: TableStore, crm: DataFrame, usage: DataFrame, start, end, no
     and is skipped whole; later days go on. Returns the failed days."""
     failed = []
     d, last = as_date(start), as_date(end)
+    repeats = crm_repeats(crm, d, last + dt.timedelta(days=1))
     while d <= last:
         try:
-            run_daily(store, crm, usage, d, now)
+            run_daily(store, crm, usage, d, now, repeats=repeats)
         except DuplicateSourceKeyError:
             failed.append(d)
         d += dt.timedelta(days=1)

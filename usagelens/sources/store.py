@@ -20,6 +20,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -82,7 +83,7 @@ class TableStore:
         tag = uuid.uuid4().hex[:12]
         safe = re.sub(r"[^0-9A-Za-z_]", "_", name)
         store = cls(spark, f"{checkpoint_root(spark)}/usagelens-{safe}-{tag}", f"usagelens_{safe}_{tag}")
-        store.create_tables()
+        store.create_tables(known_empty=True)
         return store
 
     # -- layout ----------------------------------------------------------------------
@@ -93,44 +94,55 @@ class TableStore:
     def qualified(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
-    def create_tables(self, reset: bool = False) -> DataFrame:
+    def create_tables(self, reset: bool = False, known_empty: bool = False) -> DataFrame:
         """Create every table if missing; with ``reset``, empty the core four.
 
+        A catalog that lives in memory only has forgotten the tables of earlier sessions. Their
+        partitions are listed once here, unless the root is ``known_empty``.
         Returns one row per table with its partition column and location.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
         for name, spec in TABLES.items():
+            missing = not self.spark.catalog.tableExists(self.qualified(name))
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({cols}) USING parquet "
                 f"PARTITIONED BY (`{spec.partition}`) LOCATION '{self.path(name)}'"
             )
+            if missing and not known_empty:
+                self._recover(name)
             if reset and spec.core:
                 self.truncate(name)
         rows = [(n, s.partition, s.core, self.path(n)) for n, s in TABLES.items()]
         return self.spark.createDataFrame(rows, "table_name string, partition_column string, core boolean, location string")
 
+    def _recover(self, table: str) -> None:
+        """Tell the catalog which partitions the table's folder holds."""
+        try:
+            self.spark.catalog.recoverPartitions(self.qualified(table))
+        except Py4JJavaError as err:  # a table never written has no folder yet
+            if "FileNotFoundException" not in str(err.java_exception):
+                raise
+
     # -- reads -----------------------------------------------------------------------
 
     def read(self, table: str) -> DataFrame:
-        """The table read by path with its declared schema (empty before the first write)."""
-        spec = TABLES[table]
-        try:
-            return self.spark.read.schema(spec.schema).option("basePath", self.path(table)).parquet(self.path(table))
-        except Exception as err:  # a table never written has no folder yet
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            return self.spark.createDataFrame([], spec.schema)
+        """The table as the catalog knows it: only partitions that a query needs are listed."""
+        return self.spark.table(self.qualified(table))
 
-    def partition_dates(self, table: str) -> list[dt.date]:
-        """The partition values of a table partitioned by date, in order, from the catalog."""
+    def partition_values(self, table: str) -> list[str]:
+        """The partition values of a table as text, from the catalog."""
         rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
-        return sorted(dt.date.fromisoformat(r[0].split("=", 1)[1]) for r in rows)
+        return [r[0].split("=", 1)[1] for r in rows]
+
+    def partition_dates(self, table: str) -> list[dt.date]:
+        """The partition values of a table partitioned by date, in order."""
+        return sorted(map(dt.date.fromisoformat, self.partition_values(table)))
 
     # -- writes ----------------------------------------------------------------------
 
     def _refresh(self, table: str) -> None:
-        self.spark.catalog.refreshByPath(self.path(table))
+        self.spark.catalog.refreshTable(self.qualified(table))
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         """Write rows by partition and add the partitions written to the catalog.
@@ -164,6 +176,15 @@ class TableStore:
             frozen = frozen.checkpoint(eager=True)
         self._write(table, frozen, "overwrite")
 
+    def replace_partition(self, table: str, value: dt.date | int, rows: DataFrame) -> None:
+        """Make ``rows``, which must not read it, the content of one partition."""
+        spec = TABLES[table]
+        columns = [F.col(f.name).cast(f.dataType) for f in spec.schema.fields if f.name != spec.partition]
+        rows.select(*columns).write.mode("overwrite").parquet(f"{self.path(table)}/{spec.partition}={value}")
+        part = f"`{spec.partition}` = {_sql_literal(value)}"
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS PARTITION ({part})")
+        self._refresh(table)
+
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows to the table's partitions."""
         spec = TABLES[table]
@@ -179,7 +200,7 @@ class TableStore:
             part = f"`{spec.partition}` = {_sql_literal(v)}"
             self.spark.sql(f"INSERT OVERWRITE TABLE {self.qualified(table)} PARTITION ({part}) SELECT {data_cols} WHERE false")
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION ({part})")
-        self.spark.catalog.refreshByPath(self.path(table))
+        self._refresh(table)
 
     def truncate(self, table: str) -> None:
         """Remove every row of a table (Spark deletes its partitions' files)."""
