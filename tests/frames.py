@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ("crm_files", "company_dim", "api_pages", "landed_lines", "usage_staged", "usage_event_feed", "job_watermarks")
+TABLES = ("crm_files", "crm_csv_lines", "company_dim", "api_pages", "landed_lines", "usage_staged", "usage_event_feed", "job_watermarks")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

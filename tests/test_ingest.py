@@ -156,6 +156,7 @@ def test_crm_csv_round_trip(spark, odd_dir):
     (
         crm.write.mode("overwrite")
         .option("header", "true")
+        .option("escape", '"')
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

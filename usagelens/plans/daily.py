@@ -358,7 +358,9 @@ def purge_staging_day(spark, data_dir: str, d=REPORT_DATE, which: str = "both")
     store = TableStore.fresh(spark, "staging")
     store.overwrite_partitions(STAGED_USAGE, usage, reads_target=False)
     store.overwrite_partitions(
-        STAGED_CRM, crm.withColumn("ingested_at", F.lit(EARLIER_RUN).cast("timestamp")), reads_target=False
+        STAGED_CRM,
+        crm.withColumns({"ingested_at": F.lit(EARLIER_RUN).cast("timestamp"), "landed_file": F.col("src_file_name")}),
+        reads_target=False,
     )
     return purge_staging(store, d, which)
 

@@ -15,7 +15,7 @@ from usagelens.functions.expressions import as_date
 from usagelens.plans.defaults import RUN_TIME
 from usagelens.operators import quality
 from usagelens.operators.activity import in_window
-from usagelens.schemas import CRM_LENGTH_LIMITS, USAGE_STAGED
+from usagelens.schemas import CRM_LENGTH_LIMITS, CRM_STAGED, USAGE_STAGED
 from usagelens.session import ensure_utc, scratch_dir
 from usagelens.sources import api_pages, landed
 from usagelens.sources.store import TableStore
@@ -183,13 +183,12 @@ def load_crm_files_to_staging(
         )
     )
     tagged = crm.withColumns({"ingested_at": F.lit(now).cast("timestamp"), "_breach": breach})
-    tagged.where(F.size("_breach") > 0).write.mode("append").parquet(f"{store.root}/_quarantine/crm_rows")
+    refused = tagged.where(F.size("_breach") > 0)
+    # a rerun replaces what it quarantined before
+    refused.write.mode("overwrite").parquet(f"{store.root}/_quarantine/crm_rows/file_date={file_date or 'all'}")
     good = tagged.where(F.size("_breach") == 0).drop("_breach")
-    store.overwrite_partitions(STAGED_CRM, good, reads_target=False)
-    dates = good.select("file_date").distinct()
-    return store.read(STAGED_CRM).join(dates, "file_date", "left_semi").select(
-        "company_id", "name", "country", "industry_tag", "last_contact_at", "file_date", "src_file_name", "ingested_at"
-    )
+    store.overwrite_partitions(STAGED_CRM, good.withColumn("landed_file", F.col("src_file_name")), reads_target=False)
+    return good.select(*[f.name for f in CRM_STAGED.fields])
 
 
 def validate_usage_quarantine(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DoubleType,
@@ -29,6 +30,20 @@ CRM_STAGED = StructType(
 # The CRM CSV as delivered: staging without the load time.
 CRM_CSV = StructType(CRM_STAGED.fields[:-1])
 
+# Staged CRM rows as stored: ``landed_file`` says which file's load wrote them.
+CRM_STORED = StructType(CRM_STAGED.fields + [StructField("landed_file", StringType())])
+
+# Lines of CRM files that were not staged, by the date in their file's name.
+CRM_REFUSED = StructType(
+    [
+        StructField("landed_file", StringType()),
+        StructField("line_no", LongType()),
+        StructField("line", StringType()),
+        StructField("reasons", ArrayType(StringType())),
+        StructField("delivered", StringType(), False),
+    ]
+)
+
 USAGE_STAGED = StructType(
     [
         StructField("company_id", StringType(), False),

@@ -38,7 +38,8 @@ class TableSpec:
 
 # Staging, dimension, activity, aggregate and bookmark tables with their partitioning.
 TABLES: dict[str, TableSpec] = {
-    "stg_crm_companies": TableSpec(schemas.CRM_STAGED, "file_date", True),
+    "stg_crm_companies": TableSpec(schemas.CRM_STORED, "file_date", True),
+    "crm_refused_lines": TableSpec(schemas.CRM_REFUSED, "delivered", False),
     "stg_product_usage": TableSpec(schemas.USAGE_STAGED, "date", True),
     "dim_companies": TableSpec(schemas.COMPANY_DIM_SNAPSHOTS, "snapshot", True),
     "company_activity_daily": TableSpec(schemas.ACTIVITY_TABLE, "activity_date", True),
@@ -176,6 +177,20 @@ class TableStore:
             frozen = frozen.checkpoint(eager=True)
         self._write(table, frozen, "overwrite")
 
+    def replace_files(self, table: str, rows: DataFrame, files: DataFrame) -> None:
+        """Replace the rows that earlier loads of ``files`` (landed_file) left by ``rows``.
+
+        Rows of other files stay, also in the partitions that are rewritten.
+        """
+        part, stored = TABLES[table].partition, self.read(table)
+        before = stored.join(files, "landed_file", "left_semi").select(part)
+        touched = [r[0] for r in before.union(rows.select(part)).distinct().collect()]
+        kept = stored.where(F.col(part).isin(touched)).join(files, "landed_file", "left_anti")
+        content = kept.unionByName(rows).checkpoint(eager=True)
+        left = {r[0] for r in content.select(part).distinct().collect()}
+        self.overwrite_partitions(table, content, reads_target=False)
+        self.drop_partitions(table, [v for v in touched if v not in left])
+
     def replace_partition(self, table: str, value: dt.date | int, rows: DataFrame) -> None:
         """Make ``rows``, which must not read it, the content of one partition."""
         spec = TABLES[table]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "crm_files",
+    "crm_csv_lines",
     "company_dim",
     "api_pages",
     "landed_lines",
