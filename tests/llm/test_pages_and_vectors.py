@@ -22,6 +22,31 @@ def test_markup():
     assert html_text.main_text("a < b & c " * 20_000, set()).count("<") == 20_000
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'>menu <article>whole text</article></div>",
+    "<article class='post no-comments'>whole text</article>",
+    "<main><div id='ad-free-edition'>whole text</div></main>",
+    "<div class=widget><p>top</p><main>whole text</main></div><div class=related><article>other story</article></div>",
+    "<main>whole text</main><ol class=comments><li><article class='comment-body'>me too</article></ol>",
+])
+def test_names_of_blocks_around_the_article(page):
+    assert html_text.main_text(page, set()) == "whole text"
+
+
+def test_copies_next_door_and_template_lines_in_the_article(spark):
+    """Made-up sites: near copies beside each other, and a share prompt inside every article."""
+    story = "".join(f"<p>paragraph {{0}} {k} of a long story</p>" for k in range(9))
+    page = "<div>All news of the day</div>" + story + "<p>{1}</p>"
+    rows = [(k, f"http://copies.example/{k // 2}/{k % 2}", page.format(k // 2, f"revision {k}")) for k in range(12)]
+    article = "<article><p>Share this</p><p>{0} quotes</p><p>a common saying</p></article>"
+    rows += [(20 + k, f"http://main.example/{k}", article.format(k).replace("common", "common" if k < 2 else f"new{k}")) for k in range(9)]
+    found = {r["page_id"]: r["text"] for r in html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for k in range(12):
+        own = " ".join(f"paragraph {k // 2} {n} of a long story" for n in range(9))
+        assert found[k] == f"{own} revision {k}"
+    assert found[20] == "0 quotes a common saying" and found[28] == "8 quotes a new8 saying"
+
+
 def test_longest_common_subsequence():
     def length(a, b):
         best = np.zeros((len(a) + 1, len(b) + 1), int)

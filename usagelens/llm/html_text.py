@@ -3,17 +3,19 @@
 Within each host, pages are ordered by URL path and each is paired with the neighbour that
 shares the longest beginning of the path. Both are cut into lines (blocks of text), the
 lines are aligned by their longest common subsequence, and shared lines are deleted: menus,
-notices and other template text repeat from page to page, an article does not. Markup is
-the second witness: blocks that it names as menus, adverts or comments go even if the
-neighbour lacks them, and lines inside an ``article`` or ``main`` element stay even if the
-neighbour quotes them.
+notices and other template text repeat from page to page, an article does not. A neighbour
+that shares nearly all of a page's text is a copy of it and says nothing about templates, so the
+next nearest page takes its place. Markup is the second witness: blocks that it names as menus,
+adverts or comments go even if the neighbour lacks them, and so does everything outside an
+``article`` or ``main`` element on pages that have one. Articles quote each other, so inside such
+an element a line is deleted only if every one of at least three neighbours shares it.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -46,6 +48,15 @@ BESIDE = frozenset(
     "pagination popup promo related replies respond search share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+#: Words that turn such a name around: a layout that has a sidebar, an edition free of ads.
+TURNED = frozenset("disabled free has have hide no non not off with without".split())
+
+#: Pages before and after a page in the order of paths that may serve as its neighbour.
+REACH = 3
+#: Share of a page's characters in shared lines from which the other page is a copy.
+COPY_SHARE = 0.9
+#: Neighbours that must share a line of the main element before it counts as template text.
+WITNESSES = 3
 
 
 class Line(NamedTuple):
@@ -57,19 +68,25 @@ class Line(NamedTuple):
 
 def _beside(name: str, attributes: str) -> bool:
     """Whether an element is named as something beside the article."""
-    words = (w for m in NAMED.findall(attributes) for w in re.split(r"[\s_-]+", "".join(m).lower()))
-    return name in ASIDE or (bool(attributes) and name not in ("html", "body") and not BESIDE.isdisjoint(words))
+    if name in ASIDE:
+        return True
+    if not attributes or name in ("html", "body"):
+        return False
+    names = (re.split("[_-]+", n) for m in NAMED.findall(attributes) for n in "".join(m).lower().split())
+    return any(not BESIDE.isdisjoint(words) and TURNED.isdisjoint(words) for words in names)
 
 
 def lines(page: str | None) -> list[Line]:
     """The blocks of text of a page that markup doesn't name as something else.
 
     Character references are decoded and white space becomes single spaces. A page header
-    is left out, the header of an article is not.
+    is left out, the header of an article is not. The page's first main element is never left
+    out because of the name of a block around it.
     """
     found: list[Line] = []
     parts: list[str] = []
     depth_main = skipped = at = 0
+    seen_main = False
     skip = ""
     page = page or ""
 
@@ -89,7 +106,8 @@ def lines(page: str | None) -> list[Line]:
         closes = bool(m["close"])
         # a paragraph ends where the next block starts, even if nothing closes it
         next_block = skip == "p" and not closes and name not in INLINE
-        if skip and not next_block:
+        first_main = name in MAIN and not closes and not seen_main and not _beside(name, m["attributes"])
+        if skip and not next_block and not (first_main and skip not in ASIDE):
             skipped += (name == skip) * (-1 if closes else 1)
             skip = skip if skipped else ""
             continue
@@ -104,15 +122,16 @@ def lines(page: str | None) -> list[Line]:
                 skip, skipped = name, 1
             else:
                 depth_main += name in MAIN
+                seen_main |= name in MAIN
     if not skip:
         parts.append(page[at:])
     end_block()
     return found
 
 
-def line_hashes(page: str | None) -> list[int]:
-    """One signed 64-bit hash for each line of a page."""
-    return [xxhash.xxh64_intdigest(line.text) - (1 << 63) for line in lines(page)]
+def line_hash(text: str) -> int:
+    """Signed 64-bit hash of a line."""
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
 def common_lines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -147,17 +166,19 @@ def common_lines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.array(sorted([*edges, *matched]), np.int64)
 
 
-def main_text(page: str | None, shared: set[int]) -> str:
-    """A page's text without the shared lines that stand outside its main element.
+def template_lines(own: np.ndarray, sizes: np.ndarray, other: np.ndarray) -> np.ndarray | None:
+    """Lines of a page that align with lines of another one; None if that is a copy of the page."""
+    at = common_lines(own, other)
+    return None if sizes[at].sum() >= COPY_SHARE * sizes.sum() else own[at]
 
-    If the page has a main element, only that is the text. If all its lines are shared, the
-    neighbour is a copy of the page and says nothing about templates.
-    """
+
+def main_text(page: str | None, shared: Collection[int], everywhere: Collection[int] = ()) -> str:
+    """The text of a page without template text: lines ``shared`` with its neighbour, or, on a
+    page with a main element, all outside of it and lines that are ``everywhere``."""
     kept = lines(page)
     if any(line.main for line in kept):
-        return " ".join(line.text for line in kept if line.main)
-    own = [line.text for line in kept if xxhash.xxh64_intdigest(line.text) - (1 << 63) not in shared]
-    return " ".join(own or [line.text for line in kept])
+        kept, shared = [line for line in kept if line.main], everywhere
+    return " ".join(line.text for line in kept if line_hash(line.text) not in shared)
 
 
 def _host(url: str) -> Column:
@@ -169,11 +190,11 @@ def _path(url: str) -> Column:
 
 
 def neighbours(pages: DataFrame) -> DataFrame:
-    """For each page_id, the page of the same host whose URL path is nearest in order.
+    """For each page_id, the up to six pages of the same host nearest in order of URL path.
 
     Pages are sorted over all partitions and numbered with the help of the partitions' row
-    counts, so a host may hold any share of them. Of the pages before and after, the one
-    that shares the longer beginning of the path is taken, on a tie the one with the smaller id.
+    counts, so a host may hold any share of them. ``nearness`` is greater the longer the
+    beginning of the path that both share, then the fewer pages lie between them.
     """
     keys = pages.select("page_id", _host("url").alias("host"), _path("url").alias("path"))
     spread = max(1, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -189,10 +210,11 @@ def neighbours(pages: DataFrame) -> DataFrame:
         before += [F.lit(number), F.lit(total)]
         total += n
     if not total:
-        return placed.select("page_id", F.col("page_id").alias("partner"))
+        return placed.select("page_id", F.col("page_id").alias("partner"), F.struct(F.lit(0), F.lit(0), "page_id").alias("nearness"))
     ordered = placed.select("page_id", "host", "path", (F.create_map(*before)[part] + row).alias("n"))
     both = ordered.alias("a").join(
-        ordered.withColumn("n", F.explode(F.array(F.col("n") - 1, F.col("n") + 1))).alias("b"),
+        ordered.withColumn("away", F.explode(F.array(*[F.lit(k) for k in range(-REACH, REACH + 1) if k])))
+        .withColumn("n", F.col("n") + F.col("away")).alias("b"),
         (F.col("a.n") == F.col("b.n")) & (F.col("a.host") == F.col("b.host")),
     )
     sizes = F.sequence(F.lit(1), F.least(F.length("a.path"), F.length("b.path")))
@@ -200,37 +222,46 @@ def neighbours(pages: DataFrame) -> DataFrame:
         F.least(F.length("a.path"), F.length("b.path")) > 0,
         F.size(F.filter(sizes, lambda k: F.substring("a.path", F.lit(1), k) == F.substring("b.path", F.lit(1), k))),
     ).otherwise(0)
-    return both.groupBy(F.col("a.page_id").alias("page_id")).agg(
-        F.max_by("b.page_id", F.struct(same, -F.col("b.page_id"))).alias("partner")
+    return both.select(
+        F.col("a.page_id").alias("page_id"),
+        F.col("b.page_id").alias("partner"),
+        F.struct(same.alias("path"), -F.abs("b.away").alias("away"), -F.col("b.page_id").alias("id")).alias("nearness"),
     )
 
 
 def shared_lines(pages: DataFrame) -> DataFrame:
-    """page_id and the hashes of its lines that align with lines of its nearest page."""
+    """page_id and hashes of its lines that align with lines of neighbours that are no copies of it:
+    ``shared`` with the nearest one, and ``everywhere`` if there are enough of them."""
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"page_id": batch["page_id"], "hashes": batch["html"].map(line_hashes)})
+            texts = [[line.text for line in lines(page)] for page in batch["html"]]
+            hashes, sizes = ([list(map(f, page)) for page in texts] for f in (line_hash, len))
+            yield pd.DataFrame({"page_id": batch["page_id"], "hashes": hashes, "sizes": sizes})
 
     def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            shared = [a[common_lines(a, b)] for a, b in zip(batch["own"], batch["other"], strict=True)]
-            yield pd.DataFrame({"page_id": batch["page_id"], "shared": shared})
+            shared = list(map(template_lines, batch["own"], batch["sizes"], batch["other"]))
+            yield pd.DataFrame({"page_id": batch["page_id"], "nearness": batch["nearness"], "shared": shared}).dropna(subset="shared")
 
     known = pages.where("page_id is not null")
-    hashes = saved(
-        known.select("page_id", "html").mapInPandas(hashed, "page_id long, hashes array<long>").dropDuplicates(["page_id"]),
-        "page-lines",
-    )
+    hashes = known.select("page_id", "html").mapInPandas(hashed, "page_id long, hashes array<long>, sizes array<int>")
+    hashes = saved(hashes.dropDuplicates(["page_id"]), "page-lines")
     pairs = (
         neighbours(known)
         .join(hashes.withColumnRenamed("hashes", "own"), "page_id")
         .join(hashes.select(F.col("page_id").alias("partner"), F.col("hashes").alias("other")), "partner")
-        .where(F.arrays_overlap("own", "other"))
+        .withColumn("nearness", F.to_json("nearness"))
+    )
+    found = pairs.select("page_id", "nearness", "own", "sizes", "other").mapInPandas(
+        aligned, "page_id long, nearness string, shared array<long>"
     )
+    nearness = F.from_json("nearness", "path int, away int, id long")
+    each = F.collect_list("shared")  # six at most
+    in_all = F.aggregate(F.slice("each", 2, REACH * 2), F.get("each", F.lit(0)), F.array_intersect)
+    by_page = found.groupBy("page_id").agg(F.max_by("shared", nearness).alias("shared"), each.alias("each"))
     return saved(
-        pairs.select("page_id", "own", "other").mapInPandas(aligned, "page_id long, shared array<long>"),
-        "shared-lines",
+        by_page.select("page_id", "shared", F.when(F.size("each") >= WITNESSES, in_all).alias("everywhere")), "shared-lines"
     )
 
 
@@ -243,8 +274,8 @@ def extract(pages: DataFrame) -> DataFrame:
 
     def extracted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            known = [set() if shared is None else set(shared) for shared in batch["shared"]]
-            texts = [main_text(page, shared) for page, shared in zip(batch["html"], known, strict=True)]
+            known = ([set() if v is None else set(v) for v in batch[c]] for c in ("shared", "everywhere"))
+            texts = list(map(main_text, batch["html"], *known))
             yield pd.DataFrame({
                 "page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": list(map(len, texts))
             })
