@@ -247,11 +247,13 @@ def shared_lines(pages: DataFrame) -> DataFrame:
     known = pages.where("page_id is not null")
     hashes = known.select("page_id", "html").mapInPandas(hashed, "page_id long, hashes array<long>, sizes array<int>")
     hashes = saved(hashes.dropDuplicates(["page_id"]), "page-lines")
+    # The neighbours' lines travel once for each pair, a page's own lines only once.
     pairs = (
         neighbours(known)
-        .join(hashes.withColumnRenamed("hashes", "own"), "page_id")
-        .join(hashes.select(F.col("page_id").alias("partner"), F.col("hashes").alias("other")), "partner")
         .withColumn("nearness", F.to_json("nearness"))
+        .join(hashes.select(F.col("page_id").alias("partner"), F.col("hashes").alias("other")), "partner")
+        .drop("partner")
+        .join(hashes.withColumnRenamed("hashes", "own"), "page_id")
     )
     found = pairs.select("page_id", "nearness", "own", "sizes", "other").mapInPandas(
         aligned, "page_id long, nearness string, shared array<long>"
@@ -260,9 +262,9 @@ def shared_lines(pages: DataFrame) -> DataFrame:
     each = F.collect_list("shared")  # six at most
     in_all = F.aggregate(F.slice("each", 2, REACH * 2), F.get("each", F.lit(0)), F.array_intersect)
     by_page = found.groupBy("page_id").agg(F.max_by("shared", nearness).alias("shared"), each.alias("each"))
-    return saved(
-        by_page.select("page_id", "shared", F.when(F.size("each") >= WITNESSES, in_all).alias("everywhere")), "shared-lines"
-    )
+    everywhere = F.when(F.size("each") >= WITNESSES, in_all).alias("everywhere")
+    # Lines that are everywhere are shared with the nearest neighbour too.
+    return saved(by_page.where(F.size("shared") > 0).select("page_id", "shared", everywhere), "shared-lines")
 
 
 def extract(pages: DataFrame) -> DataFrame:
