@@ -168,30 +168,25 @@ def run_days(store: TableStore, crm: DataFrame, usage: DataFrame, start, end, no
 def rewrite_rows(store: TableStore, table_rows: DataFrame, new_rows: DataFrame) -> None:
     """Replace rows by key inside the partitions they fall in, keeping the partitions'
     other rows."""
-    dates = new_rows.select("activity_date").distinct()
-    existing = table_rows.join(dates, "activity_date", "left_semi")
+    dates = [r[0] for r in new_rows.select("activity_date").distinct().collect()]
+    existing = table_rows.where(F.col("activity_date").isin(dates))
     kept = existing.join(new_rows.select(*KEY), KEY, "left_anti")
     store.overwrite_partitions(ACTIVITY, kept.unionByName(new_rows.select(*ACTIVITY_STORED)))
 
 
-def later_rows_refreshed(table: DataFrame, d, companies: DataFrame, now) -> DataFrame:
-    """Metrics of the up to 29 rows after ``d`` of the given companies, recomputed.
+def later_rows_refreshed(before: DataFrame, after: DataFrame, companies: DataFrame, now) -> DataFrame:
+    """Metrics of up to the next 29 rows ``after`` a day of the given companies, recomputed.
 
-    Only the latest 30 rows up to ``d`` and the next 29 rows of each company are read
-    (row-number filters Spark applies as group limits before the shuffle).
+    ``before`` holds each company's latest rows up to the day, 30 at least.
     """
-    day = F.lit(as_date(d))
-    mine = table.join(companies, "company_id", "left_semi")
-    before = mine.where(F.col("activity_date") <= day).withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("company_id").orderBy(F.col("activity_date").desc()))
-    ).where(F.col("_rn") <= act.ROWS_30)
-    after = mine.where(F.col("activity_date") > day).withColumn(
+    next_rows = after.join(companies, "company_id", "left_semi").withColumn(
         "_rn", F.row_number().over(Window.partitionBy("company_id").orderBy("activity_date"))
     ).where(F.col("_rn") < act.ROWS_30)
-    frame = before.unionByName(after).drop("_rn", *act.METRIC_COLUMNS)
+    earlier = before.join(companies, "company_id", "left_semi").withColumn("_rn", F.lit(None).cast("int"))
+    frame = next_rows.drop(*act.METRIC_COLUMNS).unionByName(earlier, allowMissingColumns=True)
     return (
         act.with_metrics(frame)
-        .where(F.col("activity_date") > day)
+        .where(F.col("_rn").isNotNull())
         .withColumn("updated_at", F.lit(now).cast("timestamp"))
         .select(*ACTIVITY_STORED)
     )
@@ -203,7 +198,10 @@ def refresh_later_metrics(store: TableStore, d, now, companies: DataFrame | None
     table = store.read(ACTIVITY)
     if companies is None:
         companies = table.where(F.col("activity_date") == F.lit(as_date(d))).select("company_id").distinct()
-    fresh = later_rows_refreshed(table, d, companies, now).checkpoint(eager=True)
+    day = as_date(d)
+    before = earlier_rows(store, day + dt.timedelta(days=1))
+    after = table.where(F.col("activity_date") > F.lit(day))
+    fresh = later_rows_refreshed(before, after, companies, now).checkpoint(eager=True)
     rewrite_rows(store, store.read(ACTIVITY), fresh)
     return store.read(ACTIVITY).join(fresh.select(*KEY), KEY, "left_semi")
 

@@ -59,7 +59,7 @@ USAGE_STAGED = StructType(
 # Staged usage as an incremental consumer keeps it: the rows of each micro-batch.
 USAGE_SEEN = StructType(USAGE_STAGED.fields + [StructField("batch_id", LongType(), False)])
 
-# State of the event-totals stream, by micro-batch.
+# State of the event-totals stream, by day.
 EVENTS_ACCEPTED = StructType(
     [
         StructField("event_id", LongType()),
@@ -71,7 +71,7 @@ EVENTS_ACCEPTED = StructType(
     ]
 )
 DAY_CLOSINGS = StructType(
-    [StructField("day", DateType()), StructField("closed_at", TimestampType()), StructField("batch_id", LongType(), False)]
+    [StructField("day", DateType()), StructField("closed_at", TimestampType())]
 )
 LATE_DROPS = StructType(EVENTS_ACCEPTED.fields[:-1] + [StructField("arrived_at", TimestampType()), EVENTS_ACCEPTED.fields[-1]])
 STAGED_BATCHES = StructType([StructField("stream", StringType()), StructField("batch_id", LongType(), False)])

@@ -48,8 +48,8 @@ TABLES: dict[str, TableSpec] = {
     # Day totals kept by the event-totals stream (day = UTC date of the event time).
     "stream_day_totals": TableSpec(schemas.EVENT_TOTALS, "date", False),
     # What the event-totals stream accepted, which days it closed and what came too late.
-    "stream_accepted_events": TableSpec(schemas.EVENTS_ACCEPTED, "batch_id", False),
-    "stream_day_closings": TableSpec(schemas.DAY_CLOSINGS, "batch_id", False),
+    "stream_accepted_events": TableSpec(schemas.EVENTS_ACCEPTED, "day", False),
+    "stream_day_closings": TableSpec(schemas.DAY_CLOSINGS, "day", False),
     "stream_late_drops": TableSpec(schemas.LATE_DROPS, "batch_id", False),
     # Batches of landed files that reached staging, by stream.
     "stream_staged_batches": TableSpec(schemas.STAGED_BATCHES, "batch_id", False),

@@ -76,8 +76,8 @@ def apply_batch(store: TableStore, dim: DataFrame, batch: DataFrame, batch_id: i
         .select(*ACTIVITY_STORED)
         .checkpoint(eager=True)
     )
-    dates = out.select("activity_date").distinct()
-    kept = table.join(dates, "activity_date", "left_semi").join(out.select(*KEY), KEY, "left_anti")
+    dates = [r[0] for r in out.select("activity_date").distinct().collect()]
+    kept = table.where(F.col("activity_date").isin(dates)).join(out.select(*KEY), KEY, "left_anti")
     forget_recent(store, days[0])
     store.overwrite_partitions(ACTIVITY, kept.unionByName(out))
 

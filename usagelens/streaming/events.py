@@ -2,7 +2,7 @@
 event totals kept current with late events accepted within a delay.
 
 Redelivery removal holds Spark state for the delay only. The totals keep their state in
-tables, by batch. Progress lives in each query's checkpoint folder, so a restart resumes
+tables, by day. Progress lives in each query's checkpoint folder, so a restart resumes
 after the last committed batch and a replayed batch gives the same output.
 """
 
@@ -63,8 +63,13 @@ def start_dedupe(
 
 
 def closing_times(store: TableStore, days: DataFrame) -> DataFrame:
-    """``closed_at`` of those of the ``days`` (day) that have closed so far."""
-    closings = store.read(CLOSINGS).groupBy("day").agg(F.min("closed_at").alias("closed_at"))
+    """``closed_at`` of those of the ``days`` (day) that have closed so far.
+
+    A day closes with the first later day that does, so only closings from the earliest of the
+    days on are read.
+    """
+    first = days.agg(F.min("day")).first()[0]
+    closings = store.read(CLOSINGS).where(F.col("day") >= F.lit(first)).groupBy("day").agg(F.min("closed_at").alias("closed_at"))
     return (
         days.alias("d").join(closings.alias("c"), F.col("c.day") >= F.col("d.day"))
         .groupBy("d.day").agg(F.min("closed_at").alias("closed_at"))
@@ -77,18 +82,19 @@ def same_event(a: str, b: str) -> list[Column]:
 
 
 def accept_events(store: TableStore, batch: DataFrame, batch_id: int, delay: str) -> DataFrame:
-    """Keep the batch's events that are on time and new; return them.
+    """Keep the batch's events that are on time and new; return all that were accepted for its days.
 
     A day (UTC date of ``ts``) closes at the earliest arrival of an event whose ``ts`` is more
     than ``delay`` past the day's end. Arrivals after that are late: they are kept apart and
     left for a backfill. Only arrival times decide, so the result doesn't depend on
-    where batches end. Each table's rows are kept by batch and overwritten on a replay.
+    where batches end. Only the days in the batch are read and rewritten; a replay replaces
+    what the batch's first try left there.
     """
     rows = batch.withColumn("day", F.to_date("ts")).checkpoint(eager=True)
     # the last day that an event closes, by being more than the delay past its end
     closes = F.date_sub(F.to_date(F.col("ts") - F.expr(f"INTERVAL {delay}") - F.expr("INTERVAL 1 MICROSECOND")), 1)
     closing = rows.groupBy(closes.alias("day")).agg(F.min("arrived_at").alias("closed_at"))
-    store.overwrite_partitions(CLOSINGS, closing.withColumn("batch_id", F.lit(batch_id)), reads_target=False)
+    store.append(CLOSINGS, closing)  # a replay adds the same times again, which changes no minimum
 
     days = rows.select("day").distinct()
     timed = rows.join(closing_times(store, days), "day", "left").withColumn(
@@ -98,11 +104,11 @@ def accept_events(store: TableStore, batch: DataFrame, batch_id: int, delay: str
     store.overwrite_partitions(LATE_DROPS, late, reads_target=False)
 
     key = [*EVENT_KEY, "day"]
-    earlier = store.read(ACCEPTED).where(F.col("batch_id") < batch_id).join(days, "day", "left_semi")
-    same = same_event("n", "o")
-    new = timed.where(~F.col("late")).select(*key).distinct().alias("n").join(earlier.alias("o"), same, "left_anti")
-    store.overwrite_partitions(ACCEPTED, new.withColumn("batch_id", F.lit(batch_id)), reads_target=False)
-    return store.read(ACCEPTED).where(F.col("batch_id") == batch_id)
+    touched = F.col("day").isin([r[0] for r in days.collect()])
+    earlier = store.read(ACCEPTED).where(touched & (F.col("batch_id") != batch_id))
+    new = timed.where(~F.col("late")).select(*key).distinct().alias("n").join(earlier.alias("o"), same_event("n", "o"), "left_anti")
+    store.overwrite_partitions(ACCEPTED, earlier.unionByName(new.withColumn("batch_id", F.lit(batch_id))))
+    return store.read(ACCEPTED).where(touched)
 
 
 def update_day_totals(store: TableStore, batch: DataFrame, batch_id: int, delay: str, now) -> None:
@@ -110,8 +116,9 @@ def update_day_totals(store: TableStore, batch: DataFrame, batch_id: int, delay:
 
     They are summed anew from the accepted events, so a replayed batch changes nothing.
     """
-    changed = accept_events(store, batch, batch_id, delay).select("company_id", "day").distinct()
-    events = store.read(ACCEPTED).where(F.col("batch_id") <= batch_id).join(changed, ["company_id", "day"], "left_semi")
+    accepted = accept_events(store, batch, batch_id, delay)
+    changed = accepted.where(F.col("batch_id") == batch_id).select("company_id", "day").distinct()
+    events = accepted.join(changed, ["company_id", "day"], "left_semi")
     totals = events.groupBy("company_id", F.col("day").alias("date")).agg(
         F.sum(F.coalesce("events", F.lit(0))).cast("bigint").alias("events")
     )

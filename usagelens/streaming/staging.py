@@ -10,6 +10,7 @@ loader does, quarantines refused lines, and appends the rest to staging.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,23 +54,31 @@ def number_lines(batch: DataFrame) -> DataFrame:
     )
 
 
+def _prepared(store: TableStore, folder: str) -> DataFrame:
+    """The rows that the latest batch prepared; none before the first batch."""
+    try:
+        return store.spark.read.schema(PREPARED).parquet(folder)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return store.spark.createDataFrame([], PREPARED)
+
+
 def stage_batch(store: TableStore, batch: DataFrame, batch_id: int, now=None, stream: str = "usage") -> None:
     """Stage one micro-batch of landed lines, once however often it is replayed.
 
-    The batch's rows are written to a folder of their own first, then appended to staging,
-    then the batch is marked as staged. A replay of a marked batch does nothing. If a run
+    The batch's rows are written to a folder of their own first, in place of those of the batch
+    before, then appended to staging, then the batch is marked as staged. A replay of a marked batch does nothing. If a run
     stopped before the mark, the rows it had prepared are taken out of staging again.
     Files of other batches are never touched, whatever their names.
     """
     done = (F.col("batch_id") == batch_id) & (F.col("stream") == stream)
     if store.read(BATCHES).where(done).limit(1).count():
         return
-    folder = f"{store.root}/_prepared/{stream}"
-    store.spark.createDataFrame([], PREPARED).write.mode("append").partitionBy("batch_id").parquet(folder)
     good, bad = landed.loadable_records(number_lines(batch))
     bad.write.mode("overwrite").parquet(f"{store.root}/_quarantine/usage_lines/stream={stream}/batch_id={batch_id}")
-    before = store.spark.read.schema(PREPARED).parquet(folder).where(F.col("batch_id") == batch_id).drop("batch_id")
-    before = before.checkpoint(eager=True)
+    folder = f"{store.root}/_prepared/{stream}"
+    before = _prepared(store, folder).where(F.col("batch_id") == batch_id).drop("batch_id").checkpoint(eager=True)
     if dates := [r[0] for r in before.select("date").distinct().collect()]:
         staged = store.read(STAGED_USAGE).where(F.col("date").isin(dates)).select(*before.columns)
         kept = staged.exceptAll(before).checkpoint(eager=True)
@@ -77,7 +86,7 @@ def stage_batch(store: TableStore, batch: DataFrame, batch_id: int, now=None, st
         store.overwrite_partitions(STAGED_USAGE, kept, reads_target=False)
         store.drop_partitions(STAGED_USAGE, sorted(emptied))
     rows = landed.staged_rows(good, now if now is not None else F.current_timestamp()).checkpoint(eager=True)
-    rows.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(folder)
     store.append(STAGED_USAGE, rows)
     store.append(BATCHES, store.spark.createDataFrame([(stream, batch_id)], "stream string, batch_id long"))
 
