@@ -47,6 +47,7 @@ EVERY = {
     "mixing": lambda docs, path: mixing.mix(docs),
     "mixed texts": lambda docs, path: mixing.apply_mix(docs),
     "near duplicates": lambda docs, path: simhash.near_duplicates(docs),
+    "unique texts": lambda docs, path: simhash.without_near_duplicates(docs),
     "secrets": lambda docs, path: secret_scan.scan_versions(docs, path),
     "redaction": lambda docs, path: secret_scan.redact(docs, path),
     "quality": lambda docs, path: quality.judge(docs, docs.select("doc_id")),
@@ -132,6 +133,29 @@ def test_mix_meets_targets(spark):
     assert mixed.agg(F.sum(mixing.n_words("text"))).first()[0] == rows["taken"].sum()
 
 
+def test_documents_without_or_with_repeated_ids_stay(spark):
+    texts = [sentence(k, 60) for k in range(6)]
+    ids = [4, 4, None, None, 2, 1]
+    rows = [(i, t, "en", "a", len(t), "x", 7) for i, t in zip([*ids, 9, None, 4], [*texts, texts[2], texts[5], texts[0]])]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    # an id is preferred to none; the repeated row and the copies go
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {
+        (9 if k == 2 else i, t) for k, (i, t) in enumerate(zip(ids, texts))
+    }
+    assert kept.count() == 6
+    mixed = mixing.apply_mix(kept, epochs=2.0)
+    assert sorted(r["text"] for r in mixed.collect()) == sorted(2 * texts)
+
+
+def test_documents_without_id_connect_others(spark):
+    bits = [0, 0b111, 0b111111, 0b111111111111]
+    prints = spark.createDataFrame([(b,) for b in bits], "fingerprint long")
+    groups = simhash.fingerprint_groups(prints, 3, 1024)
+    assert {r["fingerprint"]: r["group"] for r in groups.collect()} == {0: 0, 7: 0, 63: 0, 4095: 4095}
+
+
 def slow_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
     shingles = [" ".join(words[k : k + 3]) for k in range(max(1, len(words) - 2))] if words else []

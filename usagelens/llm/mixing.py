@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from usagelens.llm.tables import replace_text, saved, table, with_row
+from usagelens.llm.tables import replace_text, row_key, saved, table, with_row
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -152,9 +152,11 @@ def apply_mix(docs: DataFrame, **options: object) -> DataFrame:
 
     A fractional repetition holds the document's leading words up to where the source meets
     its target; ``n_chars``, where present, follows its text. ``options`` are those of
-    ``mix``. Rows without a doc_id are left out, since the mix can't refer to them.
+    ``mix``, which here draws documents by id and text, so that rows without a doc_id and
+    different texts under one take part.
     """
-    taken = mix(docs, **options).where("doc_id is not null").groupBy("doc_id").agg(
+    keyed = docs.select(row_key(docs).alias("doc_id"), "text", "source")
+    taken = mix(keyed, **options).groupBy(F.col("doc_id").alias("key")).agg(
         F.first("repeats").alias("repeats"), F.max("part").alias("part")
     )
     copies = F.concat(
@@ -163,8 +165,9 @@ def apply_mix(docs: DataFrame, **options: object) -> DataFrame:
     )
     # possessive, so that Java matches thousands of repetitions in a loop, not by recursion
     leading = F.expr(r"regexp_extract(text, concat('^(?:[\\x20\\x09-\\x0D]*+[^\\x20\\x09-\\x0D]++){', words, '}+'), 0)")
+    named = with_row(docs)
     rows = (
-        with_row(docs).join(taken.where("repeats > 0 or part > 0"), "doc_id")
+        named.join(taken.where("repeats > 0 or part > 0"), row_key(named) == F.col("key"))
         .withColumn("words", F.explode(copies))
     )
     whole = F.col("words") < 0

@@ -19,9 +19,10 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from usagelens.llm.components import components
-from usagelens.llm.tables import saved, table
+from usagelens.llm.tables import row_key, saved, table
 
 WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 HASH_SEED = 42
@@ -46,16 +47,15 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """doc_id and fingerprint (long) of every row."""
+    """The fingerprint (long) of every row's text, beside the row's other columns."""
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             prints = [fingerprint(text, shingle_words) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": np.array(prints, np.int64)})
+            yield batch.drop(columns="text").assign(fingerprint=np.array(prints, np.int64))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        hashed, "doc_id long, fingerprint long"
-    )
+    others = StructType([field for field in docs.schema if field.name != "text"])
+    return docs.mapInPandas(hashed, others.add("fingerprint", "long"))
 
 
 def _half(half: int) -> Column:
@@ -152,6 +152,14 @@ def near_links(prints: DataFrame, distance: int = 3, leaf_rows: int = 1024) -> D
     ).applyInPandas(linked, "a long, b long")
 
 
+def fingerprint_groups(prints: DataFrame, distance: int, leaf_rows: int) -> DataFrame:
+    """Each distinct fingerprint and its ``group``, the smallest fingerprint reachable from it."""
+    distinct = saved(prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct(), "distinct-fingerprints")
+    return distinct.join(components(near_links(distinct, distance, leaf_rows)), "node", "left").select(
+        "fingerprint", F.coalesce("component", "node").alias("group")
+    )
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 3, distance: int = 3, leaf_rows: int = 1024
 ) -> DataFrame:
@@ -159,20 +167,34 @@ def near_duplicates(
 
     ``component_id`` is the smallest doc_id reachable over fingerprints that differ in at
     most ``distance`` bits. Texts without words share fingerprint 0. Rows without a doc_id
-    keep a null doc_id and get their group's id, which is null if no member has one.
+    connect others like any row, keep a null doc_id and get their group's id, which is null if
+    no member has one.
     Repeated rows are returned as often as they come.
     """
-    prints = saved(fingerprints(docs, shingle_words), "fingerprints")
-    classes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "classes")
-    links = near_links(classes.where("node is not null"), distance, leaf_rows)
-    grouped = classes.join(components(links), "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
-    )
-    return prints.join(grouped, "fingerprint").select(
+    prints = saved(fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), shingle_words), "fingerprints")
+    least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    grouped = saved(fingerprint_groups(prints, distance, leaf_rows).join(least, "fingerprint"), "groups")
+    ids = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
+    return prints.join(grouped.join(ids, "group"), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
+def without_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, distance: int = 3, leaf_rows: int = 1024
+) -> DataFrame:
+    """One document of each group of near duplicates, all columns unchanged.
+
+    The one with the smallest doc_id stays; documents without an id come last. Documents
+    that share an id are told apart by their texts. All null, empty and blank texts are one group.
+    """
+    keyed = docs.select("doc_id", row_key(docs).alias("key"), "text")
+    prints = saved(fingerprints(keyed, shingle_words), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("first")
+    kept = prints.join(fingerprint_groups(prints, distance, leaf_rows), "fingerprint").groupBy("group").agg(first)
+    return docs.join(kept, row_key(docs) == kept["first"], "left_semi").dropDuplicates(["doc_id", "text"])
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(table(spark, data_dir, "documents"))

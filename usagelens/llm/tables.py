@@ -24,6 +24,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A name for each different document, also where ids are missing or repeated."""
+    return F.concat_ws(":", F.coalesce(docs["doc_id"].cast("string"), F.lit("none")), F.md5(docs["text"]))
+
+
 def with_row(docs: DataFrame) -> DataFrame:
     """doc_id, text, and all columns together as ``row``: whatever extra columns are called,
     they don't clash with what an operator adds."""
