@@ -16,23 +16,31 @@ Options:
 * ``per_page`` (default 1000), ``token`` (sent as a bearer token), ``timeout``
   seconds (default 30), ``pause`` seconds between pages (default 0.1), ``feed``
   (the label stored with each page, default the URL).
-
-An HTTP error or unreadable page fails the task, so Spark retries it and then the
-read; nothing partial is returned for a date. Fetching is not repeatable (pages and
-fetch times change), so write the pages out once and read them from there.
+* ``attempts`` (default 3) and ``backoff`` seconds (default 1): how often a page is asked
+  for, and the wait before the second attempt, which doubles each time.
+
+Dropped connections, timeouts, server errors, and answers that ask for patience (408, 429) are
+worth another attempt, and so is a page cut off in transit. Other HTTP errors and a page that
+fails to the last fail the task; nothing partial is returned for a date. Fetching is
+not repeatable (pages and fetch times change), so :func:`save_usage_pages` writes the pages
+out once and reads them from there.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import time
+import urllib.error
 import urllib.parse
 import urllib.request
 
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from usagelens.session import scratch_dir
+
 PAGE_SCHEMA = "feed string, page_date date, page_no int, per_page int, fetched_at timestamp, body string"
 
 
@@ -49,6 +57,13 @@ def page_url(url: str, day: str, page: int, per_page: int) -> str:
     return f"{url}{'&' if '?' in url else '?'}{query}"
 
 
+def worth_retrying(error: Exception) -> bool:
+    """Whether the same request may succeed later."""
+    if isinstance(error, urllib.error.HTTPError):
+        return error.code >= 500 or error.code in (408, 429)
+    return isinstance(error, (OSError, http.client.HTTPException, ValueError))
+
+
 class DatePartition(InputPartition):
     """The pages of one requested date."""
 
@@ -67,6 +82,8 @@ class UsageApiReader(DataSourceReader):
         self.timeout = float(options.get("timeout", 30))
         self.pause = float(options.get("pause", 0.1))
         self.feed = options.get("feed", self.url)
+        self.attempts = int(options.get("attempts", 3))
+        self.backoff = float(options.get("backoff", 1))
 
     def partitions(self):
         days = (self.end - self.start).days + 1
@@ -79,14 +96,26 @@ class UsageApiReader(DataSourceReader):
         with urllib.request.urlopen(request, timeout=self.timeout) as response:
             return response.read().decode("utf-8")
 
+    def _page(self, url: str) -> tuple[str, dict]:
+        """A page as text and decoded, asked for up to ``attempts`` times."""
+        for attempt in range(1, self.attempts + 1):
+            try:
+                body = self._get(url)
+                return body, json.loads(body)
+            except Exception as error:
+                if attempt == self.attempts or not worth_retrying(error):
+                    raise
+            time.sleep(self.backoff * 2 ** (attempt - 1))
+        raise ValueError("attempts must be 1 or more")
+
     def read(self, partition: DatePartition):
         day = dt.date.fromisoformat(partition.day)
         page = 1
         while True:
-            body = self._get(page_url(self.url, partition.day, page, self.per_page))
+            body, decoded = self._page(page_url(self.url, partition.day, page, self.per_page))
             fetched = dt.datetime.now(dt.timezone.utc)
             yield (self.feed, day, page, self.per_page, fetched, body)
-            if not truthy(json.loads(body).get("next_page")):
+            if not truthy(decoded.get("next_page")):
                 return
             page += 1
             time.sleep(self.pause)
@@ -117,3 +146,11 @@ def read_usage_api(spark, url: str, start, end, per_page: int = 1000, **options)
     pages = reader.load()
     fetch_id = F.xxhash64("feed", "page_date", "page_no", "fetched_at")
     return pages.select(fetch_id.alias("fetch_id"), *pages.columns)
+
+
+def save_usage_pages(spark, url: str, start, end, per_page: int = 1000, **options):
+    """Fetch the pages of a date range once, keep them below the shared checkpoint folder and
+    return what was kept: however often the result is used, the API is not called again."""
+    path = scratch_dir(spark, "api-pages")
+    read_usage_api(spark, url, start, end, per_page, **options).write.parquet(path)
+    return spark.read.parquet(path)
