@@ -5,10 +5,12 @@ All texts, secrets, addresses and numbers here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import zlib
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pandas as pd
@@ -262,22 +264,74 @@ def test_telling_terms_beside_punctuation_and_further_away(spark):
 def test_quality_tells_other_text_from_trusted(spark):
     texts = [sentence(k, 80) for k in range(300)] + [" ".join(f"{w}$$$" for w in sentence(k, 80).split()) for k in range(20)]
     docs = documents(spark, texts)
-    rows = quality.judge(docs, docs.where("doc_id < 200").select("doc_id"), least_share=0.01).toPandas().set_index("doc_id")
+    rows = quality.judge(docs, docs.where("doc_id < 200").select("doc_id")).toPandas().set_index("doc_id")
     assert rows["kept"][rows.index < 300].mean() > 0.98 and not rows["kept"][rows.index >= 300].any()
 
 
 def test_bigram_probabilities_sum_to_one(spark):
     texts = documents(spark, [sentence(k, 50) for k in range(40)])
-    words, total = quality.frequent_words(texts, 0.001)
+    words = quality.frequent_words(texts)
     size = len(quality.SHAPES) + len(words)
     model, seen = quality.train(quality.packed_bigrams(texts, words), size)
     known = {r["pair"]: r["logp"] for r in seen.collect()}
-    assert total == 2000 and np.exp(model.unigram).sum() == pytest.approx(1)
+    assert words == sorted(SOME) and np.exp(model.unigram).sum() == pytest.approx(1)
     for first in range(len(quality.SHAPES), size):
-        p = [known.get((first << 16) + k, model.backoff[first] + model.unigram[k]) for k in range(size)]
+        p = [known.get((first << quality.BITS) + k, model.backoff[first] + model.unigram[k]) for k in range(size)]
         assert np.exp(p).sum() == pytest.approx(1)
 
 
+def test_vocabulary_is_exact_in_every_layout(spark):
+    """Rare words of a small language are in, and counts don't depend on how rows are split."""
+    texts = [f"{sentence(k, 50)} one{k} two{k % 9 if k < 20 else 9 + k % 90}" for k in range(800)]
+    docs = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") < 20, "small"))
+    counts = {lang: Counter() for lang in ("small", None)}
+    for r in docs.collect():
+        counts[r["lang"]].update(r["text"].split())
+    least = {lang: max(2, 0.003 * sum(map(len, part)) ** (2 / 3)) for lang, part in (("small", texts[:20]), (None, texts[20:]))}
+    want = sorted({w for lang, c in counts.items() for w, n in c.items() if n >= least[lang]})
+    assert [w for w in want if w not in SOME] == [f"two{k}" for k in range(9)]
+    for parts in (1, 7, 64):
+        assert quality.frequent_words(docs.repartition(parts), 0.003) == want
+
+
+def test_perplexity_matches_a_plain_model(spark):
+    """The same model written out for one small corpus, with words seen by the model and not."""
+    rng = np.random.default_rng(4)
+    weights = 1 / np.arange(1, 61)
+    words = [f"{a}{b}" for a in SOME[:12] for b in "abcde"]
+    texts = [" ".join(rng.choice(words, 30, p=weights / weights.sum())) for _ in range(60)] + ["Once 12 alphaa"]
+    docs = documents(spark, texts)
+    known = quality.frequent_words(docs)
+    classes = [["edge", *(w if w in known else quality.shape(w) for w in t.split()), "edge"] for t in texts]
+    pairs = Counter(p for c in classes[:40] for p in pairwise(c))
+    follows = Counter(second for _, second in pairs)
+    size = len(quality.SHAPES) + len(known)
+
+    def discount(counts):
+        d = quality.modified_discounts(*(sum(n == k for n in counts.values()) for k in (1, 2, 3, 4)))
+        return lambda n: d[min(n, 3) - 1] if n else 0
+
+    d1, d2 = discount(follows), discount(pairs)
+
+    def logp(first, second):
+        lower = (follows[second] - d1(follows[second]) + sum(map(d1, follows.values())) / size) / len(pairs)
+        beside = [n for (a, _), n in pairs.items() if a == first]
+        n = pairs[first, second]
+        return math.log((n - d2(n) + sum(map(d2, beside)) * lower) / sum(beside) if beside else lower)
+
+    packed = quality.packed_bigrams(docs, known)
+    model, seen = quality.train(packed.where("doc_id < 40"), size)
+    for r in quality.score(packed, model, seen, task_docs=10).collect():
+        assert r["logp"] == pytest.approx(sum(logp(*p) for p in pairwise(classes[r["doc_id"]])))
+
+
+def test_class_numbers_beyond_16_bits():
+    pairs = np.array([0, 70_000 << quality.BITS, (5 << quality.BITS) + 9_000_000, (1 << 2 * quality.BITS) - 1])
+    columns = dict(zip(("firsts", "seconds", "highs"), ([c.tobytes()] for c in quality._split(pairs)), strict=True))
+    found, _ = quality._joined(pd.DataFrame(columns | {"counts": [np.ones(4, np.int32).tobytes()]}))
+    assert (found == pairs).all()
+
+
 def test_toxicity_on_held_out_text(spark):
     insult = ["grumbleface", "grumblefaced", "snotwurst"]
     texts = [f"{sentence(k, 40)} {insult[k % 3]} {insult[(k + 1) % 3]}" if k % 5 == 0 else sentence(k, 40) for k in range(1500)]

@@ -1,9 +1,10 @@
 """Quality of documents by the perplexity of a Kneser-Ney language model.
 
 The model is an interpolated modified Kneser-Ney bigram model, trained on trusted text. Words
-with at least a given share of all text have a class of their own, so the number of classes is
-bounded by the inverse of that share; rarer words fall into classes by their shape, which
-share their probability evenly among words.
+that are frequent enough in one language have a class of their own. How frequent depends on how
+much text the language has: the vocabulary grows with the corpus, but no faster than the cube
+root of its size, so every task can hold it. Rarer words fall into classes by their shape,
+which share their probability evenly among words.
 
 Each document's distinct bigrams are written once. Those of trusted documents are summed and
 joined with the statistics of their contexts. To score documents, each task sends bigrams to
@@ -15,7 +16,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -31,6 +33,11 @@ WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SHAPES = ("word", "capitals", "number", "other", "edge")
 EDGE = SHAPES.index("edge")
 MAX_KEPT = 200_000
+#: Text whose word counts one task adds up.
+SHARD_CHARS = 32 << 20
+#: Class numbers have 24 bits; a bigram is its first class, shifted by these, plus its second.
+BITS = 24
+SECOND = (1 << BITS) - 1
 
 
 def shape(word: str) -> str:
@@ -64,46 +71,67 @@ class Vocabulary(dict):
         return np.array([EDGE, *map(self.__getitem__, WORDS.findall(text or "")), EDGE], np.int64)
 
 
-def frequent_words(texts: DataFrame, least_share: float) -> tuple[list[str], int]:
-    """The words that make up at least ``least_share`` of all texts, and the number of words.
+WORD_COUNTS = "shard int, lang string, words string, counts binary"
 
-    A task counts a stretch of text at a time and reports only words with a tenth of the share
-    there, so a word's count may fall short by that tenth, and what is sent stays small.
+
+def frequent_words(texts: DataFrame, rarity: float = 1e-3) -> list[str]:
+    """The words (of text, lang) that are frequent in at least one language.
+
+    In a language with ``n`` characters of text, that takes ``rarity * n ** (2/3)``
+    occurrences, and 2 at least. Texts without a language are one of their own. All
+    occurrences count, however the rows are split over tasks: each task sends the counts of a
+    stretch of text to the shards of their words, which add them up.
     """
+    lang = F.coalesce("lang", F.lit("")).alias("lang")
+    sizes = texts.groupBy(lang).agg(F.sum(F.length("text")).alias("n")).collect()
+    least = {r["lang"]: max(2.0, rarity * (r["n"] or 0) ** (2 / 3)) for r in sizes}
+    shards = 1 + sum(r["n"] or 0 for r in sizes) // SHARD_CHARS
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[str] = Counter()
+        seen: defaultdict[str, Counter[str]] = defaultdict(Counter)
 
         def report() -> pd.DataFrame:
-            n = sum(seen.values())
-            found = [("", n), *((w, k) for w, k in seen.items() if k >= 0.1 * least_share * n)]
+            rows = []
+            for own_lang, counts in seen.items():
+                dealt = defaultdict(list)
+                for word in sorted(counts):  # neighbours in order compress well
+                    dealt[zlib.crc32(word.encode()) % shards].append(word)
+                for shard, words in dealt.items():
+                    n = np.fromiter(map(counts.__getitem__, words), np.int64, len(words))
+                    rows.append((shard, own_lang, " ".join(words), n.tobytes()))
             seen.clear()
-            return pd.DataFrame(found, columns=["word", "n"])
+            return pd.DataFrame(rows, columns=["shard", "lang", "words", "counts"])
 
         for batch in batches:
-            for text in batch["text"]:
-                seen.update(WORDS.findall(text or ""))
-                if len(seen) > MAX_KEPT:
+            for own_lang, text in zip(batch["lang"], batch["text"], strict=True):
+                seen[own_lang].update(WORDS.findall(text or ""))
+                if sum(map(len, seen.values())) > MAX_KEPT:
                     yield report()
         yield report()
 
-    counts = saved(
-        texts.select("text").mapInPandas(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")),
-        "word-counts",
-    )
-    total = (counts.where("word = ''").first() or {"n": 0})["n"]
-    least = max(2.0, least_share * total)
-    return sorted(r["word"] for r in counts.where((F.col("word") != "") & (F.col("n") >= least)).collect()), total
+    def added(part: pd.DataFrame) -> pd.DataFrame:
+        found = set()
+        for own_lang, rows in part.groupby("lang"):
+            total: Counter[str] = Counter()
+            for words, counts in zip(rows["words"], rows["counts"], strict=True):
+                for word, n in zip(words.split(" "), np.frombuffer(counts, np.int64).tolist(), strict=True):
+                    total[word] += n
+            found.update(word for word, n in total.items() if n >= least[own_lang])
+        return pd.DataFrame({"word": sorted(found)}, dtype=object)
 
+    frequent = texts.select("text", lang).mapInPandas(counted, WORD_COUNTS).groupBy("shard").applyInPandas(added, "word string")
+    return sorted(r["word"] for r in frequent.collect())
 
-PACKED = "doc_id long, lang string, n_words long, n_rare long, firsts binary, seconds binary, counts binary"
+
+PACKED = "doc_id long, lang string, n_words long, n_rare long, firsts binary, seconds binary, highs binary, counts binary"
 
 
 def packed_bigrams(docs: DataFrame, words: list[str]) -> DataFrame:
     """Each document's distinct bigrams and their counts, as packed arrays.
 
     Bigrams are ordered, and the classes of their first and second words are stored apart:
-    the first ones come in runs, which compress well.
+    the first ones come in runs, which compress well. So do the highest bits of both, which are
+    mostly zero.
     """
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -112,19 +140,29 @@ def packed_bigrams(docs: DataFrame, words: list[str]) -> DataFrame:
             rows = []
             for doc_id, lang, text in zip(batch["doc_id"], batch["lang"], batch["text"], strict=True):
                 ids = vocabulary.classes(text)
-                pairs, n = np.unique((ids[:-1] << 16) + ids[1:], return_counts=True)
+                pairs, n = np.unique((ids[:-1] << BITS) + ids[1:], return_counts=True)
                 rare = int((ids < EDGE).sum())
-                parts = (pairs >> 16).astype(np.uint16), pairs.astype(np.uint16), n.astype(np.int32)
+                parts = *_split(pairs), n.astype(np.int32)
                 rows.append((doc_id, lang, len(ids) - 2, rare, *(part.tobytes() for part in parts)))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in PACKED.split(", ")])
 
     return docs.where("doc_id is not null").select("doc_id", "lang", "text").mapInPandas(packed, PACKED)
 
 
+def _split(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lower 16 bits of the first and of the second classes, and the upper 8 bits of both."""
+    firsts, seconds = pairs >> BITS, pairs & SECOND
+    highs = (firsts >> 16 << 8) + (seconds >> 16)
+    return firsts.astype(np.uint16), seconds.astype(np.uint16), highs.astype(np.uint16)
+
+
 def _joined(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """All bigrams of a batch, as first class times 2^16 plus second class, and their counts."""
-    firsts, seconds = (np.frombuffer(b"".join(batch[c]), np.uint16).astype(np.int64) for c in ("firsts", "seconds"))
-    return (firsts << 16) + seconds, np.frombuffer(b"".join(batch["counts"]), np.int32)
+    """All bigrams of a batch and their counts."""
+    firsts, seconds, highs = (
+        np.frombuffer(b"".join(batch[c]), np.uint16).astype(np.int64) for c in ("firsts", "seconds", "highs")
+    )
+    pairs = ((highs >> 8 << 16) + firsts << BITS) + ((highs & 0xFF) << 16) + seconds
+    return pairs, np.frombuffer(b"".join(batch["counts"]), np.int32)
 
 
 def _bigram_counts(packed: DataFrame) -> DataFrame:
@@ -134,7 +172,7 @@ def _bigram_counts(packed: DataFrame) -> DataFrame:
             keys, at = np.unique(pairs, return_inverse=True)
             yield pd.DataFrame({"pair": keys, "n": np.bincount(at, counts, len(keys)).astype(np.int64)})
 
-    return packed.select("firsts", "seconds", "counts").mapInPandas(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return packed.select("firsts", "seconds", "highs", "counts").mapInPandas(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 class Model(NamedTuple):
@@ -172,7 +210,7 @@ def train(packed: DataFrame, size: int) -> tuple[Model, DataFrame]:
     """
     pairs = saved(
         _bigram_counts(packed).select(
-            "pair", "n", F.shiftright("pair", 16).alias("context"), F.col("pair").bitwiseAND(0xFFFF).alias("next")
+            "pair", "n", F.shiftright("pair", BITS).alias("context"), F.col("pair").bitwiseAND(SECOND).alias("next")
         ),
         "bigram-counts",
     )
@@ -207,7 +245,7 @@ def train(packed: DataFrame, size: int) -> tuple[Model, DataFrame]:
     return Model(np.log(unigram), backoff), seen
 
 
-REQUEST = "shard int, part int, docs binary, sizes binary, firsts binary, seconds binary, counts binary"
+REQUEST = "shard int, part int, docs binary, sizes binary, firsts binary, seconds binary, highs binary, counts binary"
 
 
 def _requests(packed: DataFrame, shards: int, parts: int) -> DataFrame:
@@ -223,7 +261,7 @@ def _requests(packed: DataFrame, shards: int, parts: int) -> DataFrame:
                 continue
             ids = batch["doc_id"].to_numpy(np.int64)
             pairs, n = _joined(batch)
-            columns = (pairs >> 16).astype(np.uint16), pairs.astype(np.uint16), n
+            columns = *_split(pairs), n
             row = np.repeat(np.arange(len(batch)), batch["counts"].map(len).to_numpy() // n.itemsize)
             shard = _shard(pairs, shards)
             rows = []
@@ -234,7 +272,7 @@ def _requests(packed: DataFrame, shards: int, parts: int) -> DataFrame:
                 rows.append((k, int(ids[0] % parts), *(array.tobytes() for array in arrays)))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in REQUEST.split(", ")])
 
-    return packed.select("doc_id", "firsts", "seconds", "counts").mapInPandas(asked, REQUEST)
+    return packed.select("doc_id", "firsts", "seconds", "highs", "counts").mapInPandas(asked, REQUEST)
 
 
 def _shard(pairs: np.ndarray, shards: int) -> np.ndarray:
@@ -260,7 +298,7 @@ def score(packed: DataFrame, model: Model, seen: DataFrame, task_docs: int = 5_0
         for k, r in enumerate(requests.itertuples()):
             ids, sizes = np.frombuffer(r.docs, np.int64), np.frombuffer(r.sizes, np.int32)
             pairs, counts = _joined(requests.iloc[k : k + 1])
-            value = model.backoff[pairs >> 16] + model.unigram[pairs & 0xFFFF]
+            value = model.backoff[pairs >> BITS] + model.unigram[pairs & SECOND]
             if len(known):
                 at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
                 value = np.where(known[at] == pairs, logp[at], value)
@@ -288,7 +326,7 @@ def judge(
     trusted: DataFrame,
     tolerance: float = 3.0,
     steadying_words: int = 50,
-    least_share: float = 1e-4,
+    rarity: float = 1e-3,
 ) -> DataFrame:
     """Perplexity of each document (doc_id, text, lang) and whether it is good enough.
 
@@ -299,11 +337,13 @@ def judge(
     language's mean with the weight of ``steadying_words``, since a few words say little;
     null and empty texts are drawn all the way and so are kept. Languages without held-out
     trusted text, null among them, use the threshold of all languages.
-    Returns doc_id, lang, n_words, perplexity, threshold and kept, one row per doc_id.
+    ``rarity`` decides which words have a class of their own (see ``frequent_words``).
+    Returns doc_id, lang, n_words, perplexity, threshold and kept, one row per doc_id; rows
+    without a doc_id get no verdict.
     """
     fold = F.pmod(F.xxhash64("doc_id"), F.lit(10)).alias("fold")
     marked = trusted.where("doc_id is not null").select("doc_id", fold).distinct()
-    words, total = frequent_words(docs, least_share)
+    words = frequent_words(docs, rarity)
     packed = saved(packed_bigrams(docs, words), "bigrams")
     # joined by shuffle at every size: trusted ids grow with the corpus
     learnt = packed.join(marked.where("fold > 0").hint("merge"), "doc_id", "left_semi")
@@ -311,6 +351,7 @@ def judge(
     sizes = packed.groupBy("doc_id").agg(
         F.first("lang").alias("lang"), F.sum("n_words").alias("n_words"), F.sum("n_rare").alias("n_rare")
     )
+    total = packed.agg(F.sum("n_words")).first()[0] or 0
     # a rare word is taken to make up one word of the whole text, whatever its shape
     logp = F.col("logp") - F.col("n_rare") * math.log(max(2, total))
     scored = saved(
