@@ -246,6 +246,16 @@ def test_terms_that_give_an_entity_away(spark):
     assert [(s["kind"], s["value"]) for s in found] == [(4, "Quillfeather")]
 
 
+def test_sanitised_documents_hold_neither_entities_nor_telling_terms(spark, tmp_path):
+    near = [f"{a} {b} Quillfeather kim@x.example {b} {a}" for a, b in combinations(SOME[:5], 2)]
+    texts = [*near, "Ask Quillfeather, 😀 or 10.0.0.1", None, "", *(sentence(k, 30) for k in range(200))]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = disclosure.document_personal_data(spark, str(tmp_path)).collect()
+    found = {r["doc_id"]: r["sanitised_text"] for r in rows}
+    assert found[0] == "alpha beta [term] [email] beta alpha" and found[10] == "Ask [term], 😀 or [ip]"
+    assert found[11] == found[12] == "" and all(found[k] == texts[k] for k in range(13, len(texts)))
+
+
 def test_copies_do_not_hide_a_telling_term(spark):
     near = [f"{a} {b} Quillfeather kim@x.example {b} {a}" for a, b in combinations(SOME[:5], 2)]
     texts = [*near, *near[:1] * 100, "Quillfeather alone", *(sentence(k, 30) for k in range(200))]

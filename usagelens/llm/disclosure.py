@@ -3,7 +3,7 @@
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. The words that
 share a sentence with each of these entities are counted over the corpus. A word that
 hardly ever occurs without one entity discloses it even where the entity itself was
-removed. How much it tells is measured in bits: the pointwise mutual information of word and
+removed, so it has to go too. How much it tells is measured in bits: the pointwise mutual information of word and
 entity, lowered for words with little evidence. Words above the threshold become findings
 of kind ``term`` wherever they occur.
 
@@ -151,21 +151,24 @@ def disclosed_bits(total: int) -> Column:
 def personal_data(
     docs: DataFrame, least_contexts: int = 3, least_share: float = 0.5, least_bits: float = 4.0
 ) -> DataFrame:
-    """doc_id and spans (start, kind, end, value) of each row (doc_id, text).
+    """doc_id, text and spans (start, kind, end, value) of each row (doc_id, text).
 
     A word becomes a finding of kind ``term`` if it shares ``least_contexts`` different
     sentences with the same entity, if these are at least ``least_share`` of the different
     sentences that hold the word, and if it tells ``least_bits`` about the entity. Words
     inside another finding are part of that one.
 
-    Null and empty texts have no spans. Repeated rows are all returned. Spans are ordered by
+    Null texts count as empty, and empty ones have no spans. Repeated rows are all returned. Spans are ordered by
     start, then kind.
     """
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("version"))
-    based = saved(texts.select("doc_id", "version", base_spans(F.col("text")).alias("spans")), "personal-data")
+    based = saved(texts.withColumn("spans", base_spans(F.col("text"))), "personal-data")
     cut = sentences(texts)
-    beside = saved(cut.where(F.size("entities") > 0).select("place", "entities", "terms"), "entity-sentences")
+    beside = saved(
+        sentences(based.where(F.size("spans") > 0)).where(F.size("entities") > 0).select("place", "entities", "terms"),
+        "entity-sentences",
+    )
     near = saved(entity_terms(beside, least_contexts, least_share), "entity-terms")
     held = saved(
         cut.select("doc_id", "version", "place", F.explode_outer("terms").alias("term"))
@@ -200,7 +203,7 @@ def personal_data(
         lambda t: ~F.exists("spans", lambda s: (t["start"] < s["end"]) & (s["start"] < t["end"])),
     )
     return based.alias("a").join(terms.alias("b"), same, "left").select(
-        "a.doc_id", F.array_sort(F.concat("spans", own)).alias("spans")
+        "a.doc_id", "a.text", F.array_sort(F.concat("spans", own)).alias("spans")
     )
 
 
@@ -231,7 +234,7 @@ def _listed(found: Column) -> Column:
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and places of personal data in every document."""
+    """Counts and places of personal data in every document, and its text without them."""
     found = personal_data(table(spark, data_dir, "documents"))
 
     def count(kind: int) -> Column:
@@ -242,4 +245,5 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(count(k).alias(f"n_{name}") for k, name in enumerate(KINDS[:4])),
         F.sha2(_listed(F.filter("spans", lambda s: s["kind"] < 4)), 256).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"),
+        F.when(F.size("spans") > 0, sanitised(F.col("text"), F.col("spans"))).otherwise(F.col("text")).alias("sanitised_text"),
     )
