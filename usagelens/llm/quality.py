@@ -71,7 +71,7 @@ class Vocabulary(dict):
         return np.array([EDGE, *map(self.__getitem__, WORDS.findall(text or "")), EDGE], np.int64)
 
 
-WORD_COUNTS = "shard int, lang string, words string, counts binary"
+WORD_COUNTS = "shard int, lang string, words binary, counts binary"
 
 
 def frequent_words(texts: DataFrame, rarity: float = 1e-3) -> list[str]:
@@ -98,7 +98,7 @@ def frequent_words(texts: DataFrame, rarity: float = 1e-3) -> list[str]:
                     dealt[zlib.crc32(word.encode()) % shards].append(word)
                 for shard, words in dealt.items():
                     n = np.fromiter(map(counts.__getitem__, words), np.int64, len(words))
-                    rows.append((shard, own_lang, " ".join(words), n.tobytes()))
+                    rows.append((shard, own_lang, *(zlib.compress(b, 1) for b in (" ".join(words).encode(), n.tobytes()))))
             seen.clear()
             return pd.DataFrame(rows, columns=["shard", "lang", "words", "counts"])
 
@@ -114,7 +114,8 @@ def frequent_words(texts: DataFrame, rarity: float = 1e-3) -> list[str]:
         for own_lang, rows in part.groupby("lang"):
             total: Counter[str] = Counter()
             for words, counts in zip(rows["words"], rows["counts"], strict=True):
-                for word, n in zip(words.split(" "), np.frombuffer(counts, np.int64).tolist(), strict=True):
+                counts = np.frombuffer(zlib.decompress(counts), np.int64).tolist()
+                for word, n in zip(zlib.decompress(words).decode().split(" "), counts, strict=True):
                     total[word] += n
             found.update(word for word, n in total.items() if n >= least[own_lang])
         return pd.DataFrame({"word": sorted(found)}, dtype=object)
@@ -345,8 +346,9 @@ def judge(
     marked = trusted.where("doc_id is not null").select("doc_id", fold).distinct()
     words = frequent_words(docs, rarity)
     packed = saved(packed_bigrams(docs, words), "bigrams")
-    # joined by shuffle at every size: trusted ids grow with the corpus
-    learnt = packed.join(marked.where("fold > 0").hint("merge"), "doc_id", "left_semi")
+    # saved, so that Spark knows the size of the list before it decides whether to shuffle the bigrams
+    taught = saved(marked.where("fold > 0").select("doc_id"), "taught")
+    learnt = packed.join(taught, "doc_id", "left_semi")
     model, seen = train(learnt, len(SHAPES) + len(words))
     sizes = packed.groupBy("doc_id").agg(
         F.first("lang").alias("lang"), F.sum("n_words").alias("n_words"), F.sum("n_rare").alias("n_rare")
