@@ -282,9 +282,9 @@ def test_bigram_probabilities_sum_to_one(spark):
     texts = documents(spark, [sentence(k, 50) for k in range(40)])
     words = quality.frequent_words(texts)
     size = len(quality.SHAPES) + len(words)
-    model, seen = quality.train(quality.packed_bigrams(texts, words), size)
+    model, seen = quality.train(quality.packed_classes(texts, words), size)
     known = {r["pair"]: r["logp"] for r in seen.collect()}
-    assert words == sorted(SOME) and np.exp(model.unigram).sum() == pytest.approx(1)
+    assert sorted(words) == sorted(SOME) and np.exp(model.unigram).sum() == pytest.approx(1)
     for first in range(len(quality.SHAPES), size):
         p = [known.get((first << quality.BITS) + k, model.backoff[first] + model.unigram[k]) for k in range(size)]
         assert np.exp(p).sum() == pytest.approx(1)
@@ -301,7 +301,7 @@ def test_vocabulary_is_exact_in_every_layout(spark):
     want = sorted({w for lang, c in counts.items() for w, n in c.items() if n >= least[lang]})
     assert [w for w in want if w not in SOME] == [f"two{k}" for k in range(9)]
     for parts in (1, 7, 64):
-        assert quality.frequent_words(docs.repartition(parts), 0.003) == want
+        assert sorted(quality.frequent_words(docs.repartition(parts), 0.003)) == want
 
 
 def test_perplexity_matches_a_plain_model(spark):
@@ -329,17 +329,18 @@ def test_perplexity_matches_a_plain_model(spark):
         n = pairs[first, second]
         return math.log((n - d2(n) + sum(map(d2, beside)) * lower) / sum(beside) if beside else lower)
 
-    packed = quality.packed_bigrams(docs, known)
+    packed = quality.packed_classes(docs, known)
     model, seen = quality.train(packed.where("doc_id < 40"), size)
     for r in quality.score(packed, model, seen, task_docs=10).collect():
         assert r["logp"] == pytest.approx(sum(logp(*p) for p in pairwise(classes[r["doc_id"]])))
 
 
 def test_class_numbers_beyond_16_bits():
-    pairs = np.array([0, 70_000 << quality.BITS, (5 << quality.BITS) + 9_000_000, (1 << 2 * quality.BITS) - 1])
-    columns = dict(zip(("firsts", "seconds", "highs"), ([c.tobytes()] for c in quality._split(pairs)), strict=True))
-    found, _ = quality._joined(pd.DataFrame(columns | {"counts": [np.ones(4, np.int32).tobytes()]}))
-    assert (found == pairs).all()
+    texts = [[4, 4], [4, 70_000, 9_000_000, 70_000, 9_000_000, 4], [4, (1 << quality.BITS) - 1, 4]]
+    packed = pd.Series([quality._packed(np.array(t))[2] for t in texts])
+    ((_, rows, pairs, counts),) = quality._bigrams(packed)
+    found = {(r, p >> quality.BITS, p & quality.SECOND): n for r, p, n in zip(*(x.tolist() for x in (rows, pairs, counts)))}
+    assert found == Counter((k, *p) for k, t in enumerate(texts) for p in pairwise(t))
 
 
 def test_toxicity_on_held_out_text(spark):

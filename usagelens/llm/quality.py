@@ -6,8 +6,8 @@ much text the language has: the vocabulary grows with the corpus, but no faster
 root of its size, so every task can hold it. Rarer words fall into classes by their shape,
 which share their probability evenly among words.
 
-Each document's distinct bigrams are written once. Those of trusted documents are summed and
-joined with the statistics of their contexts. To score documents, each task sends bigrams to
+Each document's classes are written once. The bigrams of trusted documents are summed and
+meet the statistics of their contexts. To score documents, each task sends bigrams to
 the shard that holds their counts; every shard returns its part of each document's
 log-probability.
 """
@@ -75,7 +75,7 @@ WORD_COUNTS = "shard int, lang string, words binary, counts binary"
 
 
 def frequent_words(texts: DataFrame, rarity: float = 1e-3) -> list[str]:
-    """The words (of text, lang) that are frequent in at least one language.
+    """The words (of text, lang) that are frequent in at least one language, most frequent first.
 
     In a language with ``n`` characters of text, that takes ``rarity * n ** (2/3)``
     occurrences, and 2 at least. Texts without a language are one of their own. All
@@ -110,29 +110,27 @@ def frequent_words(texts: DataFrame, rarity: float = 1e-3) -> list[str]:
         yield report()
 
     def added(part: pd.DataFrame) -> pd.DataFrame:
-        found = set()
+        found: Counter[str] = Counter()
         for own_lang, rows in part.groupby("lang"):
             total: Counter[str] = Counter()
             for words, counts in zip(rows["words"], rows["counts"], strict=True):
                 counts = np.frombuffer(zlib.decompress(counts), np.int64).tolist()
                 for word, n in zip(zlib.decompress(words).decode().split(" "), counts, strict=True):
                     total[word] += n
-            found.update(word for word, n in total.items() if n >= least[own_lang])
-        return pd.DataFrame({"word": sorted(found)}, dtype=object)
+            found.update({word: n for word, n in total.items() if n >= least[own_lang]})
+        return pd.DataFrame({"word": list(found), "n": list(found.values())}, dtype=object)
 
-    frequent = texts.select("text", lang).mapInPandas(counted, WORD_COUNTS).groupBy("shard").applyInPandas(added, "word string")
-    return sorted(r["word"] for r in frequent.collect())
+    frequent = texts.select("text", lang).mapInPandas(counted, WORD_COUNTS).groupBy("shard").applyInPandas(added, "word string, n long")
+    return [r["word"] for r in sorted(frequent.collect(), key=lambda r: (-r["n"], r["word"]))]
 
 
-PACKED = "doc_id long, lang string, n_words long, n_rare long, firsts binary, seconds binary, highs binary, counts binary"
+PACKED = "doc_id long, lang string, n_words long, n_rare long, classes binary"
 
 
-def packed_bigrams(docs: DataFrame, words: list[str]) -> DataFrame:
-    """Each document's distinct bigrams and their counts, as packed arrays.
+def packed_classes(docs: DataFrame, words: list[str]) -> DataFrame:
+    """The class numbers of each document's words, compressed.
 
-    Bigrams are ordered, and the classes of their first and second words are stored apart:
-    the first ones come in runs, which compress well. So do the highest bits of both, which are
-    mostly zero.
+    Frequent words have small numbers, so most upper bits are zero; they are stored apart.
     """
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -140,40 +138,39 @@ def packed_bigrams(docs: DataFrame, words: list[str]) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, lang, text in zip(batch["doc_id"], batch["lang"], batch["text"], strict=True):
-                ids = vocabulary.classes(text)
-                pairs, n = np.unique((ids[:-1] << BITS) + ids[1:], return_counts=True)
-                rare = int((ids < EDGE).sum())
-                parts = *_split(pairs), n.astype(np.int32)
-                rows.append((doc_id, lang, len(ids) - 2, rare, *(part.tobytes() for part in parts)))
+                rows.append((doc_id, lang, *_packed(vocabulary.classes(text))))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in PACKED.split(", ")])
 
     return docs.where("doc_id is not null").select("doc_id", "lang", "text").mapInPandas(packed, PACKED)
 
 
-def _split(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The lower 16 bits of the first and of the second classes, and the upper 8 bits of both."""
-    firsts, seconds = pairs >> BITS, pairs & SECOND
-    highs = (firsts >> 16 << 8) + (seconds >> 16)
-    return firsts.astype(np.uint16), seconds.astype(np.uint16), highs.astype(np.uint16)
+def _packed(ids: np.ndarray) -> tuple[int, int, bytes]:
+    """Number of words, of rare words, and the packed class numbers of a text with its edges."""
+    parts = ids.astype(np.uint16).tobytes() + (ids >> 16).astype(np.uint8).tobytes()
+    return len(ids) - 2, int((ids < EDGE).sum()), zlib.compress(parts, 1)
 
 
-def _joined(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """All bigrams of a batch and their counts."""
-    firsts, seconds, highs = (
-        np.frombuffer(b"".join(batch[c]), np.uint16).astype(np.int64) for c in ("firsts", "seconds", "highs")
-    )
-    pairs = ((highs >> 8 << 16) + firsts << BITS) + ((highs & 0xFF) << 16) + seconds
-    return pairs, np.frombuffer(b"".join(batch["counts"]), np.int32)
+def _bigrams(classes: pd.Series) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Distinct bigrams of some documents at a time: which rows, row of each bigram, bigram, count."""
+    for start in range(0, len(classes), 1_000):
+        texts = [zlib.decompress(packed) for packed in classes[start : start + 1_000]]
+        sizes = np.array([len(text) // 3 for text in texts])
+        low = np.frombuffer(b"".join(text[: 2 * n] for text, n in zip(texts, sizes, strict=True)), np.uint16)
+        high = np.frombuffer(b"".join(text[2 * n :] for text, n in zip(texts, sizes, strict=True)), np.uint8)
+        ids = low.astype(np.int64) + (high.astype(np.int64) << 16)
+        keys = (np.repeat(np.arange(len(texts)), sizes)[:-1] << 2 * BITS) + (ids[:-1] << BITS) + ids[1:]
+        keys, n = np.unique(np.delete(keys, sizes.cumsum()[:-1] - 1), return_counts=True)
+        yield slice(start, start + len(texts)), keys >> 2 * BITS, keys & (1 << 2 * BITS) - 1, n
 
 
 def _bigram_counts(packed: DataFrame) -> DataFrame:
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            pairs, counts = _joined(batch)
-            keys, at = np.unique(pairs, return_inverse=True)
-            yield pd.DataFrame({"pair": keys, "n": np.bincount(at, counts, len(keys)).astype(np.int64)})
+            for _, _, pairs, counts in _bigrams(batch["classes"]):
+                keys, at = np.unique(pairs, return_inverse=True)
+                yield pd.DataFrame({"pair": keys, "n": np.bincount(at, counts, len(keys)).astype(np.int64)})
 
-    return packed.select("firsts", "seconds", "highs", "counts").mapInPandas(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return packed.select("classes").mapInPandas(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 class Model(NamedTuple):
@@ -204,7 +201,7 @@ def _discount(n: str, d: tuple[float, float, float]) -> Column:
 
 
 def train(packed: DataFrame, size: int) -> tuple[Model, DataFrame]:
-    """Fit the model to the packed bigrams of trusted documents over ``size`` classes.
+    """Fit the model to the packed classes of trusted documents over ``size`` classes.
 
     Returns the model's bounded part and the table of seen bigrams (pair, logp). An empty
     table gives a model that finds all classes equally likely.
@@ -229,24 +226,23 @@ def train(packed: DataFrame, size: int) -> tuple[Model, DataFrame]:
     kinds = max(1.0, n_follow.sum())
     left = held.sum() / kinds if n_follow.sum() else 1.0
     unigram = (n_follow - held) / kinds + left / size
-    backoff = np.zeros(size)
+    occurrences, held_back = np.ones(size), np.ones(size)
     for row in contexts.collect():
-        backoff[row["context"]] = math.log(row["held_back"] / row["all"])
+        occurrences[row["context"]], held_back[row["context"]] = row["all"], row["held_back"]
 
-    lower = pairs.sparkSession.createDataFrame(
-        pd.DataFrame({"next": np.arange(size), "p1": unigram}), "next long, p1 double"
-    )
-    seen = (
-        pairs.join(contexts, "context").join(lower, "next")
-        .select(
-            "pair",
-            F.log((F.col("n") - _discount("n", d2) + F.col("held_back") * F.col("p1")) / F.col("all")).alias("logp"),
-        )
-    )
-    return Model(np.log(unigram), backoff), seen
+    def estimated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pair, n = batch["pair"].to_numpy(np.int64), batch["n"].to_numpy(np.int64)
+            first, second = pair >> BITS, pair & SECOND
+            kept = n - np.array(d2)[np.minimum(n, 3) - 1]
+            logp = np.log((kept + held_back[first] * unigram[second]) / occurrences[first])
+            yield pd.DataFrame({"pair": pair, "logp": logp})
 
+    seen = pairs.select("pair", "n").mapInPandas(estimated, "pair long, logp double")
+    return Model(np.log(unigram), np.log(held_back / occurrences)), seen
 
-REQUEST = "shard int, part int, docs binary, sizes binary, firsts binary, seconds binary, highs binary, counts binary"
+
+REQUEST = "shard int, part int, docs binary, sizes binary, pairs binary, counts binary"
 
 
 def _requests(packed: DataFrame, shards: int, parts: int) -> DataFrame:
@@ -258,22 +254,17 @@ def _requests(packed: DataFrame, shards: int, parts: int) -> DataFrame:
 
     def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if not len(batch):
-                continue
-            ids = batch["doc_id"].to_numpy(np.int64)
-            pairs, n = _joined(batch)
-            columns = *_split(pairs), n
-            row = np.repeat(np.arange(len(batch)), batch["counts"].map(len).to_numpy() // n.itemsize)
-            shard = _shard(pairs, shards)
-            rows = []
-            for k in range(shards):
-                own = shard == k
-                sizes = np.bincount(row[own], minlength=len(batch)).astype(np.int32)
-                arrays = ids, sizes, *(column[own] for column in columns)
-                rows.append((k, int(ids[0] % parts), *(array.tobytes() for array in arrays)))
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in REQUEST.split(", ")])
+            for some, row, pairs, n in _bigrams(batch["classes"]):
+                ids, shard = batch["doc_id"][some].to_numpy(np.int64), _shard(pairs, shards)
+                rows = []
+                for k in range(shards):
+                    own = shard == k
+                    sizes = np.bincount(row[own], minlength=len(ids)).astype(np.int32)
+                    arrays = ids, sizes, pairs[own], n[own].astype(np.int32)
+                    rows.append((k, int(ids[0] % parts), *(zlib.compress(array.tobytes(), 1) for array in arrays)))
+                yield pd.DataFrame(rows, columns=[c.split()[0] for c in REQUEST.split(", ")])
 
-    return packed.select("doc_id", "firsts", "seconds", "highs", "counts").mapInPandas(asked, REQUEST)
+    return packed.select("doc_id", "classes").mapInPandas(asked, REQUEST)
 
 
 def _shard(pairs: np.ndarray, shards: int) -> np.ndarray:
@@ -296,9 +287,9 @@ def score(packed: DataFrame, model: Model, seen: DataFrame, task_docs: int = 5_0
         table_part = table_part.sort_values("pair")
         known, logp = table_part["pair"].to_numpy(np.int64), table_part["logp"].to_numpy(float)
         out = []
-        for k, r in enumerate(requests.itertuples()):
-            ids, sizes = np.frombuffer(r.docs, np.int64), np.frombuffer(r.sizes, np.int32)
-            pairs, counts = _joined(requests.iloc[k : k + 1])
+        for r in requests.itertuples():
+            ids, pairs = (np.frombuffer(zlib.decompress(part), np.int64) for part in (r.docs, r.pairs))
+            sizes, counts = (np.frombuffer(zlib.decompress(part), np.int32) for part in (r.sizes, r.counts))
             value = model.backoff[pairs >> BITS] + model.unigram[pairs & SECOND]
             if len(known):
                 at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
@@ -345,10 +336,9 @@ def judge(
     fold = F.pmod(F.xxhash64("doc_id"), F.lit(10)).alias("fold")
     marked = trusted.where("doc_id is not null").select("doc_id", fold).distinct()
     words = frequent_words(docs, rarity)
-    packed = saved(packed_bigrams(docs, words), "bigrams")
-    # saved, so that Spark knows the size of the list before it decides whether to shuffle the bigrams
-    taught = saved(marked.where("fold > 0").select("doc_id"), "taught")
-    learnt = packed.join(taught, "doc_id", "left_semi")
+    packed = saved(packed_classes(docs, words), "classes")
+    # joined by shuffle at every size: trusted ids grow with the corpus
+    learnt = packed.join(marked.where("fold > 0").hint("merge"), "doc_id", "left_semi")
     model, seen = train(learnt, len(SHAPES) + len(words))
     sizes = packed.groupBy("doc_id").agg(
         F.first("lang").alias("lang"), F.sum("n_words").alias("n_words"), F.sum("n_rare").alias("n_rare")
