@@ -192,10 +192,11 @@ def personal_data(
         "term-patterns",
     )
     same = F.expr("a.doc_id <=> b.doc_id and a.version = b.version")
-    terms = (
+    terms = saved(  # for the same reason
         texts.alias("a").join(patterns.alias("b"), same)
         .select("a.doc_id", "a.version", spans(F.col("text"), F.col("pattern"), 4).alias("terms"))
-        .dropDuplicates(["doc_id", "version"])
+        .dropDuplicates(["doc_id", "version"]),
+        "term-spans",
     )
     none = F.array().cast(f"array<{SPAN}>")
     own = F.filter(
