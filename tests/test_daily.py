@@ -154,3 +154,13 @@ def test_a_new_session_finds_the_partitions(spark, tiny_dir):
     again.create_tables()
     assert again.partition_dates(D.ACTIVITY) == store.partition_dates(D.ACTIVITY) != []
     assert again.read(D.ACTIVITY).count() == store.read(D.ACTIVITY).count()
+
+
+def test_a_run_reads_the_files_of_its_day_only(spark, tiny_dir):
+    usage = read_table(spark, tiny_dir, "usage_staged")
+    parts = D.by_day(D.TableStore.fresh(spark, "days"), usage, "date")
+    day = dt.date(2025, 3, 15)
+    on_day = parts.where(F.col("date") == F.lit(day))
+    assert sorted(on_day.select(usage.columns).collect()) == sorted(usage.where(F.col("date") == F.lit(day)).collect())
+    files = {r[0] for r in on_day.select(F.input_file_name()).distinct().collect()}
+    assert files and all(f"date={day}" in f for f in files)

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from usagelens.functions.expressions import as_date
 from usagelens.plans import history as history_sql
 from usagelens.plans.defaults import CRM_DATE, REPORT_DATE, RUN_TIME
-from usagelens.session import ensure_utc
+from usagelens.session import ensure_utc, scratch_dir
 from usagelens.sources.tables import read_table
 from usagelens.operators import activity as act
-from usagelens.operators.merge import DuplicateSourceKeyError, upsert_activity, upsert_companies
+from usagelens.operators.merge import CRM_ATTRS, DuplicateSourceKeyError, upsert_activity, upsert_companies
 from usagelens.schemas import ACTIVITY_COLUMNS, ACTIVITY_STORED, COMPANY_DIM
 from usagelens.sources.recent import ACTIVITY, earlier_rows, forget_recent
 from usagelens.sources.store import TableStore
@@ -95,11 +95,15 @@ def _day(store: TableStore, d) -> DataFrame:
 def day_metrics(store: TableStore, day_rows: DataFrame, d, as_of: Column | None, now) -> DataFrame:
     """The day's rows with the six metrics computed over the table's earlier rows.
 
-    Of earlier rows, only the latest ones are read, with the key and the two measures.
+    Of earlier rows, only the latest ones are read, with the key and the two measures, and
+    only those of companies that have a row on the day go through the windows.
     """
-    day = as_date(d)
-    history = earlier_rows(store, day).unionByName(day_rows.drop(*act.METRIC_COLUMNS), allowMissingColumns=True)
-    fresh = act.with_metrics(history, as_of).where(F.col("activity_date") == F.lit(day))
+    companies = day_rows.select(F.col("company_id").alias("_id")).distinct()
+    earlier = earlier_rows(store, as_date(d)).join(companies, F.col("company_id").eqNullSafe(F.col("_id")), "left_semi")
+    # The day's rows are marked, not compared with a date: then Spark compiles the same code for every day, once.
+    earlier = earlier.withColumn("_on_day", F.lit(False))
+    on_day = day_rows.drop(*act.METRIC_COLUMNS).withColumn("_on_day", F.lit(True))
+    fresh = act.with_metrics(earlier.unionByName(on_day, allowMissingColumns=True), as_of).where("_on_day")
     return fresh.withColumn("updated_at", F.lit(now).cast("timestamp")).select(*ACTIVITY_STORED)
 
 
@@ -146,13 +150,24 @@ def run_daily(store: TableStore, crm: DataFrame, usage: DataFrame, load_date, no
     return _day(store, d)
 
 
+def by_day(store: TableStore, rows: DataFrame, day: str) -> DataFrame:
+    """A copy of ``rows`` with a partition for each value of the date column ``day``, so that
+    a run of one day reads that day's files only."""
+    folder = scratch_dir(store.spark, f"by-{day}")
+    rows.hint("rebalance", day).write.partitionBy(day).parquet(folder)
+    return store.spark.read.schema(rows.schema).parquet(folder)
+
+
 def run_days(store: TableStore, crm: DataFrame, usage: DataFrame, start, end, now) -> list[dt.date]:
     """Run the daily job for each day from ``start`` to ``end`` in date order, each run
     reading the state the previous one left. A day whose CRM file repeats a key fails
     and is skipped whole; later days go on. Returns the failed days."""
     failed = []
     d, last = as_date(start), as_date(end)
-    repeats = crm_repeats(crm, d, last + dt.timedelta(days=1))
+    next_day = last + dt.timedelta(days=1)
+    repeats = crm_repeats(crm, d, next_day)
+    crm = by_day(store, act.in_window(crm, "file_date", d, next_day).select("file_date", "company_id", *CRM_ATTRS), "file_date")
+    usage = by_day(store, act.in_window(usage, "date", d, last).select("date", "company_id", "active_users", "events"), "date")
     while d <= last:
         try:
             run_daily(store, crm, usage, d, now, repeats=repeats)

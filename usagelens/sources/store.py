@@ -207,6 +207,8 @@ class TableStore:
 
     def drop_partitions(self, table: str, values) -> None:
         """Remove the partitions with the given values, files and catalog entries."""
+        if not values:
+            return
         spec = TABLES[table]
         data_cols = ", ".join(
             f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in spec.schema.fields if f.name != spec.partition
