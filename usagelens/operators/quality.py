@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from usagelens.functions.expressions import as_date, date_range, utc_date
 from usagelens.schemas import CRM_LENGTH_LIMITS, USAGE_LENGTH_LIMITS
 
+# Rows that one task groups when nearly every row has a key of its own.
+ROWS_PER_TASK = 250_000
+
 _FINDING = ["table_name", "rule", "column_name", "key_value", "file_date", "n"]
 
 
@@ -88,10 +91,16 @@ def crm_duplicate_keys(crm: DataFrame) -> DataFrame:
 
 
 def duplicate_file_loads(usage: DataFrame) -> DataFrame:
-    """Staged files and dates holding rows loaded more than once (NULL equal to NULL)."""
-    groups = usage.groupBy("src_file_name", "date", "company_id", "active_users", "events", "raw_json").agg(
-        F.count(F.lit(1)).alias("c")
-    )
+    """Staged files and dates holding rows loaded more than once (NULL equal to NULL).
+
+    Nearly every row is a group of its own, so a task's memory goes by its rows and their width: the
+    JSON text is compared by its SHA-256, and rows are dealt out before they are grouped, to as
+    many tasks as keep each one small.
+    """
+    key = ["src_file_name", "date", "company_id", "active_users", "events", "digest"]
+    rows = usage.withColumn("digest", F.unhex(F.sha2("raw_json", 256))).select(*key)
+    tasks = usage.count() // ROWS_PER_TASK + 1
+    groups = rows.repartition(tasks, *key).groupBy(*key).agg(F.count(F.lit(1)).alias("c"))
     return (
         groups.where(F.col("c") > 1)
         .groupBy("src_file_name", "date")
