@@ -182,3 +182,20 @@ def test_a_job_whose_crm_file_repeats_a_company_changes_nothing(spark, tiny_dir,
         assert sorted(got.collect()) == sorted(read_table(spark, tiny_dir, "company_dim").select(got.columns).collect())
     else:
         assert got.isEmpty()
+
+
+def test_day_digests_tell_changed_days_from_unchanged_ones(spark, tiny_dir):
+    day = dt.date(2025, 6, 20)
+    store = D.seeded_store(spark, tiny_dir, D.EARLIER_RUN)
+    before = D.date_digests(store, day)
+    assert min(before) == day and len(before) == 11
+    rows = D._day(store, day + dt.timedelta(days=2)).checkpoint()
+    store.overwrite_partitions(D.ACTIVITY, rows)  # the same rows, written again
+    assert D.date_digests(store, day) == before
+    # A made-up correction: a value that was missing is now an empty text.
+    store.overwrite_partitions(D.ACTIVITY, rows.withColumns({"country": F.lit(None), "events": F.lit(0)}))
+    missing = D.date_digests(store, day)
+    store.overwrite_partitions(D.ACTIVITY, rows.withColumns({"country": F.lit(""), "events": F.lit(0)}))
+    empty = D.date_digests(store, day)
+    changed = [{d for d in before if a[d] != b[d]} for a, b in ((before, missing), (missing, empty))]
+    assert changed == [{day + dt.timedelta(days=2)}] * 2

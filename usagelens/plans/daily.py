@@ -252,6 +252,13 @@ def purge_staging(store: TableStore, d, which: str = "both") -> DataFrame:
     return store.spark.createDataFrame(out, "table_name string, rows_removed bigint, rows_left bigint")
 
 
+def date_digests(store: TableStore, start: dt.date) -> dict[dt.date, tuple]:
+    """Row count and sum of row hashes of each activity date from ``start`` on: where they stay, the rows did."""
+    rows = store.read(ACTIVITY).where(F.col("activity_date") >= F.lit(start))
+    row_hash = F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in ACTIVITY_COLUMNS]).cast("decimal(20,0)")
+    return {r[0]: (r[1], r[2]) for r in rows.groupBy("activity_date").agg(F.count("*"), F.sum(row_hash)).collect()}
+
+
 def replay_day(store: TableStore, crm: DataFrame, corrected: DataFrame, d, now) -> DataFrame:
     """Roll back day ``d``, restage its corrected usage, rerun the day and refresh the
     later rows whose frames include it.
@@ -265,19 +272,14 @@ def replay_day(store: TableStore, crm: DataFrame, corrected: DataFrame, d, now)
     affected = before.unionByName(corrected.where(F.col("date") == F.lit(day)).select("company_id")).distinct()
     affected = affected.checkpoint(eager=True)
 
-    def from_day() -> DataFrame:
-        rows = store.read(ACTIVITY).where(F.col("activity_date") >= F.lit(day))
-        return rows.join(affected, "company_id", "left_semi").select(*ACTIVITY_COLUMNS)
-
-    old = from_day().checkpoint(eager=True)
+    old = date_digests(store, day)
     rollback_day(store, day)
     store.drop_partitions(STAGED_USAGE, [day])
     store.append(STAGED_USAGE, corrected.where(F.col("date") == F.lit(day)))
     run_daily(store, crm, store.read(STAGED_USAGE), day, now, merge_crm=False)
     refresh_later_metrics(store, day, now, affected)
-    new = from_day()
-    changed = old.exceptAll(new).unionByName(new.exceptAll(old))
-    last = changed.agg(F.max("activity_date")).first()[0] or day
+    new = date_digests(store, day)
+    last = max((d for d in old.keys() | new.keys() if old.get(d) != new.get(d)), default=day)
     return store.read(ACTIVITY).where(F.col("activity_date").between(F.lit(day), F.lit(last))).select(*ACTIVITY_COLUMNS)
 
 
