@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter
 from itertools import combinations, pairwise
@@ -19,6 +20,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from usagelens.llm import disclosure, mixing, packing, quality, repetition, secret_scan, simhash, toxicity
+from usagelens.llm.tables import saved
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, blob string, part int"
 SOME = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -335,6 +337,21 @@ def test_perplexity_matches_a_plain_model(spark):
         assert r["logp"] == pytest.approx(sum(logp(*p) for p in pairwise(classes[r["doc_id"]])))
 
 
+def test_saved_results_leave_no_exchanged_files(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def exchanged():
+        return {f for f in files.getAllFiles().mkString("|").split("|") if f.endswith(".data")}
+
+    before = exchanged()
+    assert saved(spark.range(1_000).repartition(3, "id"), "numbers").count() == 1_000
+    wait_until = time.monotonic() + 20
+    while (left := exchanged() - before) and time.monotonic() < wait_until:
+        time.sleep(0.2)
+    # the count itself exchanges one row for each task
+    assert sum(os.path.getsize(f) for f in left) < 1_000
+
+
 def test_class_numbers_beyond_16_bits():
     texts = [[4, 4], [4, 70_000, 9_000_000, 70_000, 9_000_000, 4], [4, (1 << quality.BITS) - 1, 4]]
     packed = pd.Series([quality._packed(np.array(t))[2] for t in texts])

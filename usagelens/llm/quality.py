@@ -7,9 +7,9 @@ root of its size, so every task can hold it. Rarer words fall into classes by th
 which share their probability evenly among words.
 
 Each document's classes are written once. The bigrams of trusted documents are summed and
-meet the statistics of their contexts. To score documents, each task sends bigrams to
-the shard that holds their counts; every shard returns its part of each document's
-log-probability.
+meet the statistics of their contexts. To score documents, a task asks once for the count of
+every different bigram in its part of the documents. What travels is the documents' classes and
+these lists, never the whole table of bigrams for each task.
 """
 
 from __future__ import annotations
@@ -120,7 +120,10 @@ def frequent_words(texts: DataFrame, rarity: float = 1e-3) -> list[str]:
             found.update({word: n for word, n in total.items() if n >= least[own_lang]})
         return pd.DataFrame({"word": list(found), "n": list(found.values())}, dtype=object)
 
-    frequent = texts.select("text", lang).mapInPandas(counted, WORD_COUNTS).groupBy("shard").applyInPandas(added, "word string, n long")
+    frequent = saved(
+        texts.select("text", lang).mapInPandas(counted, WORD_COUNTS).groupBy("shard").applyInPandas(added, "word string, n long"),
+        "frequent-words",
+    )
     return [r["word"] for r in sorted(frequent.collect(), key=lambda r: (-r["n"], r["word"]))]
 
 
@@ -150,17 +153,25 @@ def _packed(ids: np.ndarray) -> tuple[int, int, bytes]:
     return len(ids) - 2, int((ids < EDGE).sum()), zlib.compress(parts, 1)
 
 
+def _pairs(classes: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the bigram at every position of some documents."""
+    texts = [zlib.decompress(packed) for packed in classes]
+    sizes = np.array([len(text) // 3 for text in texts])
+    low = np.frombuffer(b"".join(text[: 2 * n] for text, n in zip(texts, sizes, strict=True)), np.uint16)
+    high = np.frombuffer(b"".join(text[2 * n :] for text, n in zip(texts, sizes, strict=True)), np.uint8)
+    ids = low.astype(np.int64) + (high.astype(np.int64) << 16)
+    within = np.ones(len(ids), bool)
+    within[sizes.cumsum() - 1] = False  # no bigram goes from one text to the next
+    return np.repeat(np.arange(len(texts)), sizes - 1), ((ids[:-1] << BITS) + ids[1:])[within[:-1]]
+
+
 def _bigrams(classes: pd.Series) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
     """Distinct bigrams of some documents at a time: which rows, row of each bigram, bigram, count."""
     for start in range(0, len(classes), 1_000):
-        texts = [zlib.decompress(packed) for packed in classes[start : start + 1_000]]
-        sizes = np.array([len(text) // 3 for text in texts])
-        low = np.frombuffer(b"".join(text[: 2 * n] for text, n in zip(texts, sizes, strict=True)), np.uint16)
-        high = np.frombuffer(b"".join(text[2 * n :] for text, n in zip(texts, sizes, strict=True)), np.uint8)
-        ids = low.astype(np.int64) + (high.astype(np.int64) << 16)
-        keys = (np.repeat(np.arange(len(texts)), sizes)[:-1] << 2 * BITS) + (ids[:-1] << BITS) + ids[1:]
-        keys, n = np.unique(np.delete(keys, sizes.cumsum()[:-1] - 1), return_counts=True)
-        yield slice(start, start + len(texts)), keys >> 2 * BITS, keys & (1 << 2 * BITS) - 1, n
+        some = slice(start, min(start + 1_000, len(classes)))
+        row, pairs = _pairs(classes[some])
+        keys, n = np.unique((row << 2 * BITS) + pairs, return_counts=True)
+        yield some, keys >> 2 * BITS, keys & (1 << 2 * BITS) - 1, n
 
 
 def _bigram_counts(packed: DataFrame) -> DataFrame:
@@ -178,6 +189,14 @@ class Model(NamedTuple):
 
     unigram: np.ndarray  # log-probability of a class without context
     backoff: np.ndarray  # log-weight of a context for bigrams it was never seen with
+    occurrences: np.ndarray  # of a class as context; 1 if it was never seen
+    discounts: np.ndarray  # for bigrams seen 0, 1, 2 and more times
+
+    def logp(self, pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Log-probability of bigrams that were seen ``n`` times."""
+        first, second = pairs >> BITS, pairs & SECOND
+        kept = n - self.discounts[np.minimum(n, 3)]
+        return np.log(kept / self.occurrences[first] + np.exp(self.backoff[first] + self.unigram[second]))
 
 
 def _discounts(n: Column | str) -> list[Column]:
@@ -203,14 +222,12 @@ def _discount(n: str, d: tuple[float, float, float]) -> Column:
 def train(packed: DataFrame, size: int) -> tuple[Model, DataFrame]:
     """Fit the model to the packed classes of trusted documents over ``size`` classes.
 
-    Returns the model's bounded part and the table of seen bigrams (pair, logp). An empty
+    Returns the model's bounded part and the table of seen bigrams (pair, n, logp). An empty
     table gives a model that finds all classes equally likely.
     """
-    pairs = saved(
-        _bigram_counts(packed).select(
-            "pair", "n", F.shiftright("pair", BITS).alias("context"), F.col("pair").bitwiseAND(SECOND).alias("next")
-        ),
-        "bigram-counts",
+    counts = saved(_bigram_counts(packed).sortWithinPartitions("pair"), "bigram-counts")  # sorted, they take less space
+    pairs = counts.select(
+        "pair", "n", F.shiftright("pair", BITS).alias("context"), F.col("pair").bitwiseAND(SECOND).alias("next")
     )
     d2 = modified_discounts(*(x or 0 for x in pairs.agg(*_discounts("n")).first()))
     follows = pairs.groupBy("next").agg(F.count("*").alias("n"))  # distinct contexts of each class
@@ -230,87 +247,70 @@ def train(packed: DataFrame, size: int) -> tuple[Model, DataFrame]:
     for row in contexts.collect():
         occurrences[row["context"]], held_back[row["context"]] = row["all"], row["held_back"]
 
-    def estimated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            pair, n = batch["pair"].to_numpy(np.int64), batch["n"].to_numpy(np.int64)
-            first, second = pair >> BITS, pair & SECOND
-            kept = n - np.array(d2)[np.minimum(n, 3) - 1]
-            logp = np.log((kept + held_back[first] * unigram[second]) / occurrences[first])
-            yield pd.DataFrame({"pair": pair, "logp": logp})
+    model = Model(np.log(unigram), np.log(held_back / occurrences), occurrences, np.array([0.0, *d2]))
 
-    seen = pairs.select("pair", "n").mapInPandas(estimated, "pair long, logp double")
-    return Model(np.log(unigram), np.log(held_back / occurrences)), seen
+    def estimated(pair: pd.Series, n: pd.Series) -> pd.Series:
+        return pd.Series(model.logp(pair.to_numpy(np.int64), n.to_numpy(np.int64)))
 
+    return model, counts.withColumn("logp", F.pandas_udf(estimated, "double")("pair", "n"))
 
-REQUEST = "shard int, part int, docs binary, sizes binary, pairs binary, counts binary"
 
+def _shard(pairs: Column | np.ndarray, shards: int) -> Column | np.ndarray:
+    """The shard that holds a bigram's count."""
+    return pairs % 1_000_003 % shards
 
-def _requests(packed: DataFrame, shards: int, parts: int) -> DataFrame:
-    """For each batch of documents and shard, the shard's bigrams of each document.
 
-    Columns hold packed arrays: document ids, bigrams per document, bigrams and their counts.
-    ``part`` spreads the batches over tasks.
-    """
-
-    def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for some, row, pairs, n in _bigrams(batch["classes"]):
-                ids, shard = batch["doc_id"][some].to_numpy(np.int64), _shard(pairs, shards)
-                rows = []
-                for k in range(shards):
-                    own = shard == k
-                    sizes = np.bincount(row[own], minlength=len(ids)).astype(np.int32)
-                    arrays = ids, sizes, pairs[own], n[own].astype(np.int32)
-                    rows.append((k, int(ids[0] % parts), *(zlib.compress(array.tobytes(), 1) for array in arrays)))
-                yield pd.DataFrame(rows, columns=[c.split()[0] for c in REQUEST.split(", ")])
-
-    return packed.select("doc_id", "classes").mapInPandas(asked, REQUEST)
+def _zipped(values: np.ndarray) -> bytes:
+    """Whole numbers from 0, compressed byte by byte of all values: upper bytes are mostly zero."""
+    return zlib.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def _shard(pairs: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of a bigram: a multiplicative hash of both classes."""
-    return ((pairs * 0x9E3779B1) >> 16 & 0x7FFFFFFF) % shards
+def _unzipped(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
 
 
 def score(packed: DataFrame, model: Model, seen: DataFrame, task_docs: int = 5_000) -> DataFrame:
     """doc_id and logp, the log-probability of each document's classes; repeated ids are merged.
 
-    Tasks are pairs of a shard of the bigram table and a part of the documents. Both numbers
-    grow with the square root of the input, so neither copies of the table nor messages
-    between tasks dominate.
+    Documents are dealt into parts of about ``task_docs`` and the counts of bigrams into shards.
+    Each part asks every shard for the counts of its different bigrams, of which it has
+    far fewer than words.
     """
-    tasks = max(1, packed.count() / task_docs)
-    shards = math.ceil(math.sqrt(tasks))
-    parts = math.ceil(tasks / shards)
-
-    def answered(table_part: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
-        table_part = table_part.sort_values("pair")
-        known, logp = table_part["pair"].to_numpy(np.int64), table_part["logp"].to_numpy(float)
-        out = []
+    parts = math.ceil(max(1, packed.count()) / task_docs)
+    shards = math.ceil(4 * math.sqrt(parts))
+
+    def asked(docs: pd.DataFrame) -> pd.DataFrame:
+        pairs = np.unique(_pairs(docs["classes"])[1])
+        shard = _shard(pairs, shards)
+        rows = [(k, docs["part"].iloc[0], _zipped(np.diff(pairs[shard == k], prepend=0))) for k in range(shards)]
+        return pd.DataFrame(rows, columns=["shard", "part", "pairs"])
+
+    def answered(counts: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
+        counts = counts.sort_values("pair")
+        # an end beyond all bigrams, so that every search finds a place
+        known, n = np.append(counts["pair"].to_numpy(np.int64), 1 << 2 * BITS), np.append(counts["n"].to_numpy(np.int64), 0)
+        rows = []
         for r in requests.itertuples():
-            ids, pairs = (np.frombuffer(zlib.decompress(part), np.int64) for part in (r.docs, r.pairs))
-            sizes, counts = (np.frombuffer(zlib.decompress(part), np.int32) for part in (r.sizes, r.counts))
-            value = model.backoff[pairs >> BITS] + model.unigram[pairs & SECOND]
-            if len(known):
-                at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
-                value = np.where(known[at] == pairs, logp[at], value)
-            total = np.bincount(np.repeat(np.arange(len(ids)), sizes), value * counts, len(ids))
-            out.append(pd.DataFrame({"doc_id": ids, "logp": total}))
-        return pd.concat(out) if out else pd.DataFrame({"doc_id": [], "logp": []})
-
-    def shard_of(pairs: pd.Series) -> pd.Series:
-        return pd.Series(_shard(pairs.to_numpy(np.int64), shards).astype(np.int32))
-
-    known = seen.withColumns({
-        "shard": F.pandas_udf(shard_of, "int")("pair"),
-        "part": F.explode(F.sequence(F.lit(0), F.lit(parts - 1))),
-    })
-    return (
-        known.groupBy("shard", "part")
-        .cogroup(_requests(packed, shards, parts).groupBy("shard", "part"))
-        .applyInPandas(answered, "doc_id long, logp double")
-        .groupBy("doc_id").agg(F.sum("logp").alias("logp"))
-    )
+            pairs = _unzipped(r.pairs).cumsum()
+            at = np.searchsorted(known, pairs)
+            rows.append((r.part, r.shard, _zipped(np.where(known[at] == pairs, n[at], 0))))
+        return pd.DataFrame(rows, columns=["part", "shard", "counts"])
+
+    def summed(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        row, pairs = _pairs(docs["classes"])
+        pairs, at = np.unique(pairs, return_inverse=True)
+        shard, n = _shard(pairs, shards), np.zeros(len(pairs), np.int64)
+        for r in answers.itertuples():
+            n[shard == r.shard] = _unzipped(r.counts)
+        total = np.bincount(row, model.logp(pairs, n)[at], len(docs))
+        return pd.DataFrame({"doc_id": docs["doc_id"], "logp": total}).groupby("doc_id", as_index=False).sum()
+
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("part")
+    docs = packed.select("doc_id", "classes", part).groupBy("part")
+    requests = docs.applyInPandas(asked, "shard int, part int, pairs binary")
+    counts = seen.select("pair", "n", _shard(F.col("pair"), shards).cast("int").alias("shard"))
+    answers = counts.groupBy("shard").cogroup(requests.groupBy("shard")).applyInPandas(answered, "part int, shard int, counts binary")
+    return docs.cogroup(answers.groupBy("part")).applyInPandas(summed, "doc_id long, logp double")
 
 
 def judge(
