@@ -17,14 +17,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from usagelens.llm import mixing, packing, quality, secret_scan, simhash
-from usagelens.llm.tables import table
+from usagelens.llm.tables import saved, table
 from usagelens.session import checkpoint_root, scratch_dir
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents whose perplexity is above their language's threshold."""
     trusted = quality.trusted_documents(table(spark, data_dir, "labels"))
-    rejected = quality.judge(docs, trusted).where("not kept").select("doc_id")
+    # saved first: Spark then knows how few they are, and the texts needn't travel to meet them
+    rejected = saved(quality.judge(docs, trusted).where("not kept").select("doc_id"), "rejected")
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -21,6 +21,13 @@ def test_stages_keep_columns_and_take_effect(spark, tiny_dir):
     assert docs.groupBy("sequence_id").sum("length").agg({"sum(length)": "max"}).first()[0] <= 2048
 
 
+def test_texts_dont_travel_to_meet_a_few_rejected_ids(spark, tiny_dir):
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
+    kept = corpus_pipeline.reject_low_quality(spark, docs, tiny_dir)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_named_run_goes_on_after_finished_stages(spark, monkeypatch, tmp_path):
     docs = spark.createDataFrame([(1, "a b"), (None, "c"), (2, None)], "doc_id long, text string")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
