@@ -35,13 +35,11 @@ def read_staged_stream(spark: SparkSession, source: str, files_per_batch: int =
     )
 
 
-def dependent_rows(rows: DataFrame, touched: DataFrame) -> DataFrame:
-    """Rows of the touched companies whose 30-row frame includes a touched date: the
-    touched rows themselves and, per company, up to 29 rows after each of them."""
-    flagged = rows.join(touched.withColumn("_t", F.lit(1)), KEY, "left")
-    pos = Window.partitionBy("company_id").orderBy("activity_date")
-    frame = pos.rowsBetween(-(act.ROWS_30 - 1), Window.currentRow)
-    return flagged.withColumn("_dep", F.max("_t").over(frame)).where(F.col("_dep").isNotNull()).drop("_t", "_dep")
+def dependent_rows(rows: DataFrame) -> DataFrame:
+    """Rows whose 30-row frame includes a ``touched`` row: the touched rows themselves and, per
+    company, up to 29 rows after each of them."""
+    frame = act.company_order().rowsBetween(-(act.ROWS_30 - 1), Window.currentRow)
+    return rows.withColumn("_dep", F.max("touched").over(frame)).where("_dep").drop("touched", "_dep")
 
 
 def apply_batch(store: TableStore, dim: DataFrame, batch: DataFrame, batch_id: int, now=None) -> None:
@@ -64,11 +62,15 @@ def apply_batch(store: TableStore, dim: DataFrame, batch: DataFrame, batch_id: i
         .join(touched.select("company_id").distinct(), "company_id", "left_semi")
         .join(touched, KEY, "left_anti")
         .withColumnRenamed("activity_date", "date")
-        .unionByName(rebuilt)
     )
-    fresh = act.with_metrics(act.shape_activity_rows(act.enrich_usage(usage, dim)))
+
+    def shaped(daily: DataFrame, is_touched: bool) -> DataFrame:
+        return act.shape_activity_rows(act.enrich_usage(daily, dim)).withColumn("touched", F.lit(is_touched))
+
+    # marked while they meet, so that the finished rows needn't be joined to the keys again
+    fresh = act.with_metrics(shaped(usage, False).unionByName(shaped(rebuilt, True)))
     clock = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
-    changed = dependent_rows(fresh, touched)
+    changed = dependent_rows(fresh)
     stored = table.where(F.col("activity_date") >= F.lit(days[0])).select(*KEY, F.col("created_at").alias("_created"))
     out = (
         changed.join(stored, KEY, "left")
@@ -78,8 +80,9 @@ def apply_batch(store: TableStore, dim: DataFrame, batch: DataFrame, batch_id: i
     )
     dates = [r[0] for r in out.select("activity_date").distinct().collect()]
     kept = table.where(F.col("activity_date").isin(dates)).join(out.select(*KEY), KEY, "left_anti")
+    kept = kept.select(*ACTIVITY_STORED).checkpoint(eager=True)
     forget_recent(store, days[0])
-    store.overwrite_partitions(ACTIVITY, kept.unionByName(out))
+    store.overwrite_partitions(ACTIVITY, kept.unionByName(out), reads_target=False)
 
 
 def start_activity(
