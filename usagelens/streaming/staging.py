@@ -40,18 +40,24 @@ def read_landing_stream(spark: SparkSession, landing: str, files_per_batch: int
     )
 
 
-def number_lines(batch: DataFrame) -> DataFrame:
-    """``(file_name, line_no, line)`` for the lines of a micro-batch of whole files:
-    each line's position in its split plus the line count of the file's earlier splits."""
-    raw = batch.withColumn("_o", F.monotonically_increasing_id()).checkpoint(eager=True)
-    splits = raw.groupBy("_path", "_block").agg(F.min("_o").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    in_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+def batch_records(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of a micro-batch of whole files that can be staged, and its refused lines.
+
+    Every line is parsed once and stays where it was read. Only refused lines get their number in
+    the file: the position in their split plus the line count of the file's earlier splits.
+    """
+    place = F.struct("_block", F.monotonically_increasing_id().alias("_o")).alias("line_no")
+    tagged = landed.tagged_records(batch.select(F.col("_path").alias("file_name"), place, "line"))
+    refused_line = F.when(F.col("_reason").isNotNull(), F.col("line"))
+    frozen = tagged.withColumn("line", refused_line).checkpoint(eager=True)
+    good, bad = landed.split_records(frozen)
+
+    splits = frozen.groupBy("file_name", "line_no._block").agg(F.min("line_no._o").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    in_file = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_before", F.coalesce(F.sum("_n").over(in_file), F.lit(0)))
-    return raw.join(offsets, ["_path", "_block"]).select(
-        F.col("_path").alias("file_name"),
-        (F.col("_o") - F.col("_first") + F.col("_before") + 1).cast("bigint").alias("line_no"),
-        "line",
-    )
+    number = (F.col("line_no._o") - F.col("_first") + F.col("_before") + 1).cast("bigint")
+    numbered = bad.withColumn("_block", F.col("line_no._block")).join(offsets, ["file_name", "_block"])
+    return good, numbered.select("file_name", number.alias("line_no"), "reason", "line")
 
 
 def _prepared(store: TableStore, folder: str) -> DataFrame:
@@ -75,19 +81,19 @@ def stage_batch(store: TableStore, batch: DataFrame, batch_id: int, now=None, st
     done = (F.col("batch_id") == batch_id) & (F.col("stream") == stream)
     if store.read(BATCHES).where(done).limit(1).count():
         return
-    good, bad = landed.loadable_records(number_lines(batch))
+    good, bad = batch_records(batch)
     bad.write.mode("overwrite").parquet(f"{store.root}/_quarantine/usage_lines/stream={stream}/batch_id={batch_id}")
     folder = f"{store.root}/_prepared/{stream}"
-    before = _prepared(store, folder).where(F.col("batch_id") == batch_id).drop("batch_id").checkpoint(eager=True)
+    before = _prepared(store, folder).where(F.col("batch_id") == batch_id).drop("batch_id")
     if dates := [r[0] for r in before.select("date").distinct().collect()]:
         staged = store.read(STAGED_USAGE).where(F.col("date").isin(dates)).select(*before.columns)
         kept = staged.exceptAll(before).checkpoint(eager=True)
         emptied = set(dates) - {r[0] for r in kept.select("date").distinct().collect()}
         store.overwrite_partitions(STAGED_USAGE, kept, reads_target=False)
         store.drop_partitions(STAGED_USAGE, sorted(emptied))
-    rows = landed.staged_rows(good, now if now is not None else F.current_timestamp()).checkpoint(eager=True)
+    rows = landed.staged_rows(good, now if now is not None else F.current_timestamp())
     rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(folder)
-    store.append(STAGED_USAGE, rows)
+    store.append(STAGED_USAGE, _prepared(store, folder))
     store.append(BATCHES, store.spark.createDataFrame([(stream, batch_id)], "stream string, batch_id long"))
 
 
