@@ -1,10 +1,13 @@
-"""How the streams spread their work: over made-up files."""
+"""How the streams spread their work: over made-up files and events."""
 
 from __future__ import annotations
 
+import datetime as dt
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
-from usagelens.streaming import staging
+from usagelens.streaming import events, staging
 
 
 def _with_conf(spark, key, value, run):
@@ -36,3 +39,20 @@ def test_refused_lines_are_numbered_and_records_stay_where_they_were_read(spark,
     assert sorted(r.company_id for r in good.collect()) == sorted(f"c{i}" for i in range(1, 401) if i % 50 for _ in "ab")
     assert "Exchange" not in good._jdf.queryExecution().sparkPlan().toString()
     assert "Join" not in good._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_state_of_the_redelivery_removal_has_few_partitions(spark, tmp_path):
+    t = dt.datetime(2025, 1, 1, 12)
+    rows = [(i, "c", t.date(), 1, t, t + dt.timedelta(minutes=m)) for m in (1, 2) for i in range(20)]
+    schema = "event_id bigint, company_id string, date date, events bigint, ts timestamp, arrived_at timestamp"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/feed")
+
+    def run():
+        events.start_dedupe(spark, f"{tmp_path}/feed", f"{tmp_path}/out", f"{tmp_path}/progress").awaitTermination()
+        assert spark.conf.get(events.STATE_PARTITIONS) == "40"
+
+    _with_conf(spark, "spark.sql.shuffle.partitions", "40", run)
+    kept = spark.read.parquet(f"{tmp_path}/out")
+    assert (kept.count(), kept.select("event_id").distinct().count()) == (20, 20)
+    partitions = [p for p in Path(tmp_path, "progress", "state", "0").iterdir() if p.name.isdigit()]
+    assert len(partitions) <= 2 * spark.sparkContext.defaultParallelism
