@@ -15,6 +15,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -352,6 +353,29 @@ def test_saved_results_leave_no_exchanged_files(spark):
     assert sum(os.path.getsize(f) for f in left) < 1_000
 
 
+def test_words_and_classes_of_odd_texts():
+    """Splitting and classing whole columns agrees with doing so word by word; the texts are made up."""
+    rng = np.random.default_rng(5)
+    signs = list(" \t\n\r\x0b\x0c\x00\x1c\x1f\x85\xa0\u3000aZéÉßǅªʰ東5٣.-'$")
+    texts = [None, "", " \n ", "one", " two  three\n", *("".join(rng.choice(signs, 20)) for _ in range(3_000))]
+    sizes, words = quality.words_of(pa.array(texts))
+    want = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for text in texts]
+    assert sizes.tolist() == [len(found) for found in want] and words.to_pylist() == [w for found in want for w in found]
+    classes = {"one": 5, "a": 6}
+    numbers = quality.class_numbers(words, pa.array(list(classes)))
+    assert numbers.tolist() == [classes[w] if w in classes else quality.SHAPES.index(quality.shape(w)) for w in words.to_pylist()]
+
+
+def test_only_unusual_words_are_classed_one_by_one(monkeypatch):
+    """Each of them once, however often it occurs; all others are classed as a column."""
+    looked_at = []
+    own = quality.shape
+    monkeypatch.setattr(quality, "shape", lambda word: looked_at.append(word) or own(word))
+    _, words = quality.words_of(pa.array([f"{sentence(k, 200)} A-1 B-2" for k in range(100)]))
+    numbers = quality.class_numbers(words, pa.array(SOME[:4]))
+    assert sorted(looked_at) == ["A-1", "B-2"] and len(numbers) == 100 * 202
+
+
 def test_class_numbers_beyond_16_bits():
     texts = [[4, 4], [4, 70_000, 9_000_000, 70_000, 9_000_000, 4], [4, (1 << quality.BITS) - 1, 4]]
     packed = pd.Series([quality._packed(np.array(t))[2] for t in texts])

@@ -15,24 +15,29 @@ these lists, never the whole table of bigrams for each task.
 from __future__ import annotations
 
 import math
-import re
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm.tables import saved, table
 
-WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 #: Classes of rare words, then the class of a text's edges; frequent words follow.
 SHAPES = ("word", "capitals", "number", "other", "edge")
 EDGE = SHAPES.index("edge")
-MAX_KEPT = 200_000
+#: Matches only words whose shape is "word", and nearly all of them.
+PLAIN = r"""^[.,;:!?()"'-]*\p{L}\p{Ll}*[.,;:!?()"'-]*$"""
+#: Different words that a task collects before it sends their counts.
+MAX_KEPT = 500_000
+#: Bytes of text that a task splits into words at a time.
+SPLIT_BYTES = 8 << 20
 #: Text whose word counts one task adds up.
 SHARD_CHARS = 32 << 20
 #: Class numbers have 24 bits; a bigram is its first class, shifted by these, plus its second.
@@ -48,30 +53,66 @@ def shape(word: str) -> str:
     return "number" if core[:1].isdecimal() and core[-1:].isdecimal() else "other"
 
 
-class Vocabulary(dict):
-    """Word to class number; unknown words are classed by shape and remembered for a while."""
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about SPLIT_BYTES, as their words need several times that memory."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * SPLIT_BYTES // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
-    def __init__(self, words: list[str]):
-        super().__init__()
-        self.words = words
-        self.forget()
 
-    def forget(self) -> None:
-        self.clear()
-        self.update(zip(self.words, range(len(SHAPES), len(SHAPES) + len(self.words)), strict=True))
+def words_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """How many words each text has, and all their words in order.
+
+    Words are what stands between characters of ``[\\x20\\x09-\\x0D]``; null texts have none.
+    """
+    trimmed = pc.ascii_trim_whitespace(texts)
+    # splitting an empty text would give one empty word
+    split = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    return pc.fill_null(pc.list_value_length(split), 0).to_numpy(), split.flatten()
+
+
+def class_numbers(words: pa.Array, frequent: pa.Array) -> np.ndarray:
+    """The class of each word: its place among the frequent ones, or its shape."""
+    place = pc.index_in(words, value_set=frequent)
+    rare = words.filter(place.is_null())
+    shapes = np.full(len(rare), SHAPES.index("word"), np.int64)
+    # most rare words are plain ones; only the others are looked at one by one
+    other = pc.invert(pc.match_substring_regex(rare, PLAIN))
+    others = rare.filter(other).dictionary_encode()
+    known = [SHAPES.index(shape(word)) for word in others.dictionary.to_pylist()]
+    shapes[other.to_numpy(zero_copy_only=False)] = np.array(known, np.int64)[others.indices.to_numpy()]
+    found = pc.fill_null(place, 0).to_numpy().astype(np.int64) + len(SHAPES)
+    found[place.is_null().to_numpy(zero_copy_only=False)] = shapes
+    return found
+
+
+def _compressed(data: bytes) -> bytes:
+    """Compressed bytes after their original length."""
+    return len(data).to_bytes(4, "little") + pa.compress(data, "zstd", asbytes=True)
 
-    def __missing__(self, word: str) -> int:
-        if len(self) > len(self.words) + MAX_KEPT:
-            self.forget()
-        found = self[word] = SHAPES.index(shape(word))
-        return found
 
-    def classes(self, text: str | None) -> np.ndarray:
-        """Class numbers of a text, with an edge before and after."""
-        return np.array([EDGE, *map(self.__getitem__, WORDS.findall(text or "")), EDGE], np.int64)
+def _decompressed(packed: bytes) -> bytes:
+    return pa.decompress(packed[4:], int.from_bytes(packed[:4], "little"), "zstd", asbytes=True)
 
 
-WORD_COUNTS = "shard int, lang string, words binary, counts binary"
+def _added(counts: Iterable[tuple[pa.Array, np.ndarray]]) -> tuple[pa.Array, np.ndarray]:
+    """Different words in order and the sums of their counts."""
+    parts = [pa.table({"word": words, "n": n}) for words, n in counts]
+    total = pa.concat_tables(parts).group_by("word").aggregate([("n", "sum")]).sort_by("word").combine_chunks()
+    return total["word"].combine_chunks(), total["n_sum"].to_numpy()
+
+
+WORD_COUNTS = "shard long, lang string, words binary, counts binary"
+PACKED = "doc_id long, lang string, n_words long, n_rare long, classes binary"
+
+
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    """Rows as an Arrow batch with the columns of a schema of longs, strings and binaries."""
+    types = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+    fields = [column.split() for column in schema.split(", ")]
+    columns = zip(*rows, strict=True) if rows else [[] for _ in fields]
+    return pa.record_batch({name: pa.array(values, types[kind]) for (name, kind), values in zip(fields, columns, strict=True)})
 
 
 def frequent_words(texts: DataFrame, rarity: float = 1e-3) -> list[str]:
@@ -87,75 +128,75 @@ def frequent_words(texts: DataFrame, rarity: float = 1e-3) -> list[str]:
     least = {r["lang"]: max(2.0, rarity * (r["n"] or 0) ** (2 / 3)) for r in sizes}
     shards = 1 + sum(r["n"] or 0 for r in sizes) // SHARD_CHARS
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: defaultdict[str, Counter[str]] = defaultdict(Counter)
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: defaultdict[str, list[tuple[pa.Array, np.ndarray]]] = defaultdict(list)
 
-        def report() -> pd.DataFrame:
+        def report() -> pa.RecordBatch:
             rows = []
             for own_lang, counts in seen.items():
-                dealt = defaultdict(list)
-                for word in sorted(counts):  # neighbours in order compress well
-                    dealt[zlib.crc32(word.encode()) % shards].append(word)
-                for shard, words in dealt.items():
-                    n = np.fromiter(map(counts.__getitem__, words), np.int64, len(words))
-                    rows.append((shard, own_lang, *(zlib.compress(b, 1) for b in (" ".join(words).encode(), n.tobytes()))))
+                words, n = _added(counts)  # neighbours in order compress well
+                words = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+                shard = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % shards
+                order = np.argsort(shard, kind="stable")
+                for some in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
+                    if len(some):
+                        rows.append((int(shard[some[0]]), own_lang, _compressed(b" ".join(words[some])), _compressed(n[some].tobytes())))
             seen.clear()
-            return pd.DataFrame(rows, columns=["shard", "lang", "words", "counts"])
-
-        for batch in batches:
-            for own_lang, text in zip(batch["lang"], batch["text"], strict=True):
-                seen[own_lang].update(WORDS.findall(text or ""))
-                if sum(map(len, seen.values())) > MAX_KEPT:
-                    yield report()
+            return _batch(rows, WORD_COUNTS)
+
+        held = 0
+        for batch in _slices(batches):
+            for own_lang in batch["lang"].unique():
+                counts = words_of(batch["text"].filter(pc.equal(batch["lang"], own_lang)))[1].value_counts()
+                seen[own_lang.as_py()].append((counts.field("values"), counts.field("counts").to_numpy()))
+                held += len(counts)
+            if held > MAX_KEPT:
+                yield report()
+                held = 0
         yield report()
 
     def added(part: pd.DataFrame) -> pd.DataFrame:
         found: Counter[str] = Counter()
         for own_lang, rows in part.groupby("lang"):
-            total: Counter[str] = Counter()
-            for words, counts in zip(rows["words"], rows["counts"], strict=True):
-                counts = np.frombuffer(zlib.decompress(counts), np.int64).tolist()
-                for word, n in zip(zlib.decompress(words).decode().split(" "), counts, strict=True):
-                    total[word] += n
-            found.update({word: n for word, n in total.items() if n >= least[own_lang]})
+            words = words_of(pa.array([b" ".join(map(_decompressed, rows["words"])).decode()]))[1]
+            words, n = _added([(words, np.frombuffer(b"".join(map(_decompressed, rows["counts"])), np.int64))])
+            enough = n >= least[own_lang]
+            found.update(dict(zip(words.filter(pa.array(enough)).to_pylist(), n[enough].tolist(), strict=True)))
         return pd.DataFrame({"word": list(found), "n": list(found.values())}, dtype=object)
 
     frequent = saved(
-        texts.select("text", lang).mapInPandas(counted, WORD_COUNTS).groupBy("shard").applyInPandas(added, "word string, n long"),
+        texts.select("text", lang).mapInArrow(counted, WORD_COUNTS).groupBy("shard").applyInPandas(added, "word string, n long"),
         "frequent-words",
     )
     return [r["word"] for r in sorted(frequent.collect(), key=lambda r: (-r["n"], r["word"]))]
 
 
-PACKED = "doc_id long, lang string, n_words long, n_rare long, classes binary"
-
-
 def packed_classes(docs: DataFrame, words: list[str]) -> DataFrame:
     """The class numbers of each document's words, compressed.
 
     Frequent words have small numbers, so most upper bits are zero; they are stored apart.
     """
 
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = Vocabulary(words)
-        for batch in batches:
-            rows = []
-            for doc_id, lang, text in zip(batch["doc_id"], batch["lang"], batch["text"], strict=True):
-                rows.append((doc_id, lang, *_packed(vocabulary.classes(text))))
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in PACKED.split(", ")])
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edge = np.array([EDGE])
+        for batch in _slices(batches):
+            sizes, spoken = words_of(batch["text"])
+            found = np.split(class_numbers(spoken, pa.array(words, spoken.type)), sizes.cumsum()[:-1])
+            texts = [_packed(np.concatenate((edge, ids, edge))) for ids in found[: len(sizes)]]
+            yield _batch(list(zip(batch["doc_id"].to_pylist(), batch["lang"].to_pylist(), *zip(*texts), strict=True)), PACKED)
 
-    return docs.where("doc_id is not null").select("doc_id", "lang", "text").mapInPandas(packed, PACKED)
+    return docs.where("doc_id is not null").select("doc_id", "lang", "text").mapInArrow(packed, PACKED)
 
 
 def _packed(ids: np.ndarray) -> tuple[int, int, bytes]:
     """Number of words, of rare words, and the packed class numbers of a text with its edges."""
     parts = ids.astype(np.uint16).tobytes() + (ids >> 16).astype(np.uint8).tobytes()
-    return len(ids) - 2, int((ids < EDGE).sum()), zlib.compress(parts, 1)
+    return len(ids) - 2, int((ids < EDGE).sum()), _compressed(parts)
 
 
 def _pairs(classes: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """The row and the bigram at every position of some documents."""
-    texts = [zlib.decompress(packed) for packed in classes]
+    texts = [_decompressed(packed) for packed in classes]
     sizes = np.array([len(text) // 3 for text in texts])
     low = np.frombuffer(b"".join(text[: 2 * n] for text, n in zip(texts, sizes, strict=True)), np.uint16)
     high = np.frombuffer(b"".join(text[2 * n :] for text, n in zip(texts, sizes, strict=True)), np.uint8)
@@ -166,20 +207,29 @@ def _pairs(classes: pd.Series) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bigrams(classes: pd.Series) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """Distinct bigrams of some documents at a time: which rows, row of each bigram, bigram, count."""
+    """Distinct bigrams of some documents at a time: which rows, row of each bigram, bigram, count.
+
+    They come in the order of the bigrams.
+    """
     for start in range(0, len(classes), 1_000):
         some = slice(start, min(start + 1_000, len(classes)))
         row, pairs = _pairs(classes[some])
-        keys, n = np.unique((row << 2 * BITS) + pairs, return_counts=True)
-        yield some, keys >> 2 * BITS, keys & (1 << 2 * BITS) - 1, n
+        keys, n = np.unique((pairs << 10) + row, return_counts=True)
+        yield some, keys & (1 << 10) - 1, keys >> 10, n
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Different whole numbers from 0, in order; sorting them is much faster than hashing them."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) > 0]
 
 
 def _bigram_counts(packed: DataFrame) -> DataFrame:
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, _, pairs, counts in _bigrams(batch["classes"]):
-                keys, at = np.unique(pairs, return_inverse=True)
-                yield pd.DataFrame({"pair": keys, "n": np.bincount(at, counts, len(keys)).astype(np.int64)})
+            for start in range(0, len(batch), 2_000):
+                keys, n = np.unique(_pairs(batch["classes"][start : start + 2_000])[1], return_counts=True)
+                yield pd.DataFrame({"pair": keys, "n": n})
 
     return packed.select("classes").mapInPandas(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
@@ -262,11 +312,11 @@ def _shard(pairs: Column | np.ndarray, shards: int) -> Column | np.ndarray:
 
 def _zipped(values: np.ndarray) -> bytes:
     """Whole numbers from 0, compressed byte by byte of all values: upper bytes are mostly zero."""
-    return zlib.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    return _compressed(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
 def _unzipped(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+    return np.frombuffer(_decompressed(packed), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
 
 
 def score(packed: DataFrame, model: Model, seen: DataFrame, task_docs: int = 5_000) -> DataFrame:
@@ -280,7 +330,7 @@ def score(packed: DataFrame, model: Model, seen: DataFrame, task_docs: int = 5_0
     shards = math.ceil(4 * math.sqrt(parts))
 
     def asked(docs: pd.DataFrame) -> pd.DataFrame:
-        pairs = np.unique(_pairs(docs["classes"])[1])
+        pairs = _distinct(_pairs(docs["classes"])[1])
         shard = _shard(pairs, shards)
         rows = [(k, docs["part"].iloc[0], _zipped(np.diff(pairs[shard == k], prepend=0))) for k in range(shards)]
         return pd.DataFrame(rows, columns=["shard", "part", "pairs"])
@@ -297,12 +347,14 @@ def score(packed: DataFrame, model: Model, seen: DataFrame, task_docs: int = 5_0
         return pd.DataFrame(rows, columns=["part", "shard", "counts"])
 
     def summed(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        row, pairs = _pairs(docs["classes"])
-        pairs, at = np.unique(pairs, return_inverse=True)
+        bigrams = list(_bigrams(docs["classes"]))
+        pairs = _distinct(np.concatenate([found for _, _, found, _ in bigrams]))
         shard, n = _shard(pairs, shards), np.zeros(len(pairs), np.int64)
         for r in answers.itertuples():
             n[shard == r.shard] = _unzipped(r.counts)
-        total = np.bincount(row, model.logp(pairs, n)[at], len(docs))
+        logp, total = model.logp(pairs, n), np.zeros(len(docs))
+        for some, row, found, times in bigrams:
+            total[some] = np.bincount(row, times * logp[np.searchsorted(pairs, found)], some.stop - some.start)
         return pd.DataFrame({"doc_id": docs["doc_id"], "logp": total}).groupby("doc_id", as_index=False).sum()
 
     part = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("part")
