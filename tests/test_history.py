@@ -1,5 +1,7 @@
 """Activity history jobs against their reference SQL, on the small tables and the odd copy."""
 
+import datetime as dt
+
 import pytest
 
 from usagelens.plans import history as h
@@ -43,3 +45,33 @@ PAIRS = [
 def test_matches_reference_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(data_dir, sql))
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_published_table_joins_the_reports(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    sql = f"""SELECT a.*, m.est_monthly_active_users, q.data_quality_flag
+        FROM ({h.ACTIVITY_HISTORY_SQL}) a JOIN ({h.MONTHLY_USERS_LOWER_BOUND_SQL}) m USING (company_id, activity_date)
+        JOIN ({h.DATA_QUALITY_SQL}) q USING (company_id, activity_date)"""
+    assert_same(h.publish_activity_table(spark, data_dir).drop("engagement_score", "created_at", "updated_at"), duck(data_dir, sql))
+
+
+def test_published_rows_are_summed_once(spark):
+    """Made-up usage: repeats, a measure without values, no users, and a row without a date."""
+    d1, d2 = dt.date(2025, 1, 1), dt.date(2025, 1, 31)
+    usage = spark.createDataFrame(
+        [("a", d1, 5, 1), ("a", d1, 5, None), ("a", d2, None, 7), ("a", None, 9, 9), ("b", d1, 0, 3), ("b", d2, -1, 3), ("x", d1, 1, 1)],
+        "company_id string, date date, active_users long, events long",
+    )
+    dim = spark.createDataFrame(
+        [("a", "A", None, None, None), ("b", "B", None, None, None)],
+        "company_id string, name string, country string, industry_tag string, last_contact_at timestamp",
+    )
+    rows = h.declared_activity_rows(usage, dim, dt.datetime(2025, 2, 1))
+    # usage moves to be summed, its sums and the dimension to meet by company, finished rows to be written
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 4
+    got = {(r.company_id, r.activity_date): (r.active_users, r.est_monthly_active_users, r.data_quality_flag) for r in rows.collect()}
+    assert got == {
+        ("a", d1): (10, 10, "partial_history"), ("a", d2): (0, 0, "null_measure"),
+        ("b", d1): (0, 0, "inconsistent"), ("b", d2): (-1, -1, "negative_measure"), ("x", d1): (1, 1, "unknown_company"),
+    }

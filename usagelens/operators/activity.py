publish_activity_table: usage is summed once and finished rows move only to be written

Symptom: publishing the activity table shuffled about seven times the size of its input and read staged usage four times.
Evidence: the quality label and the monthly user estimate were computed apart and joined back by company and date, so the whole build ran twice and its widest rows were shuffled again for each join.
Fix: the label and the estimate are window columns over the same sorted rows and carry the other columns along; the score and the time stamps are added after the rows have been dealt out by date. The operator data_quality_flags now takes activity rows (built with gaps=True) instead of staged usage.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1195 -> 698 s, shuffle 5.35 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.82 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 587 -> 235 MB; at 6 GB of input CPU 5278 -> 2519 s, shuffle 29.61 -> 10.97 GB, spill 0.14 -> 0.00 GB, read 6.54 -> 4.79 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 1208 -> 773 MB; with hot keys, at 1 GB of input CPU 1095 -> 688 s, shuffle 4.79 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.74 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 554 -> 235 MB.

@@ -29,6 +29,8 @@ ROWS_30 = 30
 IDLE_MAX_USERS_7 = 3
 CONTACT_DAYS = 30
 DROP_NUMERATOR, DROP_DENOMINATOR = 3, 10  # 0.3, kept as integers so 30% exactly is not a drop
+# What the defaults hide: is the company in the dimension, and has a measure no staged value at all.
+GAPS = ["known", "null_measure"]
 
 
 def in_window(df: DataFrame, col: str, start=None, end=None) -> DataFrame:
@@ -40,18 +42,22 @@ def in_window(df: DataFrame, col: str, start=None, end=None) -> DataFrame:
     return df
 
 
-def daily_usage(usage: DataFrame, start=None, end=None) -> DataFrame:
+def daily_usage(usage: DataFrame, start=None, end=None, gaps: bool = False) -> DataFrame:
     """Sum ``active_users`` and ``events`` per exact company id and date.
 
     Repeated rows add up, NULLs are skipped and an all-NULL group gives 0; negative
-    values are summed as they are.
+    values are summed as they are. ``gaps`` adds ``null_measure``, true where such a 0
+    stands for a measure without any value.
     """
+    users, events = F.sum("active_users"), F.sum("events")
+    null_measure = [(users.isNull() | events.isNull()).alias("null_measure")] if gaps else []
     return (
         in_window(usage, "date", start, end)
         .groupBy("company_id", "date")
         .agg(
-            F.coalesce(F.sum("active_users"), F.lit(0)).cast("bigint").alias("active_users"),
-            F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("events"),
+            F.coalesce(users, F.lit(0)).cast("bigint").alias("active_users"),
+            F.coalesce(events, F.lit(0)).cast("bigint").alias("events"),
+            *null_measure,
         )
     )
 
@@ -75,6 +81,7 @@ def enrich_usage(daily: DataFrame, dim: DataFrame) -> DataFrame:
         "date",
         "active_users",
         "events",
+        *[c for c in daily.columns if c == "null_measure"],
         "name",
         "country",
         "industry_tag",
@@ -83,11 +90,11 @@ def enrich_usage(daily: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def shape_activity_rows(enriched: DataFrame) -> DataFrame:
+def shape_activity_rows(enriched: DataFrame, gaps: bool = False) -> DataFrame:
     """Activity rows from enriched daily usage.
 
     A missing or NULL name becomes ``'UNKNOWN'`` and NULL measures 0; the other CRM
-    fields stay NULL. ``source`` is always ``'merged'``.
+    fields stay NULL. ``source`` is always ``'merged'``. ``gaps`` keeps the columns ``GAPS``.
     """
     return enriched.select(
         "company_id",
@@ -99,6 +106,7 @@ def shape_activity_rows(enriched: DataFrame) -> DataFrame:
         F.coalesce(F.col("active_users"), F.lit(0)).cast("bigint").alias("active_users"),
         F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events"),
         F.lit("merged").alias("source"),
+        *(GAPS if gaps else []),
     )
 
 
@@ -197,18 +205,22 @@ def with_metrics(rows: DataFrame, as_of: Column | None = None) -> DataFrame:
     ).drop("_avg30", "_sd30", "_prev")
 
 
-def activity_rows_for(usage: DataFrame, dim: DataFrame, start=None, end=None) -> DataFrame:
+def activity_rows_for(usage: DataFrame, dim: DataFrame, start=None, end=None, gaps: bool = False) -> DataFrame:
     """Shaped (metric-free) activity rows for every company-day with usage in range."""
-    return shape_activity_rows(enrich_usage(daily_usage(usage, start, end), dim))
+    return shape_activity_rows(enrich_usage(daily_usage(usage, start, end, gaps), dim), gaps)
 
 
-def build_activity(usage: DataFrame, dim: DataFrame, start=None, end=None, as_of: Column | None = None) -> DataFrame:
+def build_activity(
+    usage: DataFrame, dim: DataFrame, start=None, end=None, as_of: Column | None = None, gaps: bool = False
+) -> DataFrame:
     """One activity row with rolling metrics and the churn flag per company and usage day.
 
     The whole range in one aggregation, join and window pass, with no loop over days;
     it equals running the daily job on time for every day with a fixed dimension.
+    ``gaps`` keeps the columns ``GAPS``.
     """
-    return with_metrics(activity_rows_for(usage, dim, start, end), as_of).select(*ACTIVITY_COLUMNS)
+    rows = with_metrics(activity_rows_for(usage, dim, start, end, gaps), as_of)
+    return rows.select(*ACTIVITY_COLUMNS, *(GAPS if gaps else []))
 
 
 METRIC_COLUMNS = [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,17 +104,25 @@ def engagement_score(activity: DataFrame, w_users: float = 0.7, w_events: float
     )
 
 
-def _calendar(days: int, date_col: str) -> Window:
-    return Window.partitionBy("company_id").orderBy(F.unix_date(F.col(date_col))).rangeBetween(-(days - 1), 0)
+def _over_days(aggregate: str, days: int, date_col: str) -> Column:
+    """An aggregate over a company's rows of the last ``days`` calendar days.
+
+    It is SQL because only there a frame over dates takes a number of days. Rows are ordered as
+    for the row frames, so that one sort serves both.
+    """
+    return F.expr(
+        f"{aggregate} OVER (PARTITION BY company_id ORDER BY {date_col} RANGE BETWEEN {days - 1} PRECEDING AND CURRENT ROW)"
+    )
 
 
-def est_monthly_active_users(daily: DataFrame, date_col: str = "date") -> DataFrame:
+def est_monthly_active_users(daily: DataFrame, date_col: str = "date", keep: Sequence[str] = ()) -> DataFrame:
     """Highest daily active users over the last 30 calendar days: a lower bound on MAU,
-    since the feed carries no user ids."""
+    since the feed carries no user ids. ``keep`` names columns to carry along."""
     return daily.select(
         "company_id",
         F.col(date_col).alias("activity_date"),
-        F.max("active_users").over(_calendar(30, date_col)).cast("bigint").alias("est_monthly_active_users"),
+        *keep,
+        _over_days("max(active_users)", 30, date_col).cast("bigint").alias("est_monthly_active_users"),
     )
 
 
@@ -122,42 +132,28 @@ def rolling_calendar_windows(daily: DataFrame, date_col: str = "date") -> DataFr
     return daily.select(
         "company_id",
         F.col(date_col).alias("activity_date"),
-        F.sum("active_users").over(_calendar(7, date_col)).cast("bigint").alias("users_7_days"),
-        F.sum("events").over(_calendar(30, date_col)).cast("bigint").alias("events_30_days"),
-        F.count(F.lit(1)).over(_calendar(30, date_col)).cast("int").alias("active_days_30"),
+        _over_days("sum(active_users)", 7, date_col).cast("bigint").alias("users_7_days"),
+        _over_days("sum(events)", 30, date_col).cast("bigint").alias("events_30_days"),
+        _over_days("count(*)", 30, date_col).cast("int").alias("active_days_30"),
     )
 
 
-def data_quality_flags(usage: DataFrame, dim: DataFrame, start=None, end=None) -> DataFrame:
-    """A health label per company-day, taken before the measure defaults apply.
+def data_quality_flags(activity: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """A health label per company-day, judged on what the measure defaults hide.
 
-    First that holds: ``null_measure`` (every staged value of a measure is NULL),
-    ``negative_measure`` (a summed measure is negative), ``unknown_company`` (no exact
-    dimension match), ``inconsistent`` (events but no active users), ``partial_history``
-    (under 7 rows so far), else ``ok``. The labels are this library's choice.
+    Takes activity rows with their ``GAPS``. First that holds: ``null_measure`` (every staged
+    value of a measure is NULL), ``negative_measure`` (a summed measure is negative),
+    ``unknown_company`` (no exact dimension match), ``inconsistent`` (events but no active
+    users), ``partial_history`` (under 7 rows so far), else ``ok``. The labels are this
+    library's choice. ``keep`` names columns to carry along.
     """
-    from usagelens.operators.activity import in_window
-
-    daily = (
-        in_window(usage, "date", start, end)
-        .groupBy("company_id", "date")
-        .agg(
-            F.sum("active_users").alias("au"),
-            F.sum("events").alias("ev"),
-            F.count("active_users").alias("n_au"),
-            F.count("events").alias("n_ev"),
-        )
-    )
-    known = dim.select("company_id", F.lit(True).alias("known"))
-    rows = daily.join(known, "company_id", "left").withColumn(
-        "n_rows", F.row_number().over(company_order("date"))
-    )
+    users, events = F.col("active_users"), F.col("events")
     flag = (
-        F.when((F.col("n_au") == 0) | (F.col("n_ev") == 0), "null_measure")
-        .when((F.col("au") < 0) | (F.col("ev") < 0), "negative_measure")
-        .when(F.col("known").isNull(), "unknown_company")
-        .when((F.col("ev") > 0) & (F.col("au") == 0), "inconsistent")
-        .when(F.col("n_rows") < 7, "partial_history")
+        F.when(F.col("null_measure"), "null_measure")
+        .when((users < 0) | (events < 0), "negative_measure")
+        .when(~F.col("known"), "unknown_company")
+        .when((events > 0) & (users == 0), "inconsistent")
+        .when(F.row_number().over(company_order()) < 7, "partial_history")
         .otherwise("ok")
     )
-    return rows.select("company_id", F.col("date").alias("activity_date"), flag.alias("data_quality_flag"))
+    return activity.select("company_id", "activity_date", *keep, flag.alias("data_quality_flag"))

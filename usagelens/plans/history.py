@@ -189,7 +189,26 @@ def engagement_score(spark: SparkSession, data_dir: str, w_users: float = 0.7, w
 
 def data_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """A health label per company-day, before defaults are applied."""
-    return reports.data_quality_flags(_usage(spark, data_dir), _dim(spark, data_dir))
+    return reports.data_quality_flags(act.activity_rows_for(_usage(spark, data_dir), _dim(spark, data_dir), gaps=True))
+
+
+def declared_activity_rows(usage: DataFrame, dim: DataFrame, now, w_users: float = 0.7, w_events: float = 0.3) -> DataFrame:
+    """The activity history with the engagement score, the lower bound on monthly users and the
+    data quality label, dealt out by date.
+
+    Each step carries the rows along instead of being joined to them, so usage is read and
+    summed once. Columns that follow from others are added after the rows have moved.
+    """
+    key, rest = act.ACTIVITY_COLUMNS[:2], act.ACTIVITY_COLUMNS[2:]
+    rows = reports.data_quality_flags(act.build_activity(usage, dim, gaps=True), keep=rest)
+    rows = rows.dropna(subset=key)  # a row without a date has no partition
+    rows = reports.est_monthly_active_users(rows, "activity_date", keep=[*rest, "data_quality_flag"])
+    stamp = F.lit(now).cast("timestamp")
+    return (
+        rows.hint("rebalance", "activity_date")
+        .withColumns({"engagement_score": reports.engagement(w_users, w_events), **{c: stamp for c in AUDIT}})
+        .select(*act.ACTIVITY_COLUMNS, *OPTIONAL_METRICS, *AUDIT)
+    )
 
 
 def publish_activity_table(
@@ -201,19 +220,10 @@ def publish_activity_table(
     to the activity history; returns the table read back from ``target``.
     """
     usage, dim = _usage(spark, data_dir), _dim(spark, data_dir)
-    key = ["company_id", "activity_date"]
-    flags = reports.data_quality_flags(usage, dim).select(*key, "data_quality_flag")
-    built = act.build_activity(usage, dim).join(flags, key)
-    monthly = reports.est_monthly_active_users(built, "activity_date").select(*key, "est_monthly_active_users")
-    rows = built.withColumn("engagement_score", reports.engagement(w_users, w_events)).join(monthly, key)
-    stamp = F.lit(now).cast("timestamp")
-    columns = [*act.ACTIVITY_COLUMNS, *OPTIONAL_METRICS, *AUDIT]
+    rows = declared_activity_rows(usage, dim, now, w_users, w_events)
     target = target or scratch_dir(spark, "activity-table")
-    (
-        rows.withColumns({c: stamp for c in AUDIT}).select(*columns).hint("rebalance", "activity_date")
-        .write.mode("overwrite").partitionBy("activity_date").parquet(target)
-    )
-    return spark.read.parquet(target).select(*columns)
+    rows.write.mode("overwrite").partitionBy("activity_date").parquet(target)
+    return spark.read.parquet(target).select(*rows.columns)
 
 
 def top_companies_by_day(spark: SparkSession, data_dir: str, n: int = 10, by: str = "active_users") -> DataFrame:
