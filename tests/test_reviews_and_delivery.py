@@ -66,6 +66,20 @@ def test_batches_fill_up_within_each_date(spark, small_dir):
     assert sum(map(len, rows.values())) == build_company_activity_history(spark, small_dir).count()
 
 
+def test_dates_cut_into_ranges_are_numbered_through(spark):
+    """Made-up keys: a date too large for one range, a small one, and a row without a date."""
+    rows = [(day(0), f"c{n:03}") for n in range(100)] + [(day(1), "c1"), (day(1), "C1"), (None, "c1")]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few rows make one range
+    try:
+        got = delivery.numbered_batches(spark.createDataFrame(rows, "activity_date date, company_id string"), 7)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    # only the counts of each date and range are shuffled, to be summed and to be added up by date
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    want = {(day(0), f"c{n:03}", n // 7 + 1) for n in range(100)} | {(day(1), "c1", 1), (day(1), "C1", 1)}
+    assert {tuple(r) for r in got.collect()} == want and got.count() == len(want)
+
+
 def test_rows_the_target_refuses_are_held_back(spark):
     good = ("c1", day(0), "n" * 255, None, "t", None, 1, 2**31 - 1, 1, 1, None, None, None, False, "merged", None, None)
     rows = [good, ("c2", day(0), "n" * 256, "x" * 101, *good[4:]), ("c3", *good[1:7], 2**31, *good[8:])]

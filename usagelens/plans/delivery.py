export_activity_jdbc_rows: rows are numbered where they were sorted, without a second shuffle

Symptom: preparing an export shuffled about five times the size of its input.
Evidence: rows were dealt out by date and company once to cut the ranges, and then all of them again so that a window could number each range.
Fix: each range is sorted as it is cut and its rows keep their position; only the counts of each date and range, one row each, are shuffled and sent to the tasks that add up the places.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1040 -> 797 s, shuffle 4.31 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.56 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 235 -> 210 MB; at 6 GB of input CPU 4106 -> 3107 s, shuffle 20.85 -> 10.59 GB, spill 0.29 -> 0.12 GB, read 5.22 -> 9.69 GB, longest task 36 -> 42 s, peak JVM execution memory of a task 941 -> 941 MB; with hot keys, at 1 GB of input CPU 831 -> 708 s, shuffle 3.87 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.39 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 235 -> 210 MB.

@@ -36,20 +36,20 @@ def split_sendable(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def numbered_batches(rows: DataFrame, batch_size: int) -> DataFrame:
     """Number batches of ``batch_size`` rows within each date, in order of company id.
 
-    Rows are split into ranges of (date, company) first. A row's place is its place in its
-    range plus the rows of the date's earlier ranges, so no date is sorted in one task.
+    Rows are split into ranges of (date, company) first and sorted there, so no date is sorted in
+    one task. A row's place is its place in its range plus the rows of the date's earlier ranges.
+    Their counts are one row for each date and range, few enough to be sent to every task.
     """
-    path = scratch_dir(rows.sparkSession, "export-ranges")
-    ranged = rows.repartitionByRange("activity_date", "company_id").withColumn("_range", F.spark_partition_id())
+    key, path = ["activity_date", "company_id"], scratch_dir(rows.sparkSession, "export-ranges")
+    ranged = rows.repartitionByRange(*key).sortWithinPartitions(*key)
+    ranged = ranged.withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     ranged.write.parquet(path)  # written once: a retry could cut the ranges elsewhere
     ranged = rows.sparkSession.read.schema(ranged.schema).parquet(path)
     earlier = Window.partitionBy("activity_date").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    before = ranged.groupBy("activity_date", "_range").agg(F.count("*").alias("_n")).select(
-        "activity_date", "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
-    )
-    within = Window.partitionBy("activity_date", "_range").orderBy("company_id")
-    place = F.col("_before") + F.row_number().over(within) - 1
-    return ranged.join(before, ["activity_date", "_range"]).select(
+    counts = ranged.groupBy("activity_date", "_range").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    before = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    place = F.col("_before") + F.col("_row") - F.col("_first")
+    return ranged.join(F.broadcast(before), ["activity_date", "_range"]).select(
         *rows.columns, (F.floor(place / batch_size) + 1).cast("int").alias("batch_no")
     )
 
