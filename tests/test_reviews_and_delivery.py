@@ -91,6 +91,19 @@ def test_rows_the_target_refuses_are_held_back(spark):
     }
 
 
+def test_an_export_computes_the_history_once(spark, monkeypatch, tmp_path):
+    """Made-up rows that count how often they are computed; one has too long a name."""
+    computed = spark.sparkContext.accumulator(0)
+    rows = [(f"c{n}", day(0), "n" * (300 if n == 5 else 9), None, None, None, 1, 1, 1, 1, None, None, None, False, "merged", None, None) for n in range(9)]
+    schema = "struct<" + ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in ACTIVITY_TABLE.fields) + ">"
+    history = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(lambda r: (computed.add(1), r)[1]), schema)
+    monkeypatch.setattr(delivery, "build_company_activity_history", lambda *_: history)
+    sent = delivery.export_activity_jdbc_rows(spark, "", 4, str(tmp_path / "held")).select("company_id", "batch_no").collect()
+    assert {tuple(r) for r in sent} == {(f"c{n}", k // 4 + 1) for k, n in enumerate([0, 1, 2, 3, 4, 6, 7, 8])}
+    assert [r.company_id for r in spark.read.parquet(str(tmp_path / "held")).collect()] == ["c5"]
+    assert computed.value == len(rows)
+
+
 def test_lookup_reads_one_file(spark, small_dir, tmp_path):
     history = build_company_activity_history(spark, small_dir)
     delivery.write_by_company(history, "looked_up", str(tmp_path / "by_company"), buckets=8)

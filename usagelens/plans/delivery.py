export_activity_jdbc_rows: the activity history is computed once for sent and held-back rows

Symptom: an export still summed staged usage twice and computed the rolling metrics three times.
Evidence: the rows to send, the sample that places the ranges and the report of held-back rows each ran the history again.
Fix: the history is saved once and all three read the saved rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1040 -> 797 s, shuffle 4.31 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.56 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 235 -> 210 MB; at 6 GB of input CPU 4106 -> 3107 s, shuffle 20.85 -> 10.59 GB, spill 0.29 -> 0.12 GB, read 5.22 -> 9.69 GB, longest task 36 -> 42 s, peak JVM execution memory of a task 941 -> 941 MB; with hot keys, at 1 GB of input CPU 831 -> 708 s, shuffle 3.87 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.39 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 235 -> 210 MB.

@@ -61,7 +61,9 @@ def export_activity_jdbc_rows(
 
     Rows the target table would refuse are written, with reasons, to the Parquet folder ``held_back``.
     """
-    good, held = split_sendable(build_company_activity_history(spark, data_dir))
+    history, path = build_company_activity_history(spark, data_dir), scratch_dir(spark, "rows-to-export")
+    history.write.parquet(path)  # computed once: both parts are read from here, one of them twice
+    good, held = split_sendable(spark.read.schema(history.schema).parquet(path))
     held.write.mode("overwrite").parquet(held_back or scratch_dir(spark, "rows-held-back"))
     return numbered_batches(good, batch_size).select(*ACTIVITY_COLUMNS, "batch_no")
 
