@@ -7,7 +7,11 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from usagelens.streaming import events, staging
+from usagelens.operators import activity as act
+from usagelens.sources.store import TableStore
+from usagelens.streaming import activity, events, staging
+
+from frames import assert_same
 
 
 def _with_conf(spark, key, value, run):
@@ -56,3 +60,39 @@ def test_state_of_the_redelivery_removal_has_few_partitions(spark, tmp_path):
     assert (kept.count(), kept.select("event_id").distinct().count()) == (20, 20)
     partitions = [p for p in Path(tmp_path, "progress", "state", "0").iterdir() if p.name.isdigit()]
     assert len(partitions) <= 2 * spark.sparkContext.defaultParallelism
+
+
+DAY = dt.date(2025, 1, 1)
+
+
+def test_rebuilt_rows_replace_stored_ones_in_place(spark):
+    """Made-up sums: one replaced, one new, one left alone, and a company without stored rows."""
+    days, made = [DAY + dt.timedelta(n) for n in range(3)], dt.datetime(2025, 2, 1)
+    columns = "company_id string, date date, active_users long, events long"
+    stored = spark.createDataFrame([("a", days[0], 1, 1, made), ("a", days[2], 3, 3, made)], f"{columns}, created_at timestamp")
+    rebuilt = spark.createDataFrame([("a", days[0], 5, 5), ("a", days[1], 2, 2), ("b", days[0], 7, 7)], columns)
+    rows = activity.with_rebuilt(stored, rebuilt)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+    got = {(r.company_id, r.date): (r.active_users, r.touched, r.created_at) for r in rows.collect()}
+    assert got == {
+        ("a", days[0]): (5, True, made), ("a", days[1]): (2, True, None), ("a", days[2]): (3, False, made), ("b", days[0]): (7, True, None)
+    }
+
+
+def test_a_late_and_repeated_batch_mends_the_table(spark):
+    """Made-up usage: 40 days, then a late row for the second of them, taken in twice."""
+    columns = "company_id string, date date, active_users long, events long"
+    first = spark.createDataFrame([(c, DAY + dt.timedelta(n), n, 2 * n) for c in "ab" for n in range(40)] + [("x", DAY, None, 1)], columns)
+    late = spark.createDataFrame([("a", DAY + dt.timedelta(1), 100, None)], columns)
+    dim = spark.createDataFrame(
+        [("a", "A", "x", None, None)], "company_id string, name string, country string, industry_tag string, last_contact_at timestamp"
+    )
+    store = TableStore.fresh(spark, "activity-batches")
+    for n, batch in enumerate([first, late, late]):
+        activity.apply_batch(store, dim, batch, min(n, 1), dt.datetime(2025, 3, 1 + n))
+    table = store.read("company_activity_daily")
+    assert_same(table.select(*act.ACTIVITY_COLUMNS), act.build_activity(first.unionByName(late), dim).toPandas())
+    assert {r[0] for r in table.select("created_at").distinct().collect()} == {dt.datetime(2025, 3, 1)}
+    changed = table.where("updated_at > created_at").select("company_id", "activity_date").collect()
+    assert {tuple(r) for r in changed} == {("a", DAY + dt.timedelta(n)) for n in range(1, 31)}

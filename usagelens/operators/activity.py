@@ -15,6 +15,8 @@ transformation so Catalyst plans the whole chain as one job:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,7 +68,8 @@ def enrich_usage(daily: DataFrame, dim: DataFrame) -> DataFrame:
     """Left join daily sums to the dimension on the exact company id.
 
     Usage of companies the dimension lacks is kept with NULL attributes and
-    ``known = false``; dimension companies without usage give no row.
+    ``known = false``; dimension companies without usage give no row. Other columns of
+    ``daily`` are carried along.
     """
     d = dim.select(
         "company_id",
@@ -77,11 +80,7 @@ def enrich_usage(daily: DataFrame, dim: DataFrame) -> DataFrame:
         F.lit(True).alias("known"),
     )
     return daily.join(d, "company_id", "left").select(
-        "company_id",
-        "date",
-        "active_users",
-        "events",
-        *[c for c in daily.columns if c == "null_measure"],
+        *daily.columns,
         "name",
         "country",
         "industry_tag",
@@ -90,11 +89,11 @@ def enrich_usage(daily: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def shape_activity_rows(enriched: DataFrame, gaps: bool = False) -> DataFrame:
+def shape_activity_rows(enriched: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Activity rows from enriched daily usage.
 
     A missing or NULL name becomes ``'UNKNOWN'`` and NULL measures 0; the other CRM
-    fields stay NULL. ``source`` is always ``'merged'``. ``gaps`` keeps the columns ``GAPS``.
+    fields stay NULL. ``source`` is always ``'merged'``. ``keep`` names columns to carry along.
     """
     return enriched.select(
         "company_id",
@@ -106,7 +105,7 @@ def shape_activity_rows(enriched: DataFrame, gaps: bool = False) -> DataFrame:
         F.coalesce(F.col("active_users"), F.lit(0)).cast("bigint").alias("active_users"),
         F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events"),
         F.lit("merged").alias("source"),
-        *(GAPS if gaps else []),
+        *keep,
     )
 
 
@@ -207,7 +206,7 @@ def with_metrics(rows: DataFrame, as_of: Column | None = None) -> DataFrame:
 
 def activity_rows_for(usage: DataFrame, dim: DataFrame, start=None, end=None, gaps: bool = False) -> DataFrame:
     """Shaped (metric-free) activity rows for every company-day with usage in range."""
-    return shape_activity_rows(enrich_usage(daily_usage(usage, start, end, gaps), dim), gaps)
+    return shape_activity_rows(enrich_usage(daily_usage(usage, start, end, gaps), dim), GAPS if gaps else ())
 
 
 def build_activity(

@@ -42,39 +42,54 @@ def dependent_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_dep", F.max("touched").over(frame)).where("_dep").drop("touched", "_dep")
 
 
+def with_rebuilt(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Daily sums of ``stored`` rows, replaced or joined by ``touched`` ones of ``rebuilt``.
+
+    A rebuilt row takes over the creation time of the stored row that it replaces. Both lie side by
+    side once the rows are in company and date order, as the metrics need them anyway, so neither
+    is looked up in the other.
+    """
+    rows = stored.withColumn("touched", F.lit(False)).unionByName(rebuilt.withColumn("touched", F.lit(True)), allowMissingColumns=True)
+    order = Window.partitionBy("company_id").orderBy("date", "touched")
+    replaces = F.lag("date").over(order) == F.col("date")
+    return (
+        rows.withColumns(
+            {
+                "created_at": F.when(replaces, F.lag("created_at").over(order)).otherwise(F.col("created_at")),
+                "_replaced": F.coalesce(F.lead("date").over(order) == F.col("date"), F.lit(False)),
+            }
+        )
+        .where(~F.col("_replaced"))
+        .drop("_replaced")
+    )
+
+
 def apply_batch(store: TableStore, dim: DataFrame, batch: DataFrame, batch_id: int, now=None) -> None:
     """Take in the batch's sums, then rebuild its keys and refresh the dependent metrics."""
     sums = act.daily_usage(batch).withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True)
     days = sorted(r[0] for r in sums.select("date").distinct().collect())
     if not days:
         return
-    on_days = F.col("date").isin(days)
-    others = store.read(SUMS).where(on_days & (F.col("batch_id") != F.lit(batch_id)))
-    store.overwrite_partitions(SUMS, others.unionByName(sums))
+    others = store.read(SUMS).where(F.col("date").isin(days) & (F.col("batch_id") != F.lit(batch_id)))
+    so_far = others.unionByName(sums).checkpoint(eager=True)
+    store.overwrite_partitions(SUMS, so_far, reads_target=False)
 
-    touched = sums.select("company_id", F.col("date").alias("activity_date"))
-    keys = sums.select("company_id", "date")
-    rebuilt = act.daily_usage(store.read(SUMS).where(on_days).join(keys, ["company_id", "date"], "left_semi"))
+    rebuilt = act.daily_usage(so_far.join(sums.select("company_id", "date"), ["company_id", "date"], "left_semi"))
     table = store.read(ACTIVITY)
-    usage = (
-        earlier_rows(store, days[0])
-        .unionByName(table.where(F.col("activity_date") >= F.lit(days[0])).select(*COLUMNS))
-        .join(touched.select("company_id").distinct(), "company_id", "left_semi")
-        .join(touched, KEY, "left_anti")
+    stored = (
+        table.where(F.col("activity_date") >= F.lit(days[0]))
+        .select(*COLUMNS, "created_at")
+        .unionByName(earlier_rows(store, days[0]), allowMissingColumns=True)
+        .join(sums.select("company_id").distinct(), "company_id", "left_semi")
         .withColumnRenamed("activity_date", "date")
     )
-
-    def shaped(daily: DataFrame, is_touched: bool) -> DataFrame:
-        return act.shape_activity_rows(act.enrich_usage(daily, dim)).withColumn("touched", F.lit(is_touched))
-
+    usage = with_rebuilt(stored, rebuilt)
     # marked while they meet, so that the finished rows needn't be joined to the keys again
-    fresh = act.with_metrics(shaped(usage, False).unionByName(shaped(rebuilt, True)))
+    fresh = act.with_metrics(act.shape_activity_rows(act.enrich_usage(usage, dim), keep=["touched", "created_at"]))
     clock = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
-    changed = dependent_rows(fresh)
-    stored = table.where(F.col("activity_date") >= F.lit(days[0])).select(*KEY, F.col("created_at").alias("_created"))
     out = (
-        changed.join(stored, KEY, "left")
-        .withColumns({"created_at": F.coalesce(F.col("_created"), clock), "updated_at": clock})
+        dependent_rows(fresh)
+        .withColumns({"created_at": F.coalesce("created_at", clock), "updated_at": clock})
         .select(*ACTIVITY_STORED)
         .checkpoint(eager=True)
     )
